@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billframe.functions.text import strip_ws
+from billframe.functions import sqltext as q
+from billframe.functions.numbers import parse_integer
+from billframe.functions.text import blank_to_null, strip_ws
+from billframe.operators.ordering import positions
+from billframe.schemas import CONTACT_FIELDS
 
 # Preferred fiat codes for the default currency, in order.
 DEFAULT_CURRENCY_ORDER = ("TRY", "USD", "EUR")
@@ -38,3 +42,264 @@ SELECT COALESCE((
            trim(code) COLLATE "binary"
   LIMIT 1), 'USD') AS code
 """
+
+
+# Currency merge ------------------------------------------------------------------
+
+# Standard currencies seeded before any typed code: (code, name, is_crypto).
+SEED_CURRENCIES = (
+    ("USD", "US Dollar", False),
+    ("EUR", "Euro", False),
+    ("TRY", "Turkish Lira", False),
+    ("AED", "UAE Dirham", False),
+    ("BTC", "Bitcoin", True),
+    ("ETH", "Ethereum", True),
+)
+
+
+def typed_currency_codes(*inputs: DataFrame) -> DataFrame:
+    """Distinct stripped, upper-cased, non-blank ``currency_code`` values of the inputs."""
+    codes = None
+    for df in inputs:
+        c = df.select(F.upper(blank_to_null("currency_code")).alias("code"))
+        codes = c if codes is None else codes.unionByName(c)
+    return codes.filter(F.col("code").isNotNull()).distinct()
+
+
+def merge_currencies(currencies: DataFrame, typed_codes: DataFrame) -> DataFrame:
+    """The currency list after inserting seeds and typed codes that are absent.
+
+    A stored code (compared upper-cased) keeps its row.  Among new rows a seed
+    wins over a typed code.  New ids follow the largest stored id in code
+    order; the set of new codes is bounded by the currency vocabulary, so one
+    small ordered window numbers them.
+    """
+    spark = currencies.sparkSession
+    seeds = spark.createDataFrame(
+        [(c, n, k, 0) for c, n, k in SEED_CURRENCIES], "code string, name string, is_crypto boolean, priority int"
+    )
+    typed = typed_codes.select(
+        "code", F.col("code").alias("name"), F.lit(False).alias("is_crypto"), F.lit(1).alias("priority")
+    )
+    candidates = (
+        seeds.unionByName(typed)
+        .groupBy("code")
+        .agg(F.min_by(F.struct("name", "is_crypto"), F.col("priority")).alias("row"))
+        .select("code", "row.name", "row.is_crypto")
+    )
+    stored_codes = currencies.select(F.upper(F.col("code")).alias("code")).distinct()
+    new = candidates.join(stored_codes, "code", "left_anti")
+    high_id = currencies.agg(F.coalesce(F.max("id"), F.lit(0)).alias("high")).first()["high"]
+    numbered = new.withColumn("n", F.row_number().over(Window.orderBy("code")))
+    inserted = numbered.select(
+        (F.lit(high_id) + F.col("n")).cast("bigint").alias("id"), "code", "name", "is_crypto", F.lit(True).alias("inserted")
+    )
+    kept = currencies.select("id", "code", "name", "is_crypto", F.lit(False).alias("inserted"))
+    return kept.unionByName(inserted)
+
+
+# Numbers -------------------------------------------------------------------------
+
+# Number prefixes by kind and side.
+NUMBER_PREFIX = {
+    ("item", None): "ITM",
+    ("party", "sale"): "CUS",
+    ("party", "purchase"): "VEN",
+    ("doc", "sale"): "INV",
+    ("doc", "purchase"): "PUR",
+}
+MAX_ATTEMPTS = 10
+HEX_DIGITS = 8
+
+
+def prefix_col(kind: str, side: Column) -> Column:
+    if kind == "item":
+        return F.lit(NUMBER_PREFIX[("item", None)])
+    return F.when(side == "sale", F.lit(NUMBER_PREFIX[(kind, "sale")])).otherwise(F.lit(NUMBER_PREFIX[(kind, "purchase")]))
+
+
+def candidate_number(attempt: int, salt: str = "") -> Column:
+    """A prefixed 8-hex-digit number derived from the row key and the attempt."""
+    key = F.concat_ws(
+        "|", F.col("kind"), F.coalesce(F.col("side"), F.lit("")), F.col("seq").cast("string"), F.lit(str(attempt)), F.lit(salt)
+    )
+    digits = F.upper(F.substring(F.sha2(key, 256), 1, HEX_DIGITS))
+    return F.concat(F.col("prefix"), F.lit("-"), digits)
+
+
+class NumberCollisionError(RuntimeError):
+    """Raised when a row still collides after the last attempt."""
+
+
+def assign_numbers(
+    requests: DataFrame, taken: DataFrame, max_attempts: int = MAX_ATTEMPTS, salt: str = ""
+) -> DataFrame:
+    """Fresh numbers for ``requests`` (``kind, seq, side, prefix``), unique against ``taken``.
+
+    ``taken`` holds every number already in use (column ``number``).  Each
+    round derives one candidate per pending row; a candidate is lost when it
+    is taken or when a row with a smaller ``(kind, seq)`` drew the same one.
+    Only the losers retry, with the next attempt.  A row still pending after
+    ``max_attempts`` rounds fails the job.  Each round's results are
+    checkpointed so the plan stays short.
+    """
+    from billframe.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(requests.sparkSession)
+    pending = requests.select("kind", "seq", "side", "prefix")
+    used = taken.select("number").filter(F.col("number").isNotNull()).distinct()
+    won_all = None
+    for attempt in range(1, max_attempts + 1):
+        cand = pending.withColumn("number", candidate_number(attempt, salt))
+        free = cand.join(used, "number", "left_anti")
+        first = Window.partitionBy("number").orderBy("kind", "seq")
+        won = free.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1).drop("_r")
+        won = won.select("kind", "seq", "side", "number").checkpoint()
+        won_all = won if won_all is None else won_all.unionByName(won)
+        used = used.unionByName(won.select("number"))
+        pending = pending.join(won.select("kind", "seq"), ["kind", "seq"], "left_anti").checkpoint()
+        if pending.isEmpty():
+            return won_all.checkpoint()
+    raise NumberCollisionError(f"{pending.count()} rows still collide after {max_attempts} attempts")
+
+
+def number_requests(rows: DataFrame, kind: str) -> DataFrame:
+    """``kind, seq, side, prefix`` rows for numbers of one kind."""
+    side = F.col("side") if kind != "item" else F.lit(None).cast("string")
+    return rows.select(F.lit(kind).alias("kind"), "seq", side.alias("side"), prefix_col(kind, side).alias("prefix"))
+
+
+def stored_numbers(items: DataFrame, parties: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every number in use in the catalogue, the party table and the documents."""
+    return (
+        items.select(F.col("item_number").alias("number"))
+        .unionByName(parties.select(F.col("party_number").alias("number")))
+        .unionByName(headers.select(F.col("doc_number").alias("number")))
+    )
+
+
+def resolve_doc_numbers(forms: DataFrame, headers: DataFrame, salt: str = "") -> DataFrame:
+    """Whether each create or edit keeps its requested number, and the number it gets.
+
+    A requested number is kept when no stored document of the side holds it
+    (an edit's own target aside) and no form of the side with a lower ``seq``
+    requests it.  Otherwise the form gets a new number unique within the side.
+    """
+    rows = forms.select("seq", "side", "action", "doc_id", blank_to_null("doc_number").alias("requested"))
+    holders = headers.groupBy("side", F.col("doc_number").alias("requested")).agg(
+        F.min("id").alias("_hmin"), F.max("id").alias("_hmax")
+    )
+    firsts = (
+        rows.filter(F.col("requested").isNotNull())
+        .groupBy("side", "requested")
+        .agg(F.min("seq").alias("_first"))
+    )
+    j = rows.join(holders, ["side", "requested"], "left").join(firsts, ["side", "requested"], "left")
+    own = (F.col("action") == "edit") & (F.col("_hmin") == F.col("doc_id")) & (F.col("_hmax") == F.col("doc_id"))
+    held_by_other = F.col("_hmin").isNotNull() & ~F.coalesce(own, F.lit(False))
+    kept = F.col("requested").isNotNull() & ~held_by_other & (F.col("_first") == F.col("seq"))
+    decided = j.withColumn("kept", F.coalesce(kept, F.lit(False))).select("seq", "side", "requested", "kept")
+    decided = decided.checkpoint()
+    taken = headers.select(F.col("doc_number").alias("number")).unionByName(
+        decided.filter("kept").select(F.col("requested").alias("number"))
+    )
+    fresh = assign_numbers(number_requests(decided.filter(~F.col("kept")), "doc"), taken, salt=salt)
+    return decided.join(fresh.select("seq", F.col("number").alias("_new")), "seq", "left").select(
+        "seq", "side", "requested", "kept", F.when(F.col("kept"), F.col("requested")).otherwise(F.col("_new")).alias("doc_number")
+    )
+
+
+def high_water(df: DataFrame, part_cols: list[str]) -> DataFrame:
+    """Largest stored id per key (0 when none)."""
+    return df.groupBy(*part_cols).agg(F.coalesce(F.max("id"), F.lit(0)).alias("_high"))
+
+
+def assign_ids(rows: DataFrame, stored: DataFrame, part_cols: list[str] | None = None, order_col: str = "seq") -> DataFrame:
+    """Add ``id`` = largest stored id of the key plus the row's rank by ``order_col``.
+
+    Ranks come from the chunked ranking, so a side with most of the rows is
+    still numbered by many tasks.
+    """
+    part_cols = part_cols if part_cols is not None else ["side"]
+    ranked = positions(rows, part_cols, order_col, name="_rank")
+    if part_cols:
+        ranked = ranked.join(high_water(stored, part_cols), part_cols, "left")
+    else:
+        ranked = ranked.withColumn("_high", F.lit(stored.agg(F.max("id")).first()[0] or 0))
+    return ranked.withColumn("id", (F.coalesce(F.col("_high"), F.lit(0)) + F.col("_rank")).cast("bigint")).drop(
+        "_rank", "_high"
+    )
+
+
+def snapshot_party(forms: DataFrame, parties: DataFrame) -> DataFrame:
+    """Party name and contact fields of each form, entered values winning over the record."""
+    master = parties.dropDuplicates(["side", "id"]).select(
+        "side", F.col("id").alias("party_id"), *[F.col(c).alias("m_" + c) for c in ("party_name", *CONTACT_FIELDS)]
+    )
+    rows = forms.withColumn("party_id", parse_integer("party_id"))
+    j = rows.join(master, ["side", "party_id"], "left")
+    return j.select(
+        "seq",
+        "side",
+        "party_id",
+        *[
+            F.coalesce(blank_to_null(c), blank_to_null("m_" + c)).alias(c)
+            for c in ("party_name", *CONTACT_FIELDS)
+        ],
+    )
+
+
+# Reference SQL --------------------------------------------------------------------
+
+ASSIGN_IDS_SQL = f"""
+SELECT seq, side, (COALESCE((SELECT MAX(h.id) FROM bill_headers h WHERE h.side = c.side), 0)
+                   + ROW_NUMBER() OVER (PARTITION BY side ORDER BY seq))::BIGINT AS id
+FROM (SELECT DISTINCT ON (seq) seq, side FROM doc_submissions
+      WHERE action = 'create' AND {q.valid_date('doc_date')} IS NOT NULL) c
+"""
+
+_SNAP_FIELDS = ("party_name", *CONTACT_FIELDS)
+
+SNAPSHOT_PARTY_SQL = (
+    "SELECT f.seq, f.side, f.pid AS party_id, "
+    + ", ".join(f"COALESCE({q.blank_null('f.' + c)}, {q.blank_null('p.' + c)}) AS {c}" for c in _SNAP_FIELDS)
+    + f"""
+FROM (SELECT DISTINCT ON (seq) *, {q.integer('party_id')} AS pid FROM doc_submissions WHERE action IN ('create', 'edit')) f
+LEFT JOIN (SELECT DISTINCT ON (side, id) * FROM party_master) p ON p.side = f.side AND p.id = f.pid
+"""
+)
+
+MERGE_CURRENCIES_SQL = f"""
+WITH typed AS (
+  SELECT DISTINCT upper({q.blank_null('currency_code')}) AS code FROM (
+    SELECT currency_code FROM doc_submissions UNION ALL SELECT currency_code FROM payment_requests)
+  WHERE {q.blank_null('currency_code')} IS NOT NULL
+),
+seeds AS (
+  SELECT * FROM (VALUES ('USD', 'US Dollar', FALSE), ('EUR', 'Euro', FALSE), ('TRY', 'Turkish Lira', FALSE),
+                        ('AED', 'UAE Dirham', FALSE), ('BTC', 'Bitcoin', TRUE), ('ETH', 'Ethereum', TRUE)) s(code, name, is_crypto)
+),
+candidates AS (
+  SELECT code, name, is_crypto FROM seeds
+  UNION ALL
+  SELECT code, code, FALSE FROM typed WHERE code NOT IN (SELECT code FROM seeds)
+),
+new AS (SELECT * FROM candidates WHERE code NOT IN (SELECT upper(code) FROM currency_list))
+SELECT id, code, name, is_crypto, FALSE AS inserted FROM currency_list
+UNION ALL
+SELECT ((SELECT COALESCE(MAX(id), 0) FROM currency_list) + ROW_NUMBER() OVER (ORDER BY code COLLATE "binary"))::BIGINT,
+       code, name, is_crypto, TRUE FROM new
+"""
+
+RESOLVED_KEPT_SQL = f"""
+WITH forms AS (
+  SELECT DISTINCT ON (seq) seq, side, action, doc_id, {q.blank_null('doc_number')} AS requested
+  FROM doc_submissions WHERE action IN ('create', 'edit'))
+SELECT seq, side, requested,
+       COALESCE(requested IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM bill_headers h WHERE h.side = f.side AND h.doc_number = f.requested
+                         AND NOT (f.action = 'edit' AND h.id IS NOT DISTINCT FROM f.doc_id))
+         AND NOT EXISTS (SELECT 1 FROM forms g WHERE g.side = f.side AND g.requested = f.requested AND g.seq < f.seq),
+         FALSE) AS kept
+FROM forms f
+"""

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billframe.functions.dates import iso_date
-from billframe.operators import inventory, periods, pricing, search, settlement, vat
-from billframe.operators.ordering import top_k
-from billframe.sources.book import Book, load_book, load_report
+from billframe.operators import changes, clean, inventory, keys, periods, posting, pricing, search, settlement, vat
+from billframe.functions.text import is_blank
+from billframe.operators.ordering import dedupe_by, top_k
+from billframe.sources.book import Book, load_book, load_report, read_input
 
 AS_OF = "2024-11-15"
 PERIOD = "quarter"
@@ -259,11 +260,137 @@ def lookup_lists_job(spark: SparkSession, path: str) -> DataFrame:
 
 def default_currency_code(book: Book) -> str:
     """The default currency as a scalar, read from the small currency list."""
-    from billframe.operators.keys import default_currency
-
-    return default_currency(book.currencies).first()["code"]
+    return keys.default_currency(book.currencies).first()["code"]
 
 
 def totals_by_currency_job(spark: SparkSession, path: str) -> DataFrame:
     book = book_of(spark, path)
     return settlement.totals_by_currency(balances_of(book), book.currencies, default_currency_code(book))
+
+
+# Cleaning, keys and reference data ------------------------------------------------
+
+
+def clean_items_job(spark: SparkSession, path: str) -> DataFrame:
+    return clean.clean_items(read_input(spark, path, "item_changes"))
+
+
+def clean_parties_job(spark: SparkSession, path: str) -> DataFrame:
+    return clean.clean_parties(read_input(spark, path, "party_changes"))
+
+
+def clean_doc_headers_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return clean.clean_doc_headers(read_input(spark, path, "doc_submissions"), default_currency_code(book))
+
+
+def explode_lines_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return clean.explode_lines(clean.doc_forms(read_input(spark, path, "doc_submissions")), book.items)
+
+
+def clean_expenses_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return clean.clean_expenses(book.expenses, book.methods)
+
+
+def clean_transactions_job(spark: SparkSession, path: str) -> DataFrame:
+    return clean.clean_transactions(book_of(spark, path).ledger)
+
+
+def clean_methods_job(spark: SparkSession, path: str) -> DataFrame:
+    return clean.clean_methods(book_of(spark, path).methods)
+
+
+def default_currency_job(spark: SparkSession, path: str) -> DataFrame:
+    return keys.default_currency(book_of(spark, path).currencies)
+
+
+def merge_currencies_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    typed = keys.typed_currency_codes(
+        read_input(spark, path, "doc_submissions"), read_input(spark, path, "payment_requests")
+    )
+    return keys.merge_currencies(book.currencies, typed)
+
+
+def snapshot_party_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return keys.snapshot_party(clean.doc_forms(read_input(spark, path, "doc_submissions")), book.parties)
+
+
+def resolve_doc_numbers_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return keys.resolve_doc_numbers(clean.doc_forms(read_input(spark, path, "doc_submissions")), book.headers)
+
+
+def assign_ids_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    creates = clean.doc_forms(read_input(spark, path, "doc_submissions"), ("create",))
+    valid = creates.filter(iso_date("doc_date").isNotNull()).select("seq", "side")
+    return keys.assign_ids(valid, book.headers, ["side"], "seq").select("seq", "side", "id")
+
+
+def assign_numbers_job(spark: SparkSession, path: str) -> DataFrame:
+    """Numbers for new items, parties and documents that lack a usable number."""
+    book = book_of(spark, path)
+    item_inserts = read_input(spark, path, "item_changes").filter(F.col("op") == "insert")
+    party_inserts = read_input(spark, path, "party_changes").filter(F.col("op") == "insert")
+    creates = clean.doc_forms(read_input(spark, path, "doc_submissions"), ("create",))
+    requests = (
+        keys.number_requests(dedupe_by(item_inserts, ["seq"]), "item")
+        .unionByName(keys.number_requests(dedupe_by(party_inserts, ["seq"]), "party"))
+        .unionByName(keys.number_requests(creates.filter(is_blank("doc_number")), "doc"))
+    )
+    taken = keys.stored_numbers(book.items, book.parties, book.headers)
+    return keys.assign_numbers(requests, taken).select("kind", "seq", "side", "number")
+
+
+# Changes and postings ---------------------------------------------------------------
+
+
+def ingest_documents_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    result = changes.ingest_documents(
+        read_input(spark, path, "doc_submissions"), book.headers, book.lines, book.parties, book.items,
+        default_currency_code(book),
+    )
+    return result.summary
+
+
+def edit_documents_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    result = changes.edit_documents(
+        read_input(spark, path, "doc_submissions"), book.headers, book.lines, book.ledger, book.parties, book.items,
+        default_currency_code(book),
+    )
+    return result.summary
+
+
+def delete_documents_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return changes.delete_documents(read_input(spark, path, "doc_submissions"), book.headers, book.lines, book.ledger).summary
+
+
+def post_payment_requests_job(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    book = book_of(spark, path)
+    result = posting.post_payment_requests(
+        read_input(spark, path, "payment_requests"), book.headers, book.lines, book.ledger, book.methods,
+        default_currency_code(book), as_of,
+    )
+    return result.results
+
+
+def post_expenses_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return posting.post_expenses(book.expenses, book.ledger, default_currency_code(book))
+
+
+def apply_item_changes_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return changes.apply_item_changes(book.items, read_input(spark, path, "item_changes")).summary
+
+
+def apply_party_changes_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return changes.apply_party_changes(book.parties, read_input(spark, path, "party_changes")).summary
