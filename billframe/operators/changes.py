@@ -306,54 +306,91 @@ def _latest_update(cleaned: DataFrame, keys: list[str], fields: list[str]) -> Da
     )
 
 
-def _apply_master_changes(
-    stored: DataFrame,
+def master_state(table: DataFrame) -> DataFrame:
+    """A master table as change state: every row ``stored`` and not ``deleted``."""
+    return table.withColumn("stored", F.lit(True)).withColumn("deleted", F.lit(False))
+
+
+def published(state: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a change state that readers see."""
+    return state.filter(~F.col("deleted")).select(*columns)
+
+
+def apply_master_batch(
+    state: DataFrame,
     changes: DataFrame,
     cleaned: DataFrame,
     keys: list[str],
     fields: list[str],
+    id_parts: list[str],
+    number_kind: str,
+    number_col: str,
+    salt: str = "",
 ) -> tuple[DataFrame, DataFrame]:
-    """Stored rows after deletes and updates, and the rejected changes.
+    """Apply one batch of inserts, updates and deletes to a change state.
 
-    Only keys present in ``stored`` can change.  A delete is final, so any
+    Only rows that were in the master before any change (``stored``) can be
+    updated or deleted, and a deleted row stays deleted (kept as a tombstone
+    so its id is never reused).  Within the batch a delete is final, so any
     accepted delete removes the row; otherwise the last accepted update
-    replaces the editable fields.
+    replaces the editable fields.  Accepted inserts get the next ids of their
+    ``id_parts`` in ``seq`` order and a fresh number.  Returns the new state
+    and the rejected changes.
     """
-    deletes = dedupe_by(changes.filter(F.col("op") == "delete"), ["seq"])
-    deleted = deletes.filter(F.col("id").isNotNull()).select(*keys).distinct()
+    deletes = changes.filter((F.col("op") == "delete") & F.col("id").isNotNull()).select(*keys).distinct()
     updates = _latest_update(cleaned, keys, fields)
-    kept = stored.join(deleted, keys, "left_anti").join(updates, keys, "left")
-    out = kept.select(
+    live = F.col("stored") & ~F.col("deleted")
+    j = state.join(deletes.withColumn("_del", F.lit(True)), keys, "left").join(updates, keys, "left")
+    now_deleted = F.col("deleted") | (live & F.col("_del").isNotNull())
+    take_update = live & F.col("_del").isNull() & F.col("_upd").isNotNull()
+    cols = []
+    for c in state.columns:
+        if c in fields:
+            cols.append(F.when(take_update, F.col("_upd." + c)).otherwise(F.col(c)).alias(c))
+        elif c == "deleted":
+            cols.append(now_deleted.alias("deleted"))
+        else:
+            cols.append(F.col(c))
+    kept = j.select(*cols)
+
+    inserts = cleaned.filter((F.col("op") == "insert") & F.col("accepted")).drop("id")
+    with_ids = assign_ids(inserts, state, id_parts, "seq")
+    numbers = assign_numbers(
+        number_requests(inserts, number_kind), state.select(F.col(number_col).alias("number")), salt=salt
+    )
+    added = with_ids.join(numbers.select("seq", F.col("number").alias(number_col)), "seq").select(
         *[
-            F.when(F.col("_upd").isNotNull(), F.col("_upd." + c)).otherwise(F.col(c)).alias(c) if c in fields else F.col(c)
-            for c in stored.columns
+            F.col("changed_at").alias(c) if c == "created_at"
+            else F.lit(False).alias(c) if c in ("stored", "deleted")
+            else F.col(c)
+            for c in state.columns
         ]
     )
-    rejects = cleaned.filter(~F.col("accepted")).select("seq", "op", *[k for k in keys if k != "id"], "id", "reject_reason")
-    return out, rejects
+    rejects = cleaned.filter(~F.col("accepted")).select(
+        "seq", "op", *[k for k in keys if k != "id"], "id", "reject_reason"
+    )
+    return kept.unionByName(added), rejects
 
 
 ITEM_FIELDS = ["name", "price", "vat_pct", "unit", "description"]
 PARTY_FIELDS = ["party_type", "party_name", *CONTACT_FIELDS]
+ITEM_COLUMNS = [f.name for f in ITEM_MASTER.fields]
+PARTY_COLUMNS = [f.name for f in PARTY_MASTER.fields]
 
 
-def apply_item_changes(items: DataFrame, changes: DataFrame, salt: str = "") -> ChangeResult:
-    """The catalogue after a batch of inserts, updates and deletes applied in ``seq`` order."""
+def apply_item_batch(state: DataFrame, changes: DataFrame, salt: str = "") -> tuple[DataFrame, DataFrame]:
+    """One batch of catalogue changes applied to a catalogue change state."""
     ensure_checkpoint_dir(changes.sparkSession)
     changes = dedupe_by(changes, ["seq"])
     cleaned = clean_items(changes).join(changes.select("seq", "changed_at"), "seq").checkpoint()
-    kept, rejects = _apply_master_changes(items, changes, cleaned, ["id"], ITEM_FIELDS)
-    inserts = cleaned.filter((F.col("op") == "insert") & F.col("accepted")).drop("id")
-    with_ids = assign_ids(inserts, items, [], "seq")
-    numbers = assign_numbers(
-        number_requests(inserts, "item"), items.select(F.col("item_number").alias("number")), salt=salt
-    )
-    added = with_ids.join(numbers.select("seq", F.col("number").alias("item_number")), "seq").select(
-        "id", "item_number", *ITEM_FIELDS, F.col("changed_at").alias("created_at")
-    )
-    catalogue = kept.select(*[f.name for f in ITEM_MASTER.fields]).unionByName(added)
-    summary = catalogue
-    return ChangeResult(summary, rejects, {"item_master": catalogue})
+    return apply_master_batch(state, changes, cleaned, ["id"], ITEM_FIELDS, [], "item", "item_number", salt)
+
+
+def apply_item_changes(items: DataFrame, changes: DataFrame, salt: str = "") -> ChangeResult:
+    """The catalogue after a batch of inserts, updates and deletes applied in ``seq`` order."""
+    state, rejects = apply_item_batch(master_state(items), changes, salt)
+    catalogue = published(state, ITEM_COLUMNS)
+    return ChangeResult(catalogue, rejects, {"item_master": catalogue})
 
 
 def apply_party_changes(parties: DataFrame, changes: DataFrame, salt: str = "") -> ChangeResult:
@@ -361,17 +398,11 @@ def apply_party_changes(parties: DataFrame, changes: DataFrame, salt: str = "")
     ensure_checkpoint_dir(changes.sparkSession)
     changes = dedupe_by(changes, ["seq"])
     cleaned = clean_parties(changes).join(changes.select("seq", "changed_at"), "seq").checkpoint()
-    stored = parties.dropDuplicates(["side", "id"])
-    kept, rejects = _apply_master_changes(stored, changes, cleaned, ["side", "id"], PARTY_FIELDS)
-    inserts = cleaned.filter((F.col("op") == "insert") & F.col("accepted")).drop("id")
-    with_ids = assign_ids(inserts, stored, ["side"], "seq")
-    numbers = assign_numbers(
-        number_requests(inserts, "party"), stored.select(F.col("party_number").alias("number")), salt=salt
-    )
-    added = with_ids.join(numbers.select("seq", F.col("number").alias("party_number")), "seq").select(
-        "side", "id", "party_number", *PARTY_FIELDS, F.col("changed_at").alias("created_at")
+    state = master_state(parties.dropDuplicates(["side", "id"]))
+    state, rejects = apply_master_batch(
+        state, changes, cleaned, ["side", "id"], PARTY_FIELDS, ["side"], "party", "party_number", salt
     )
-    table = kept.select(*[f.name for f in PARTY_MASTER.fields]).unionByName(added)
+    table = published(state, PARTY_COLUMNS)
     return ChangeResult(table, rejects, {"party_master": table})
 
 

@@ -350,3 +350,15 @@ CHART_SERIES_SQL = (
 FROM monthly, (VALUES ('sold'), ('bought'), ('expenses'), ('turnover')) AS m(measure)
 GROUP BY m.measure"""
 )
+
+CASH_FLOW_MONTHLY_SQL = (
+    """SELECT month, cash_in, cash_out, (cash_in - cash_out)::DECIMAL(28,8) AS net_cash FROM (
+  SELECT date_trunc('month', d)::DATE AS month,
+         COALESCE(SUM(CASE WHEN transaction_type = 'invoice_receipt' THEN amount END), 0)::DECIMAL(28,8) AS cash_in,
+         COALESCE(SUM(CASE WHEN transaction_type <> 'invoice_receipt' THEN amount END), 0)::DECIMAL(28,8) AS cash_out
+  FROM (SELECT *, """
+    + _VALID.format(c="transaction_date")
+    + """ AS d FROM cash_ledger
+        WHERE transaction_type IN ('invoice_receipt', 'purchase_payment', 'expense_payment'))
+  WHERE d IS NOT NULL GROUP BY 1)"""
+)

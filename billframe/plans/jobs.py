@@ -14,7 +14,15 @@ from billframe.functions.dates import iso_date
 from billframe.operators import changes, clean, inventory, keys, periods, posting, pricing, search, settlement, vat
 from billframe.functions.text import is_blank
 from billframe.operators.ordering import dedupe_by, top_k
+from billframe.operators import audit
+from billframe.plans import reports
+from billframe.session import new_work_dir
 from billframe.sources.book import Book, load_book, load_report, read_input
+from billframe.sources.versions import BookStore
+from billframe.schemas import ALL_SCHEMAS
+from billframe.sources.book import table_path
+from billframe.streaming import jobs as streams
+from billframe.streaming.sink import table_stream
 
 AS_OF = "2024-11-15"
 PERIOD = "quarter"
@@ -162,12 +170,8 @@ def chart_series_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kpi_trends_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
-    book = book_of(spark, path)
-    bounds = periods.bounds_for(as_of, period)
-    wide = periods.period_sums(facts_of(book), bounds)
-    current = settlement.outstanding_totals(balances_of(book))
-    previous = settlement.outstanding_as_of(book.headers, book.lines, book.ledger, bounds.prev_end)
-    return periods.kpi_trends(periods.trend_inputs(wide, current, previous))
+    frames = reports.BookFrames(book_of(spark, path))
+    return reports.kpi_trends(frames, periods.bounds_for(as_of, period))
 
 
 # VAT ---------------------------------------------------------------------------
@@ -394,3 +398,96 @@ def apply_item_changes_job(spark: SparkSession, path: str) -> DataFrame:
 def apply_party_changes_job(spark: SparkSession, path: str) -> DataFrame:
     book = book_of(spark, path)
     return changes.apply_party_changes(book.parties, read_input(spark, path, "party_changes")).summary
+
+
+# Pages, checks and approximate summaries ------------------------------------------------
+
+
+def dashboard_summary_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
+    return reports.dashboard_summary(reports.BookFrames(book_of(spark, path)), periods.bounds_for(as_of, period))
+
+
+def report_summary_job(spark: SparkSession, path: str) -> DataFrame:
+    return reports.report_summary(reports.BookFrames(book_of(spark, path)))
+
+
+def dashboard_refresh_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
+    return reports.dashboard_refresh(book_of(spark, path), as_of, period)
+
+
+def report_refresh_job(spark: SparkSession, path: str) -> DataFrame:
+    return reports.report_refresh(book_of(spark, path))
+
+
+def book_integrity_report_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return audit.book_integrity_report(
+        book.headers, book.lines, book.ledger, book.expenses, book.parties, book.items, book.methods, balances_of(book)
+    )
+
+
+def approx_active_customers_monthly_job(spark: SparkSession, path: str) -> DataFrame:
+    return audit.approx_active_customers_monthly(book_of(spark, path).headers)
+
+
+def approx_line_value_quantiles_job(spark: SparkSession, path: str) -> DataFrame:
+    return audit.approx_line_value_quantiles(book_of(spark, path).lines)
+
+
+def snapshot_book_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Write the book below ``path`` as a new version of a store (a fresh one by default)."""
+    store = BookStore(spark, store_root or new_work_dir(spark, "book-store"))
+    return store.snapshot(book_of(spark, path).tables())
+
+
+# Streams ------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str, out_root: str | None, checkpoint: str | None) -> tuple[str, str]:
+    base = new_work_dir(spark, name)
+    return out_root or f"{base}/out", checkpoint or f"{base}/checkpoint"
+
+
+def stream_payment_requests_job(
+    spark: SparkSession, path: str, as_of: str = AS_OF, out_root: str | None = None, checkpoint: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    book = book_of(spark, path)
+    out, ckpt = _stream_dirs(spark, "payment-stream", out_root, checkpoint)
+    source = table_stream(spark, table_path(path, "payment_requests"), ALL_SCHEMAS["payment_requests"], max_files)
+    return streams.stream_payment_requests(book, source, out, ckpt, default_currency_code(book), as_of)
+
+
+def stream_document_ingest_job(
+    spark: SparkSession, path: str, out_root: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    book = book_of(spark, path)
+    out, ckpt = _stream_dirs(spark, "ingest-stream", out_root, checkpoint)
+    source = table_stream(spark, table_path(path, "doc_submissions"), ALL_SCHEMAS["doc_submissions"], max_files)
+    return streams.stream_document_ingest(book, source, out, ckpt, default_currency_code(book))
+
+
+def stream_cash_flow_monthly_job(
+    spark: SparkSession, path: str, out_root: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "cash-stream", out_root, checkpoint)
+    source = table_stream(spark, table_path(path, "cash_ledger"), ALL_SCHEMAS["cash_ledger"], max_files)
+    return streams.stream_cash_flow_monthly(source, out, ckpt)
+
+
+def stream_stock_levels_job(
+    spark: SparkSession, path: str, out_root: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    book = book_of(spark, path)
+    out, ckpt = _stream_dirs(spark, "stock-stream", out_root, checkpoint)
+    source = table_stream(spark, table_path(path, "bill_lines"), ALL_SCHEMAS["bill_lines"], max_files)
+    return streams.stream_stock_levels(book.headers, source, out, ckpt)
+
+
+def stream_item_changes_job(
+    spark: SparkSession, path: str, out_root: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    book = book_of(spark, path)
+    out, ckpt = _stream_dirs(spark, "catalogue-stream", out_root, checkpoint)
+    source = table_stream(spark, table_path(path, "item_changes"), ALL_SCHEMAS["item_changes"], max_files)
+    return streams.stream_item_changes(book.items, source, out, ckpt)
