@@ -8,7 +8,7 @@ which older layouts did not have and which then means ``Company``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,18 +54,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return upgrade_schema(spark.read.parquet(path), name)
 
 
-@dataclass(frozen=True)
 class Book:
-    """The eight stored tables of a book, as DataFrames."""
+    """The eight stored tables of a book, read on first use.
 
-    items: DataFrame
-    parties: DataFrame
-    methods: DataFrame
-    currencies: DataFrame
-    headers: DataFrame
-    lines: DataFrame
-    ledger: DataFrame
-    expenses: DataFrame
+    A job touches only the tables it needs, so only those are opened.  Frames
+    can also be given directly (by table or attribute name), for instance by
+    a change job that publishes new versions of some tables.
+    """
 
     TABLES = {
         "item_master": "items",
@@ -77,26 +72,44 @@ class Book:
         "cash_ledger": "ledger",
         "expense_book": "expenses",
     }
+    NAMES = {attr: name for name, attr in TABLES.items()}
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        self._loader = loader
+        self._frames = {self.NAMES.get(k, k): v for k, v in frames.items()}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, self.TABLES[name])
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"no table {name}")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.TABLES}
 
     def replace(self, **frames: DataFrame) -> "Book":
-        current = {attr: getattr(self, attr) for attr in self.TABLES.values()}
-        current.update(frames)
-        return Book(**current)
+        out = Book(self._loader, **self._frames)
+        out._frames.update({self.NAMES.get(k, k): v for k, v in frames.items()})
+        return out
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Book":
-        return cls(**{attr: tables[name] for name, attr in cls.TABLES.items()})
+        return cls(None, **tables)
+
+    items = property(lambda self: self.table("item_master"))
+    parties = property(lambda self: self.table("party_master"))
+    methods = property(lambda self: self.table("pay_methods"))
+    currencies = property(lambda self: self.table("currency_list"))
+    headers = property(lambda self: self.table("bill_headers"))
+    lines = property(lambda self: self.table("bill_lines"))
+    ledger = property(lambda self: self.table("cash_ledger"))
+    expenses = property(lambda self: self.table("expense_book"))
 
 
 def load_book(spark: SparkSession, root: str) -> Book:
-    """Read the eight stored tables below ``root`` (one Parquet path each)."""
-    return Book.from_tables({name: read_table(spark, root, name) for name in BOOK_SCHEMAS})
+    """The book stored below ``root`` (one Parquet path per table), opened lazily."""
+    return Book(lambda name: read_table(spark, root, name))
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -76,19 +77,24 @@ class BookStore:
     def snapshot(self, tables: dict[str, DataFrame]) -> DataFrame:
         """Write ``tables`` as a new version and return its manifest.
 
-        Each table is written to its own folder; the row count is read back
-        from the written files; the manifest is written after every table and
+        Each table is written to its own folder (the write jobs run
+        concurrently); the row count is read back from the written files; the manifest is written after every table and
         the log entry after the manifest, so a reader never sees a partial
         version.
         """
         seq = self._next_seq()
         version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/{version}"
-        counts = []
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+            name, df = item
             path = f"{folder}/{name}.parquet"
             df.write.mode("errorifexists").parquet(path)
-            counts.append((name, self.spark.read.parquet(path).count(), version))
+            return name, self.spark.read.parquet(path).count(), version
+
+        # The tables are independent, so their write jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            counts = list(pool.map(write, tables.items()))
         manifest = self.spark.createDataFrame(counts, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_manifest")
         self._append_log(seq, version, folder, None)
