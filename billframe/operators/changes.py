@@ -36,6 +36,8 @@ from billframe.operators.ordering import dedupe_by, running_sum
 from billframe.operators.posting import expense_postings
 from billframe.operators.pricing import line_sums, price_lines
 from billframe.operators.settlement import SETTLING_TAGS, settled_amounts, settlements
+from billframe.functions import sqltext as q
+from billframe.operators.clean import EXPLODED_CTE
 from billframe.schemas import BILL_HEADERS, BILL_LINES, CONTACT_FIELDS, ITEM_MASTER, PARTY_MASTER
 from billframe.session import ensure_checkpoint_dir
 
@@ -427,3 +429,45 @@ SELECT f.side, f.doc_id AS id, f.doc_number,
          AS settled_kept
 FROM found f
 """
+
+EDIT_DOCUMENTS_SQL = (
+    f"""
+WITH edits AS (SELECT DISTINCT ON (seq) *, {q.valid_date('doc_date')} AS dd FROM doc_submissions WHERE action = 'edit'),
+accepted AS (
+  SELECT e.* FROM edits e
+  WHERE e.dd IS NOT NULL AND EXISTS (SELECT 1 FROM bill_headers h WHERE h.side = e.side AND h.id = e.doc_id)
+),
+forms AS (SELECT a.* FROM accepted a WHERE a.seq = (SELECT MAX(b.seq) FROM accepted b WHERE b.side = a.side AND b.doc_id = a.doc_id)),
+"""
+    + EXPLODED_CTE.rstrip()
+    + f""",
+sums AS (
+  SELECT seq, COUNT(*) AS line_count, SUM(quantity * price) AS subtotal, SUM(quantity * price * vat_pct * 0.01) AS vat_total
+  FROM exploded GROUP BY seq
+),
+paid AS (
+  SELECT CASE WHEN transaction_type = 'invoice_receipt' THEN 'sale' ELSE 'purchase' END AS side, reference_id AS doc_id,
+         SUM(amount) AS paid
+  FROM cash_ledger WHERE reference_id IS NOT NULL
+    AND ((transaction_type = 'invoice_receipt' AND reference_type = 'invoice')
+      OR (transaction_type = 'purchase_payment' AND reference_type = 'purchase'))
+  GROUP BY 1, 2
+),
+result AS (
+  SELECT f.side, f.doc_id AS id, f.seq,
+         CASE WHEN {q.blank_null('f.doc_number')} IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM bill_headers h WHERE h.side = f.side AND h.doc_number = {q.blank_null('f.doc_number')} AND h.id <> f.doc_id)
+              THEN {q.blank_null('f.doc_number')}
+              ELSE (SELECT MIN(h.doc_number) FROM bill_headers h WHERE h.side = f.side AND h.id = f.doc_id) END AS doc_number,
+         f.dd AS doc_date, {q.integer('f.party_id')} AS party_id,
+         COALESCE(upper({q.blank_null('f.currency_code')}), 'TRY') AS currency_code,
+         CAST(COALESCE(s.line_count, 0) AS INTEGER) AS line_count,
+         COALESCE(s.subtotal, 0)::DECIMAL(28,8) AS subtotal, COALESCE(s.vat_total, 0)::DECIMAL(28,8) AS vat_total,
+         (COALESCE(s.subtotal, 0) + COALESCE(s.vat_total, 0))::DECIMAL(28,8) AS total,
+         COALESCE(p.paid, 0)::DECIMAL(28,8) AS paid
+  FROM forms f LEFT JOIN sums s USING (seq) LEFT JOIN paid p ON p.side = f.side AND p.doc_id = f.doc_id
+)
+SELECT side, id, seq, doc_number, doc_date, party_id, currency_code, line_count, subtotal, vat_total, total, paid,
+       GREATEST(total - paid, 0)::DECIMAL(28,8) AS outstanding
+FROM result"""
+)

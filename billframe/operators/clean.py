@@ -253,8 +253,7 @@ SELECT seq, side, action, dd IS NOT NULL AS accepted, CASE WHEN dd IS NULL THEN
 FROM (SELECT DISTINCT ON (seq) *, {q.valid_date('doc_date')} AS dd FROM doc_submissions WHERE action IN ('create', 'edit'))
 """
 
-EXPLODE_LINES_SQL = f"""
-WITH forms AS (SELECT DISTINCT ON (seq) * FROM doc_submissions WHERE action IN ('create', 'edit')),
+EXPLODED_CTE = f"""
 entries AS (
   SELECT seq, CAST(p AS INTEGER) AS position,
          item_id[p] AS e_item_id, item_name[p] AS e_name, quantity[p] AS e_qty, unit[p] AS e_unit,
@@ -264,7 +263,8 @@ entries AS (
 joined AS (
   SELECT e.*, {q.integer('e.e_item_id')} AS iid, i.name AS cat_name, i.unit AS cat_unit, i.price AS cat_price, i.vat_pct AS cat_vat
   FROM entries e LEFT JOIN item_master i ON i.id = {q.integer('e.e_item_id')}
-)
+),
+exploded AS (
 SELECT seq, position, iid AS item_id, COALESCE({q.blank_null('e_name')}, {q.blank_null('cat_name')}) AS item_name,
        COALESCE({q.numeral('e_qty', 12)}, 1)::DECIMAL(12,2) AS quantity,
        COALESCE({q.blank_null('e_unit')}, {q.blank_null('cat_unit')}, '1') AS unit,
@@ -272,8 +272,16 @@ SELECT seq, position, iid AS item_id, COALESCE({q.blank_null('e_name')}, {q.blan
        (CASE WHEN {q.is_blank('e_vat')} THEN COALESCE(cat_vat, 0) ELSE COALESCE({q.numeral('e_vat', 5)}, 0) END)::DECIMAL(5,2) AS vat_pct
 FROM joined
 WHERE COALESCE({q.blank_null('e_name')}, {q.blank_null('cat_name')}) IS NOT NULL
+)
 """
 
+FORMS_CTE = "forms AS (SELECT DISTINCT ON (seq) * FROM doc_submissions WHERE action IN ('create', 'edit')),"
+
+EXPLODE_LINES_SQL = (
+    "WITH " + FORMS_CTE + EXPLODED_CTE
+    + "SELECT seq, position, item_id, item_name, quantity, unit, price, vat_pct FROM exploded"
+)
+
 CLEAN_EXPENSES_SQL = f"""
 SELECT id, reason IS NULL AS accepted, reason AS reject_reason, dd AS expense_date, {q.strip('title')} AS title,
        {q.blank_null('category')} AS category, method_id, amount, upper({q.blank_null('currency_code')}) AS currency_code

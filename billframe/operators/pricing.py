@@ -174,3 +174,21 @@ EFFECTIVE_VAT_RATE_SQL = (
        CASE WHEN subtotal > 0 THEN CAST(vat_total AS DOUBLE) / CAST(subtotal AS DOUBLE) * 100.0 ELSE 0.0 END AS rate
 FROM doc_totals"""
 )
+
+DOC_DETAIL_SQL = (
+    "WITH "
+    + LINE_SUMS_CTE.rstrip()
+    + """,
+numbered AS (
+  SELECT side, doc_id, id,
+         {'line_no': CAST(ROW_NUMBER() OVER (PARTITION BY side, doc_id ORDER BY id) AS INTEGER), 'item_id': item_id,
+          'item_name': item_name, 'quantity': quantity, 'unit': unit, 'price': price, 'vat_pct': vat_pct,
+          'line_total': CAST(quantity * price + quantity * price * vat_pct * 0.01 AS DECIMAL(28,8))} AS line
+  FROM bill_lines
+),
+nested AS (SELECT side, doc_id, list(line ORDER BY id) AS lines FROM numbered GROUP BY side, doc_id)
+SELECT d.side, d.id, d.doc_number,
+       CASE WHEN regexp_full_match(trim(d.doc_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(d.doc_date) AS DATE) END AS doc_date,
+       d.party_name, d.subtotal, d.vat_total, d.total, COALESCE(n.lines, []) AS lines
+FROM doc_totals d LEFT JOIN nested n ON n.side = d.side AND n.doc_id = d.id"""
+)

@@ -269,7 +269,7 @@ OUTSTANDING_TOTALS_SQL = (
 FROM balances"""
 )
 
-OUTSTANDING_AS_OF_SQL = """
+_OUTSTANDING_AS_OF_TEMPLATE = """
 WITH line_sums AS (
   SELECT side, doc_id, SUM(quantity * price + quantity * price * vat_pct * 0.01) AS total
   FROM bill_lines GROUP BY 1, 2
@@ -277,13 +277,13 @@ WITH line_sums AS (
 docs AS (
   SELECT h.side, h.id, COALESCE(s.total, 0) AS total FROM bill_headers h
   LEFT JOIN line_sums s ON s.side = h.side AND s.doc_id = h.id
-  WHERE {doc_date} <= DATE '2024-11-15'
+  WHERE {doc_date} <= DATE '{cutoff}'
 ),
 settled AS (
   SELECT CASE WHEN transaction_type = 'invoice_receipt' THEN 'sale' ELSE 'purchase' END AS side,
          reference_id AS doc_id, SUM(amount) AS settled
   FROM cash_ledger
-  WHERE reference_id IS NOT NULL AND {tx_date} <= DATE '2024-11-15'
+  WHERE reference_id IS NOT NULL AND {tx_date} <= DATE '{cutoff}'
     AND ((transaction_type = 'invoice_receipt' AND reference_type = 'invoice')
       OR (transaction_type = 'purchase_payment' AND reference_type = 'purchase'))
   GROUP BY 1, 2
@@ -291,7 +291,16 @@ settled AS (
 SELECT COALESCE(SUM(CASE WHEN d.side = 'sale' THEN d.total - COALESCE(s.settled, 0) END), 0)::DECIMAL(28,8) AS receivables,
        COALESCE(SUM(CASE WHEN d.side = 'purchase' THEN d.total - COALESCE(s.settled, 0) END), 0)::DECIMAL(28,8) AS payables
 FROM docs d LEFT JOIN settled s ON s.side = d.side AND s.doc_id = d.id
-""".format(doc_date=VALID_DATE.format(c="h.doc_date"), tx_date=VALID_DATE.format(c="transaction_date"))
+"""
+
+
+def outstanding_as_of_sql(cutoff: str) -> str:
+    return _OUTSTANDING_AS_OF_TEMPLATE.format(
+        doc_date=VALID_DATE.format(c="h.doc_date"), tx_date=VALID_DATE.format(c="transaction_date"), cutoff=cutoff
+    )
+
+
+OUTSTANDING_AS_OF_SQL = outstanding_as_of_sql("2024-11-15")
 
 LEDGER_LISTING_SQL = (
     "SELECT l.id, "

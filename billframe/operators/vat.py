@@ -19,19 +19,25 @@ from billframe.operators.settlement import BALANCES_CTE, settlements
 
 
 def payment_shares(ledger: DataFrame, docs: DataFrame) -> DataFrame:
-    """Settling ledger rows of stored documents with their VAT ``share`` (double).
+    """Settled amounts of stored documents per day with their VAT ``share`` (double).
 
-    ``docs`` carries ``side``, ``id``, ``total`` and ``vat_total``; the inner
-    join keeps payments of stored documents only.
+    ``docs`` carries ``side``, ``id``, ``total`` and ``vat_total``.  A share is
+    amount x VAT total / total, linear in the amount, so payments are first
+    summed per ``(side, document, day)``: the join then meets at most one row
+    per document and day, however many payments one document draws.  The
+    inner join keeps payments of stored documents only.
     """
     pays = settlements(ledger.select("transaction_type", "reference_type", "reference_id", "amount", "transaction_date"))
+    daily = (
+        pays.filter(F.col("reference_id").isNotNull())
+        .groupBy("side", "reference_id", iso_date("transaction_date").alias("date"))
+        .agg(F.sum("amount").alias("amount"))
+    )
     d = docs.select("side", F.col("id").alias("reference_id"), "total", "vat_total")
     share = F.when(F.col("total") <= 0, F.lit(0.0)).otherwise(
         as_double("amount") * as_double("vat_total") / as_double("total")
     )
-    return pays.join(d, ["side", "reference_id"]).select(
-        "side", iso_date("transaction_date").alias("date"), share.alias("share")
-    )
+    return daily.join(d, ["side", "reference_id"]).select("side", "date", share.alias("share"))
 
 
 def vat_by_payment(shares: DataFrame, bounds: PeriodBounds) -> DataFrame:

@@ -144,3 +144,48 @@ def report_refresh(book: Book) -> DataFrame:
     for s in sections[1:]:
         out = out.unionByName(s)
     return out
+
+
+# Reference SQL for the default parameters (as_of 2024-11-15, quarter; previous period ends 2024-09-30).
+
+_PERIOD_WIDE_SQL = "SELECT " + ", ".join(
+    f"MAX(CASE WHEN which = '{w}' THEN {m} END) AS {p}{m}"
+    for w, p in (("current", ""), ("previous", "prev_"))
+    for m in ("sales", "purchases", "expenses", "net")
+) + " FROM (" + periods.PERIOD_PNL_SQL + ")"
+
+DASHBOARD_SUMMARY_SQL = (
+    "SELECT " + ", ".join(DASHBOARD_COLUMNS) + " FROM ("
+    + _PERIOD_WIDE_SQL + ") p, (" + settlement.OUTSTANDING_TOTALS_SQL + ") o, ("
+    + vat.VAT_BY_PAYMENT_SQL + ") v, (" + periods.CASH_FLOW_SQL + ") c"
+)
+
+REPORT_SUMMARY_SQL = (
+    "SELECT " + ", ".join(REPORT_COLUMNS) + " FROM ("
+    + periods.LIFETIME_PNL_SQL + ") l, (" + settlement.OUTSTANDING_TOTALS_SQL + ") o, (" + vat.VAT_TOTALS_SQL + ") v"
+)
+
+KPI_TRENDS_SQL = (
+    """WITH p AS (""" + _PERIOD_WIDE_SQL + """),
+o AS (""" + settlement.OUTSTANDING_TOTALS_SQL + """),
+a AS (""" + settlement.outstanding_as_of_sql("2024-09-30") + """),
+m AS (
+  SELECT 'sales' AS measure, sales AS cur, prev_sales AS prev FROM p
+  UNION ALL SELECT 'purchases', purchases, prev_purchases FROM p
+  UNION ALL SELECT 'expenses', expenses, prev_expenses FROM p
+  UNION ALL SELECT 'net', net, prev_net FROM p
+  UNION ALL SELECT 'receivables', o.receivables, a.receivables FROM o, a
+  UNION ALL SELECT 'payables', o.payables, a.payables FROM o, a
+)
+SELECT measure, cur AS current_value, prev AS previous_value,
+       CASE WHEN cur = prev THEN 'No change'
+            WHEN prev = 0 THEN (CASE WHEN cur > prev THEN '+' ELSE '-' END)
+                               || CAST(ROUND(ABS(cur - prev), 2) AS DECIMAL(38,2))::VARCHAR || ' vs prev'
+            ELSE (CASE WHEN ROUND(CAST(cur - prev AS DECIMAL(38,8)) * 100 / prev, 6) > 0 THEN '+' ELSE '' END)
+                 || CAST(ROUND(ROUND(CAST(cur - prev AS DECIMAL(38,8)) * 100 / prev, 6), 1) AS DECIMAL(38,1))::VARCHAR
+                 || '% vs prev' END AS label,
+       CASE WHEN cur = prev THEN 'none' WHEN cur > prev THEN 'up' ELSE 'down' END AS direction,
+       CASE WHEN cur = prev THEN NULL
+            WHEN measure IN ('sales', 'net') THEN cur > prev ELSE cur < prev END AS good
+FROM m"""
+)

@@ -143,3 +143,22 @@ def load_report(book: Book) -> DataFrame:
 def typed_headers(headers: DataFrame) -> DataFrame:
     """Headers with ``doc_date`` parsed; the stored text stays in ``doc_date_text``."""
     return headers.withColumn("doc_date_text", F.col("doc_date")).withColumn("doc_date", iso_date("doc_date"))
+
+
+def _load_report_sql() -> str:
+    parts = []
+    for name in Book.TABLES:
+        col = DATE_COLUMNS.get(name)
+        if col:
+            valid = (
+                f"CASE WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST(trim({col}) AS DATE) END"
+            )
+            bad = f"COUNT(*) FILTER (WHERE {valid} IS NULL)"
+        else:
+            bad = "0"
+        parts.append(f"SELECT '{name}' AS \"table\", COUNT(*) AS row_count, CAST({bad} AS BIGINT) AS bad_dates FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_BOOK_SQL = _load_report_sql()
