@@ -37,7 +37,7 @@ from billframe.operators.posting import expense_postings
 from billframe.operators.pricing import line_sums, price_lines
 from billframe.operators.settlement import SETTLING_TAGS, settled_amounts, settlements
 from billframe.functions import sqltext as q
-from billframe.operators.clean import EXPLODED_CTE
+from billframe.operators.clean import CLEAN_ITEMS_SQL, CLEAN_PARTIES_SQL, EXPLODED_CTE
 from billframe.schemas import BILL_HEADERS, BILL_LINES, CONTACT_FIELDS, ITEM_MASTER, PARTY_MASTER
 from billframe.session import ensure_checkpoint_dir
 
@@ -471,3 +471,77 @@ SELECT side, id, seq, doc_number, doc_date, party_id, currency_code, line_count,
        GREATEST(total - paid, 0)::DECIMAL(28,8) AS outstanding
 FROM result"""
 )
+
+# Every ingest column except the document number, whose generated digits are open.
+INGEST_DOCUMENTS_WITHOUT_NUMBER_SQL = (
+    f"""
+WITH creates AS (SELECT DISTINCT ON (seq) *, {q.valid_date('doc_date')} AS dd FROM doc_submissions WHERE action = 'create'),
+forms AS (SELECT * FROM creates WHERE dd IS NOT NULL),
+"""
+    + EXPLODED_CTE.rstrip()
+    + f""",
+sums AS (
+  SELECT seq, COUNT(*) AS line_count, SUM(quantity * price) AS subtotal, SUM(quantity * price * vat_pct * 0.01) AS vat_total
+  FROM exploded GROUP BY seq
+),
+parties AS (SELECT DISTINCT ON (side, id) * FROM party_master)
+SELECT f.seq, f.side,
+       (COALESCE((SELECT MAX(h.id) FROM bill_headers h WHERE h.side = f.side), 0)
+        + ROW_NUMBER() OVER (PARTITION BY f.side ORDER BY f.seq))::BIGINT AS id,
+       f.dd AS doc_date, {q.integer('f.party_id')} AS party_id,
+       COALESCE({q.blank_null('f.party_name')}, {q.blank_null('p.party_name')}) AS party_name,
+       COALESCE(upper({q.blank_null('f.currency_code')}), 'TRY') AS currency_code,
+       CAST(COALESCE(s.line_count, 0) AS INTEGER) AS line_count,
+       COALESCE(s.subtotal, 0)::DECIMAL(28,8) AS subtotal, COALESCE(s.vat_total, 0)::DECIMAL(28,8) AS vat_total,
+       (COALESCE(s.subtotal, 0) + COALESCE(s.vat_total, 0))::DECIMAL(28,8) AS total
+FROM forms f LEFT JOIN sums s USING (seq) LEFT JOIN parties p ON p.side = f.side AND p.id = {q.integer('f.party_id')}
+"""
+)
+
+# Requested numbers an accepted create keeps: held by no stored document of the side and by no earlier accepted create.
+INGEST_KEPT_NUMBERS_SQL = f"""
+WITH creates AS (
+  SELECT DISTINCT ON (seq) seq, side, {q.blank_null('doc_number')} AS requested FROM doc_submissions
+  WHERE action = 'create' AND {q.valid_date('doc_date')} IS NOT NULL)
+SELECT seq, requested FROM creates c
+WHERE requested IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bill_headers h WHERE h.side = c.side AND h.doc_number = c.requested)
+  AND NOT EXISTS (SELECT 1 FROM creates d WHERE d.side = c.side AND d.requested = c.requested AND d.seq < c.seq)
+"""
+
+
+def _master_changes_sql(table, changes, cleaned_sql, keys, fields, number, id_part):
+    key_join = " AND ".join(f"u.{k} = m.{k}" for k in keys)
+    del_match = " AND ".join(f"d.{k} = m.{k}" for k in keys)
+    part = f"PARTITION BY {id_part} " if id_part else ""
+    high = (
+        f"(SELECT COALESCE(MAX(x.id), 0) FROM {table} x WHERE x.{id_part} = c.{id_part})" if id_part
+        else f"(SELECT COALESCE(MAX(x.id), 0) FROM {table} x)"
+    )
+    pick = ", ".join(f"CASE WHEN u.seq IS NOT NULL THEN u.{f} ELSE m.{f} END AS {f}" for f in fields)
+    key_list = ", ".join(keys)
+    return f"""
+WITH ch AS (SELECT DISTINCT ON (seq) * FROM {changes}),
+cleaned AS (SELECT c.*, ch.changed_at FROM ({cleaned_sql}) c JOIN ch USING (seq)),
+dels AS (SELECT DISTINCT {key_list} FROM ch WHERE op = 'delete' AND id IS NOT NULL),
+upd AS (SELECT DISTINCT ON ({key_list}) * FROM cleaned WHERE op = 'update' AND accepted ORDER BY {key_list}, seq DESC),
+masters AS (SELECT DISTINCT ON ({key_list}) * FROM {table})
+SELECT {", ".join("m." + k for k in keys)}, m.{number}, {pick}, m.created_at
+FROM masters m LEFT JOIN upd u ON {key_join}
+WHERE NOT EXISTS (SELECT 1 FROM dels d WHERE {del_match})
+UNION ALL
+SELECT {"c." + id_part + ", " if id_part else ""}({high} + ROW_NUMBER() OVER ({part}ORDER BY c.seq))::BIGINT AS id,
+       NULL AS {number}, {", ".join("c." + f for f in fields)}, c.changed_at AS created_at
+FROM cleaned c WHERE c.op = 'insert' AND c.accepted
+"""
+
+
+# The catalogue after the change batch, with null item numbers for inserted items (their digits are open).
+APPLY_ITEM_CHANGES_WITHOUT_NEW_NUMBERS_SQL = _master_changes_sql(
+    "item_master", "item_changes", CLEAN_ITEMS_SQL, ["id"], ITEM_FIELDS, "item_number", None
+)
+
+# The party table after the change batch, with null party numbers for inserted parties.
+APPLY_PARTY_CHANGES_WITHOUT_NEW_NUMBERS_SQL = _master_changes_sql(
+    "party_master", "party_changes", CLEAN_PARTIES_SQL, ["side", "id"], PARTY_FIELDS, "party_number", "side"
+)
