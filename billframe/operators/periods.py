@@ -39,40 +39,63 @@ def _sum_kind(kind: str, cond: Column | None = None) -> Column:
     return money_sum(F.when(test, F.col("amount")))
 
 
-def period_sums(facts: DataFrame, bounds: PeriodBounds) -> DataFrame:
-    """One row: sales, purchases, expenses and net of both periods (``prev_`` prefix)."""
+def period_sum_columns(bounds: PeriodBounds) -> list[Column]:
+    """Conditional sums of sales, purchases and expenses for both periods (``prev_`` prefix)."""
     cur = within(F.col("date"), bounds.start, bounds.end)
     prev = within(F.col("date"), bounds.prev_start, bounds.prev_end)
-    cols = []
-    for prefix, cond in (("", cur), ("prev_", prev)):
-        for m in MEASURES:
-            cols.append(_sum_kind(FACT_KIND[m], cond).alias(prefix + m))
-    wide = facts.agg(*cols)
+    return [
+        _sum_kind(FACT_KIND[m], cond).alias(prefix + m)
+        for prefix, cond in (("", cur), ("prev_", prev))
+        for m in MEASURES
+    ]
+
+
+def with_nets(wide: DataFrame) -> DataFrame:
     for prefix in ("", "prev_"):
         net = F.col(prefix + "sales") - F.col(prefix + "purchases") - F.col(prefix + "expenses")
         wide = wide.withColumn(prefix + "net", net.cast(MONEY))
-    return wide.select(
-        *[p + m for p in ("", "prev_") for m in (*MEASURES, "net")]
-    )
+    return wide
+
+
+def period_sums(facts: DataFrame, bounds: PeriodBounds) -> DataFrame:
+    """One row: sales, purchases, expenses and net of both periods (``prev_`` prefix)."""
+    wide = with_nets(facts.agg(*period_sum_columns(bounds)))
+    return wide.select(*[p + m for p in ("", "prev_") for m in (*MEASURES, "net")])
+
+
+def explode_rows(wide: DataFrame, rows: list[list[Column]]) -> DataFrame:
+    """Turn one wide row into several rows, one struct per output row, in a single pass."""
+    structs = [F.struct(*cols) for cols in rows]
+    return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
 def period_pnl(facts: DataFrame, bounds: PeriodBounds) -> DataFrame:
     """Two rows, ``current`` and ``previous``, with their bounds and totals."""
     wide = period_sums(facts, bounds)
-    rows = []
-    for which, prefix, s, e in (
-        ("current", "", bounds.start, bounds.end),
-        ("previous", "prev_", bounds.prev_start, bounds.prev_end),
-    ):
-        rows.append(
-            wide.select(
-                F.lit(which).alias("which"),
-                F.lit(s).alias("start_date"),
-                F.lit(e).alias("end_date"),
-                *[F.col(prefix + m).alias(m) for m in (*MEASURES, "net")],
-            )
+    rows = [
+        [
+            F.lit(which).alias("which"),
+            F.lit(s).alias("start_date"),
+            F.lit(e).alias("end_date"),
+            *[F.col(prefix + m).alias(m) for m in (*MEASURES, "net")],
+        ]
+        for which, prefix, s, e in (
+            ("current", "", bounds.start, bounds.end),
+            ("previous", "prev_", bounds.prev_start, bounds.prev_end),
         )
-    return rows[0].unionByName(rows[1])
+    ]
+    return explode_rows(wide, rows)
+
+
+def measure_rows(wide: DataFrame, pairs: list[tuple[str, str, str]]) -> DataFrame:
+    """``measure, current_value, previous_value`` rows from columns of one wide row."""
+    return explode_rows(
+        wide,
+        [
+            [F.lit(m).alias("measure"), F.col(c).alias("current_value"), F.col(p).alias("previous_value")]
+            for m, c, p in pairs
+        ],
+    )
 
 
 def cash_flow(ledger: DataFrame, bounds: PeriodBounds) -> DataFrame:
@@ -87,6 +110,16 @@ def cash_flow(ledger: DataFrame, bounds: PeriodBounds) -> DataFrame:
     return out.withColumn("net_cash", (F.col("cash_in") - F.col("cash_out")).cast(MONEY))
 
 
+def cash_flow_from_daily(daily: DataFrame, bounds: PeriodBounds) -> DataFrame:
+    """Cash flow of the current period from the daily ledger aggregate."""
+    inside = daily.filter(within(F.col("date"), bounds.start, bounds.end))
+    out = inside.agg(
+        money_sum(F.when(F.col("flow") == "in", F.col("amount"))).alias("cash_in"),
+        money_sum(F.when(F.col("flow") == "out", F.col("amount"))).alias("cash_out"),
+    )
+    return out.withColumn("net_cash", (F.col("cash_in") - F.col("cash_out")).cast(MONEY))
+
+
 def _months_back(d: dt.date, n: int) -> dt.date:
     index = d.year * 12 + d.month - 1 - n
     return dt.date(index // 12, index % 12 + 1, 1)
@@ -222,27 +255,6 @@ def kpi_trends(current_previous: DataFrame) -> DataFrame:
     )
 
 
-def trend_inputs(wide_pnl: DataFrame, current_out: DataFrame, previous_out: DataFrame) -> DataFrame:
-    """Six ``measure, current_value, previous_value`` rows from one-row inputs."""
-    rows = []
-    for m in ("sales", "purchases", "expenses", "net"):
-        rows.append(
-            wide_pnl.select(
-                F.lit(m).alias("measure"),
-                F.col(m).alias("current_value"),
-                F.col("prev_" + m).alias("previous_value"),
-            )
-        )
-    for m in ("receivables", "payables"):
-        c = current_out.select(F.lit(m).alias("measure"), F.col(m).alias("current_value"))
-        p = previous_out.select(F.lit(m).alias("measure"), F.col(m).alias("previous_value"))
-        rows.append(c.join(p, "measure"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def bounds_for(as_of: dt.date | str, period: str) -> PeriodBounds:
     return period_bounds(as_of, period)
 

@@ -60,6 +60,46 @@ def settled_amounts(ledger: DataFrame, as_of: dt.date | str | None = None) -> Da
     )
 
 
+# Cash direction of a ledger row by its transaction type alone.
+CASH_IN_TYPES = ("invoice_receipt",)
+CASH_OUT_TYPES = ("purchase_payment", "expense_payment")
+
+
+def ledger_daily(ledger: DataFrame) -> DataFrame:
+    """Ledger amounts per settled ``side``, ``reference_id``, parsed ``date`` and cash ``flow``.
+
+    One aggregate serves settlement, VAT by payment date and cash flow alike:
+    ``side`` is null for rows that settle nothing and ``flow`` (``in``,
+    ``out`` or null) follows the transaction type only.
+    """
+    tt = F.col("transaction_type")
+    flow = F.when(tt.isin(*CASH_IN_TYPES), F.lit("in")).when(tt.isin(*CASH_OUT_TYPES), F.lit("out"))
+    return ledger.select(
+        settling_side().alias("side"),
+        "reference_id",
+        iso_date("transaction_date").alias("date"),
+        flow.alias("flow"),
+        "amount",
+    ).groupBy("side", "reference_id", "date", "flow").agg(F.sum("amount").alias("amount"))
+
+
+def settled_from_daily(
+    daily: DataFrame, cutoff: dt.date | str | None = None, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Per ``(side, doc_id)``: ``settled``; ``settled_cut`` up to ``cutoff``; ``settled_in`` from ``start`` to ``end``."""
+    cols = [money_sum(F.col("amount")).alias("settled")]
+    if cutoff is not None:
+        cols.append(money_sum(F.when(F.col("date") <= F.lit(to_date(cutoff)), F.col("amount"))).alias("settled_cut"))
+    if start is not None:
+        inside = F.coalesce(F.col("date").between(F.lit(start), F.lit(end)), F.lit(False))
+        cols.append(money_sum(F.when(inside, F.col("amount"))).alias("settled_in"))
+    return (
+        daily.filter(F.col("side").isNotNull() & F.col("reference_id").isNotNull())
+        .groupBy("side", F.col("reference_id").alias("doc_id"))
+        .agg(*cols)
+    )
+
+
 def with_paid(docs: DataFrame, settled: DataFrame) -> DataFrame:
     """Add ``paid`` (0 when nothing settles the document)."""
     s = settled.select("side", F.col("doc_id").alias("id"), F.col("settled").alias("_settled"))

@@ -40,6 +40,16 @@ def payment_shares(ledger: DataFrame, docs: DataFrame) -> DataFrame:
     return daily.join(d, ["side", "reference_id"]).select("side", "date", share.alias("share"))
 
 
+def shares_from_daily(daily: DataFrame, docs: DataFrame) -> DataFrame:
+    """VAT shares from the daily ledger aggregate (see ``settlement.ledger_daily``)."""
+    d = docs.select("side", F.col("id").alias("reference_id"), "total", "vat_total")
+    share = F.when(F.col("total") <= 0, F.lit(0.0)).otherwise(
+        as_double("amount") * as_double("vat_total") / as_double("total")
+    )
+    settling = daily.filter(F.col("side").isNotNull() & F.col("reference_id").isNotNull())
+    return settling.join(d, ["side", "reference_id"]).select("side", "date", share.alias("share"))
+
+
 def vat_by_payment(shares: DataFrame, bounds: PeriodBounds) -> DataFrame:
     """VAT received, paid and net from payments dated in the current period."""
     inside = shares.filter(within(F.col("date"), bounds.start, bounds.end))

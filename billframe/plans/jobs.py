@@ -170,8 +170,8 @@ def chart_series_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kpi_trends_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
-    frames = reports.BookFrames(book_of(spark, path))
-    return reports.kpi_trends(frames, periods.bounds_for(as_of, period))
+    bounds = periods.bounds_for(as_of, period)
+    return reports.kpi_trends(reports.BookFrames(book_of(spark, path), bounds.prev_end), bounds)
 
 
 # VAT ---------------------------------------------------------------------------
@@ -404,7 +404,8 @@ def apply_party_changes_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dashboard_summary_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
-    return reports.dashboard_summary(reports.BookFrames(book_of(spark, path)), periods.bounds_for(as_of, period))
+    bounds = periods.bounds_for(as_of, period)
+    return reports.dashboard_summary(reports.BookFrames(book_of(spark, path), bounds=bounds), bounds)
 
 
 def report_summary_job(spark: SparkSession, path: str) -> DataFrame:

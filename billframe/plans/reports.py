@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billframe.functions.dates import PeriodBounds, iso_date
+from billframe.functions.dates import PeriodBounds, iso_date, to_date
+from billframe.functions.money import money_sum
 from billframe.operators import inventory, periods, settlement, vat
 from billframe.operators.ordering import one_row, top_k
 from billframe.operators.pricing import doc_totals
+from billframe.session import ensure_checkpoint_dir
 from billframe.sources.book import Book
 
 DASHBOARD_COLUMNS = (
@@ -30,56 +32,118 @@ REPORT_COLUMNS = (
 
 
 class BookFrames:
-    """Frames shared by the pages of one book: document totals, balances, facts."""
+    """Frames shared by the pages of one book.
+
+    Lines are summed per document once and the ledger is summed per
+    ``(side, document, day, cash direction)`` once; balances, facts, VAT
+    shares and cash flow all derive from those two aggregates.  ``cutoff``
+    adds balances as they stood on that date (``open_cut``) and ``bounds``
+    the VAT carried by payments dated in the current period (``vat_in``),
+    so one aggregate over the facts answers a whole page.  ``materialize``
+    writes the per-document balances once (``checkpoint``) so that every
+    section of a refresh reads that table instead of recomputing it.
+    """
 
-    def __init__(self, book: Book):
+    def __init__(
+        self,
+        book: Book,
+        cutoff: dt.date | str | None = None,
+        bounds: PeriodBounds | None = None,
+        materialize: bool = False,
+    ):
         self.book = book
         self.docs = doc_totals(book.headers, book.lines)
-        self.balances = settlement.with_paid(self.docs, settlement.settled_amounts(book.ledger)).withColumn(
-            "outstanding", settlement.outstanding_col()
+        self.daily = settlement.ledger_daily(book.ledger)
+        settled = settlement.settled_from_daily(
+            self.daily, cutoff, bounds.start if bounds else None, bounds.end if bounds else None
         )
-        self.facts = self.docs.select(
-            F.col("side").alias("kind"), iso_date("doc_date").alias("date"), F.col("total").alias("amount")
+        joined = self.docs.join(
+            settled.withColumnRenamed("doc_id", "id"), ["side", "id"], "left"
+        ).withColumn("paid", F.coalesce(F.col("settled"), F.lit(0)).cast("decimal(28,8)"))
+        balances = joined.withColumn("outstanding", settlement.outstanding_col())
+        if materialize:
+            ensure_checkpoint_dir(book.headers.sparkSession)
+            balances = balances.checkpoint()
+        self.balances = balances
+        doc_date = iso_date("doc_date")
+        none = F.lit(None).cast("decimal(28,8)")
+        open_cut = none
+        if cutoff is not None:
+            open_cut = F.when(
+                doc_date <= F.lit(to_date(cutoff)), F.col("total") - F.coalesce(F.col("settled_cut"), F.lit(0))
+            ).cast("decimal(28,8)")
+        vat_in = F.lit(None).cast("double")
+        if bounds is not None:
+            vat_in = F.when(F.col("total") <= 0, F.lit(0.0)).otherwise(
+                F.coalesce(F.col("settled_in"), F.lit(0)).cast("double") * F.col("vat_total").cast("double")
+                / F.col("total").cast("double")
+            )
+        self.facts = self.balances.select(
+            F.col("side").alias("kind"),
+            doc_date.alias("date"),
+            F.col("total").alias("amount"),
+            (F.col("total") - F.col("paid")).cast("decimal(28,8)").alias("open"),
+            open_cut.alias("open_cut"),
+            vat_in.alias("vat_in"),
         ).unionByName(
             book.expenses.select(
                 F.lit("expense").alias("kind"),
                 iso_date("expense_date").alias("date"),
                 F.col("amount").cast("decimal(28,8)").alias("amount"),
+                none.alias("open"),
+                none.alias("open_cut"),
+                F.lit(None).cast("double").alias("vat_in"),
             )
         )
 
     def shares(self) -> DataFrame:
-        return vat.payment_shares(self.book.ledger, self.docs)
+        return vat.shares_from_daily(self.daily, self.docs)
 
     def vat_entries(self) -> DataFrame:
         return vat.vat_entries(self.balances)
 
 
+def headline_sums(frames: BookFrames, bounds: PeriodBounds) -> DataFrame:
+    """One row: period totals of both periods, receivables and payables now and at the cut-off."""
+    wide_cols = periods.period_sum_columns(bounds)
+    kinds = {"receivables": "sale", "payables": "purchase"}
+    for name, kind in kinds.items():
+        wide_cols.append(money_sum(F.when(F.col("kind") == kind, F.col("open"))).alias(name))
+        wide_cols.append(money_sum(F.when(F.col("kind") == kind, F.col("open_cut"))).alias("prev_" + name))
+    for name, kind in (("vat_received", "sale"), ("vat_paid", "purchase")):
+        wide_cols.append(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("vat_in"))), F.lit(0.0)).alias(name))
+    wide = periods.with_nets(frames.facts.agg(*wide_cols))
+    return wide.withColumn("vat_net", F.col("vat_received") - F.col("vat_paid"))
+
+
 def dashboard_summary(frames: BookFrames, bounds: PeriodBounds) -> DataFrame:
     row = one_row(
-        periods.period_sums(frames.facts, bounds),
-        settlement.outstanding_totals(frames.balances),
-        vat.vat_by_payment(frames.shares(), bounds),
-        periods.cash_flow(frames.book.ledger, bounds),
+        headline_sums(frames, bounds).select(*DASHBOARD_COLUMNS[:13]),
+        periods.cash_flow_from_daily(frames.daily, bounds),
     )
     return row.select(*DASHBOARD_COLUMNS)
 
 
 def report_summary(frames: BookFrames) -> DataFrame:
-    row = one_row(
-        periods.lifetime_pnl(frames.facts),
-        settlement.outstanding_totals(frames.balances),
-        vat.vat_totals(frames.vat_entries()),
+    wide = frames.facts.agg(
+        *[money_sum(F.when(F.col("kind") == k, F.col("amount"))).alias(n) for k, n in
+          (("sale", "sold"), ("purchase", "bought"), ("expense", "expenses"))],
+        money_sum(F.when(F.col("kind") == "sale", F.col("open"))).alias("receivables"),
+        money_sum(F.when(F.col("kind") == "purchase", F.col("open"))).alias("payables"),
     )
+    net = (F.col("sold") - F.col("bought") - F.col("expenses")).cast("decimal(28,8)")
+    life = wide.withColumn("net", net).withColumn(
+        "benefit", F.greatest(F.col("net"), F.lit(0)).cast("decimal(28,8)")
+    ).withColumn("loss", F.greatest(-F.col("net"), F.lit(0)).cast("decimal(28,8)"))
+    row = one_row(life, vat.vat_totals(frames.vat_entries()))
     return row.select(*REPORT_COLUMNS)
 
 
 def kpi_trends(frames: BookFrames, bounds: PeriodBounds) -> DataFrame:
-    book = frames.book
-    wide = periods.period_sums(frames.facts, bounds)
-    current = settlement.outstanding_totals(frames.balances)
-    previous = settlement.outstanding_as_of(book.headers, book.lines, book.ledger, bounds.prev_end)
-    return periods.kpi_trends(periods.trend_inputs(wide, current, previous))
+    """Trends of the six headline measures; balances compare now with the previous period's end."""
+    wide = headline_sums(frames, bounds)
+    pairs = [(m, m, "prev_" + m) for m in ("sales", "purchases", "expenses", "net", "receivables", "payables")]
+    return periods.kpi_trends(periods.measure_rows(wide, pairs))
 
 
 def _section(name: str, df: DataFrame, order: list) -> DataFrame:
@@ -99,8 +163,8 @@ def _section(name: str, df: DataFrame, order: list) -> DataFrame:
 
 def dashboard_refresh(book: Book, as_of: dt.date | str, period: str, k: int = 5) -> DataFrame:
     """Every dashboard section for a period: summary, trends, months, recent documents, stock alerts."""
-    frames = BookFrames(book)
     bounds = periods.bounds_for(as_of, period)
+    frames = BookFrames(book, bounds.prev_end, bounds, materialize=True)
     status = settlement.payment_status(frames.balances)
     recent = None
     for side in settlement.SETTLING_TAGS:
@@ -124,7 +188,7 @@ def dashboard_refresh(book: Book, as_of: dt.date | str, period: str, k: int = 5)
 
 def report_refresh(book: Book) -> DataFrame:
     """Every report section: summary, VAT entries and quarters, monthly and yearly turnover, chart series."""
-    frames = BookFrames(book)
+    frames = BookFrames(book, materialize=True)
     entries = frames.vat_entries()
     monthly = periods.monthly_turnover(frames.facts)
     entry_rows = entries.select(
