@@ -231,7 +231,8 @@ def kpi_trends(current_previous: DataFrame) -> DataFrame:
     """
     cur, prev = F.col("current_value"), F.col("previous_value")
     diff = (cur - prev).cast("decimal(38,8)")
-    pct = F.round(F.try_divide(diff * F.lit(100), prev.cast("decimal(38,8)")), 1)
+    raw_pct = F.try_divide(diff * F.lit(100), prev.cast("decimal(38,8)"))
+    pct = F.round(raw_pct, 1)
     up_good = F.col("measure").isin([m for m, g in TREND_UP_IS_GOOD.items() if g])
     abs_text = F.round(F.abs(diff), 2).cast("decimal(38,2)").cast("string")
     label = (
@@ -242,7 +243,7 @@ def kpi_trends(current_previous: DataFrame) -> DataFrame:
         )
         .otherwise(
             F.concat(
-                F.when(pct > 0, F.lit("+")).otherwise(F.lit("")),
+                F.when(raw_pct > 0, F.lit("+")).otherwise(F.lit("")),
                 pct.cast("decimal(38,1)").cast("string"),
                 F.lit("% vs prev"),
             )

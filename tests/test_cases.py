@@ -166,7 +166,8 @@ def test_period_bounds():
 
 def test_trend_labels(spark):
     rows = spark.createDataFrame(
-        [("net", D(50), D(-100)), ("sales", D(10), D(0)), ("expenses", D(5), D(5)), ("payables", D("1.25"), D(1))],
+        [("net", D(50), D(-100)), ("sales", D(10), D(0)), ("expenses", D(5), D(5)), ("payables", D("1.25"), D(1)),
+         ("receivables", D("100.04"), D(100))],
         "measure string, current_value decimal(28,8), previous_value decimal(28,8)",
     )
     got = {r.measure: (r.label, r.direction, r.good) for r in periods.kpi_trends(rows).collect()}
@@ -174,6 +175,7 @@ def test_trend_labels(spark):
     assert got["sales"] == ("+10.00 vs prev", "up", True)
     assert got["expenses"] == ("No change", "none", None)
     assert got["payables"] == ("+25.0% vs prev", "up", False)
+    assert got["receivables"] == ("+0.0% vs prev", "up", False)
 
 
 def test_future_dated_sale_counts_in_trailing_month_only(spark):
