@@ -104,12 +104,14 @@ def ingest_documents(
     A create is rejected when its date is not a valid ``yyyy-MM-dd`` date.
     Accepted creates get the next ids of their side in ``seq`` order and keep
     their requested number unless a stored document of the side or an earlier
-    accepted create holds it.
+    accepted create holds it.  Every step is deterministic (copies of a
+    ``seq`` are identical, new numbers derive from the row key), so the
+    summary, headers and lines can be computed separately and still agree.
     """
     ensure_checkpoint_dir(submissions.sparkSession)
     creates = doc_forms(submissions, ("create",)).withColumn("_date", iso_date("doc_date"))
     rejects = creates.filter(F.col("_date").isNull()).select("seq", "side", F.lit("bad_date").alias("reject_reason"))
-    accepted = creates.filter(F.col("_date").isNotNull()).checkpoint()
+    accepted = creates.filter(F.col("_date").isNotNull())
 
     ids = assign_ids(accepted.select("seq", "side"), headers, ["side"], "seq")
     numbers = resolve_doc_numbers(accepted, headers, salt=salt).select("seq", "doc_number")
@@ -125,7 +127,7 @@ def ingest_documents(
         .join(numbers, "seq")
         .join(party, "seq")
     )
-    head = _with_totals(head, sums).checkpoint()
+    head = _with_totals(head, sums)
     summary = head.select(
         "seq", "side", "id", "doc_number", "doc_date", "party_id", "party_name", "currency_code",
         "line_count", "subtotal", "vat_total", "total",
@@ -166,7 +168,7 @@ def edit_documents(
     rejects = j.filter(F.col("_reason").isNotNull()).select("seq", "side", "doc_id", F.col("_reason").alias("reject_reason"))
     accepted = j.filter(F.col("_reason").isNull())
     last = accepted.groupBy("side", "doc_id").agg(F.max("seq").alias("seq"))
-    winners = accepted.join(last, ["side", "doc_id", "seq"], "left_semi").checkpoint()
+    winners = accepted.join(last, ["side", "doc_id", "seq"], "left_semi")
 
     requested = blank_to_null("doc_number")
     holders = headers.groupBy("side", F.col("doc_number").alias("_req")).agg(
@@ -190,7 +192,7 @@ def edit_documents(
     )
     head = _with_totals(head, sums).withColumn(
         "outstanding", F.greatest(F.col("total") - F.col("paid"), F.lit(0)).cast(MONEY)
-    ).checkpoint()
+    )
     summary = head.select(
         "side", F.col("doc_id").alias("id"), "seq", "doc_number", "doc_date", "party_id", "currency_code",
         "line_count", "subtotal", "vat_total", "total", "paid", "outstanding",

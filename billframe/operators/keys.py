@@ -147,19 +147,19 @@ def assign_numbers(
 
     ensure_checkpoint_dir(requests.sparkSession)
     pending = requests.select("kind", "seq", "side", "prefix")
-    used = taken.select("number").filter(F.col("number").isNotNull()).distinct()
+    used = taken.select("number").filter(F.col("number").isNotNull()).distinct().withColumn("_taken", F.lit(True))
     won_all = None
     for attempt in range(1, max_attempts + 1):
-        cand = pending.withColumn("number", candidate_number(attempt, salt))
-        free = cand.join(used, "number", "left_anti")
-        first = Window.partitionBy("number").orderBy("kind", "seq")
-        won = free.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1).drop("_r")
-        won = won.select("kind", "seq", "side", "number").checkpoint()
+        cand = pending.withColumn("number", candidate_number(attempt, salt)).join(used, "number", "left")
+        free = F.col("_taken").isNull()
+        first = Window.partitionBy("number", free).orderBy("kind", "seq")
+        flagged = cand.withColumn("_won", free & (F.row_number().over(first) == 1)).drop("_taken").checkpoint()
+        won = flagged.filter("_won").select("kind", "seq", "side", "number")
         won_all = won if won_all is None else won_all.unionByName(won)
-        used = used.unionByName(won.select("number"))
-        pending = pending.join(won.select("kind", "seq"), ["kind", "seq"], "left_anti").checkpoint()
+        pending = flagged.filter(~F.col("_won")).select("kind", "seq", "side", "prefix")
         if pending.isEmpty():
-            return won_all.checkpoint()
+            return won_all
+        used = used.unionByName(won.select("number", F.lit(True).alias("_taken")))
     raise NumberCollisionError(f"{pending.count()} rows still collide after {max_attempts} attempts")
 
 
