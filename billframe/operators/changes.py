@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from billframe.functions.dates import iso_date
 from billframe.functions.money import MONEY, zero_money
-from billframe.functions.numbers import parse_integer
-from billframe.functions.text import blank_to_null
+from billframe.functions.numbers import parse_decimal, parse_integer
+from billframe.functions.text import blank_to_null, is_blank, strip_ws
 from billframe.operators.clean import (
     clean_items,
     clean_parties,
@@ -38,7 +38,16 @@ from billframe.operators.pricing import line_sums, price_lines
 from billframe.operators.settlement import SETTLING_TAGS, settled_amounts, settlements
 from billframe.functions import sqltext as q
 from billframe.operators.clean import CLEAN_ITEMS_SQL, CLEAN_PARTIES_SQL, EXPLODED_CTE
-from billframe.schemas import BILL_HEADERS, BILL_LINES, CONTACT_FIELDS, ITEM_MASTER, PARTY_MASTER
+from billframe.schemas import (
+    BILL_HEADERS,
+    BILL_LINES,
+    CONTACT_FIELDS,
+    CURRENCY_LIST,
+    EXPENSE_BOOK,
+    ITEM_MASTER,
+    PARTY_MASTER,
+    PAY_METHODS,
+)
 from billframe.session import ensure_checkpoint_dir
 
 HEADER_COLS = [f.name for f in BILL_HEADERS.fields]
@@ -327,8 +336,8 @@ def apply_master_batch(
     keys: list[str],
     fields: list[str],
     id_parts: list[str],
-    number_kind: str,
-    number_col: str,
+    number_kind: str | None,
+    number_col: str | None,
     salt: str = "",
 ) -> tuple[DataFrame, DataFrame]:
     """Apply one batch of inserts, updates and deletes to a change state.
@@ -338,8 +347,8 @@ def apply_master_batch(
     so its id is never reused).  Within the batch a delete is final, so any
     accepted delete removes the row; otherwise the last accepted update
     replaces the editable fields.  Accepted inserts get the next ids of their
-    ``id_parts`` in ``seq`` order and a fresh number.  Returns the new state
-    and the rejected changes.
+    ``id_parts`` in ``seq`` order and, when the table has one, a fresh number.
+    Returns the new state and the rejected changes.
     """
     deletes = changes.filter((F.col("op") == "delete") & F.col("id").isNotNull()).select(*keys).distinct()
     updates = _latest_update(cleaned, keys, fields)
@@ -359,10 +368,12 @@ def apply_master_batch(
 
     inserts = cleaned.filter((F.col("op") == "insert") & F.col("accepted")).drop("id")
     with_ids = assign_ids(inserts, state, id_parts, "seq")
-    numbers = assign_numbers(
-        number_requests(inserts, number_kind), state.select(F.col(number_col).alias("number")), salt=salt
-    )
-    added = with_ids.join(numbers.select("seq", F.col("number").alias(number_col)), "seq").select(
+    if number_kind is not None:
+        numbers = assign_numbers(
+            number_requests(inserts, number_kind), state.select(F.col(number_col).alias("number")), salt=salt
+        )
+        with_ids = with_ids.join(numbers.select("seq", F.col("number").alias(number_col)), "seq")
+    added = with_ids.select(
         *[
             F.col("changed_at").alias(c) if c == "created_at"
             else F.lit(False).alias(c) if c in ("stored", "deleted")
@@ -373,7 +384,7 @@ def apply_master_batch(
     rejects = cleaned.filter(~F.col("accepted")).select(
         "seq", "op", *[k for k in keys if k != "id"], "id", "reject_reason"
     )
-    return kept.unionByName(added), rejects
+    return kept.unionByName(added, allowMissingColumns=False), rejects
 
 
 ITEM_FIELDS = ["name", "price", "vat_pct", "unit", "description"]
@@ -410,6 +421,112 @@ def apply_party_changes(parties: DataFrame, changes: DataFrame, salt: str = "")
     return ChangeResult(table, rejects, {"party_master": table})
 
 
+# Payment methods, currencies and expenses ------------------------------------------
+
+METHOD_FIELDS = ["name", "method_type", "account_identifier", "details"]
+CURRENCY_FIELDS = ["code", "name", "symbol", "is_crypto"]
+EXPENSE_FIELDS = ["expense_date", "title", "category", "method_id", "amount", "currency_code", "notes"]
+# Text that turns the crypto flag on.
+TRUE_WORDS = ("1", "true", "yes", "on")
+
+
+def _batch(state: DataFrame, changes: DataFrame, cleaned: DataFrame, fields, number_kind=None, number_col=None):
+    cleaned = cleaned.join(changes.select("seq", "changed_at"), "seq").checkpoint()
+    return apply_master_batch(state, changes, cleaned, ["id"], fields, [], number_kind, number_col)
+
+
+def apply_method_changes(methods: DataFrame, changes: DataFrame) -> ChangeResult:
+    """Payment methods after a batch of changes (``seq, op, id``, the fields as text, ``changed_at``).
+
+    Name and type are required; blank optional fields become null.  Deletes
+    do not touch the ledger rows or expenses that name the method.
+    """
+    ensure_checkpoint_dir(changes.sparkSession)
+    changes = dedupe_by(changes, ["seq"])
+    rows = changes.filter(F.col("op").isin("insert", "update"))
+    reason = first_reason((is_blank("name"), "blank_name"), (is_blank("method_type"), "blank_type"))
+    ok = reason.isNull()
+    cleaned = rows.select(
+        "seq", "op", "id", ok.alias("accepted"), reason.alias("reject_reason"),
+        F.when(ok, strip_ws("name")).alias("name"), F.when(ok, strip_ws("method_type")).alias("method_type"),
+        F.when(ok, blank_to_null("account_identifier")).alias("account_identifier"),
+        F.when(ok, blank_to_null("details")).alias("details"),
+    )
+    state, rejects = _batch(master_state(methods), changes, cleaned, METHOD_FIELDS)
+    table = published(state, [f.name for f in PAY_METHODS.fields])
+    return ChangeResult(table, rejects, {"pay_methods": table})
+
+
+def apply_currency_changes(currencies: DataFrame, changes: DataFrame) -> ChangeResult:
+    """Currencies after a batch of changes; codes are upper-cased and stay unique.
+
+    A change is rejected when its code or name is blank, or when its code is
+    held by another live currency or claimed by an earlier change for another
+    id.
+    """
+    ensure_checkpoint_dir(changes.sparkSession)
+    changes = dedupe_by(changes, ["seq"])
+    rows = changes.filter(F.col("op").isin("insert", "update")).withColumn("_code", F.upper(blank_to_null("code")))
+    live = currencies.select(F.upper(F.col("code")).alias("_code"), F.col("id").alias("_holder"))
+    holders = live.groupBy("_code").agg(F.min("_holder").alias("_hmin"), F.max("_holder").alias("_hmax"))
+    own = (F.col("op") == "update") & (F.col("_hmin") == F.col("id")) & (F.col("_hmax") == F.col("id"))
+    held = F.col("_hmin").isNotNull() & ~F.coalesce(own, F.lit(False))
+    j = rows.join(holders, "_code", "left").withColumn("_held", held)
+    eligible = j.filter(F.col("_code").isNotNull() & ~is_blank("name") & ~F.col("_held"))
+    firsts = eligible.groupBy("_code").agg(F.min_by(F.struct("seq", "id"), F.col("seq")).alias("_first"))
+    j = j.join(firsts, "_code", "left")
+    earlier = (F.col("_first.seq") < F.col("seq")) & ~F.coalesce(F.col("_first.id") == F.col("id"), F.lit(False))
+    reason = first_reason(
+        (F.col("_code").isNull(), "blank_code"),
+        (is_blank("name"), "blank_name"),
+        (F.col("_held") | F.coalesce(earlier, F.lit(False)), "duplicate_code"),
+    )
+    ok = reason.isNull()
+    cleaned = j.select(
+        "seq", "op", "id", ok.alias("accepted"), reason.alias("reject_reason"),
+        F.when(ok, F.col("_code")).alias("code"), F.when(ok, strip_ws("name")).alias("name"),
+        F.when(ok, blank_to_null("symbol")).alias("symbol"),
+        F.when(ok, F.lower(strip_ws(F.coalesce(F.col("is_crypto"), F.lit("")))).isin(*TRUE_WORDS)).alias("is_crypto"),
+    )
+    state, rejects = _batch(master_state(currencies), changes, cleaned, CURRENCY_FIELDS)
+    table = published(state, [f.name for f in CURRENCY_LIST.fields])
+    return ChangeResult(table, rejects, {"currency_list": table})
+
+
+def apply_expense_changes(expenses: DataFrame, changes: DataFrame, methods: DataFrame, salt: str = "") -> ChangeResult:
+    """Expenses after a batch of changes; new expenses get ``EXP-`` numbers.
+
+    Date, title and an existing method are required; a bad amount is 0.
+    Keep the ledger in line afterwards with ``posting.post_expenses``.
+    """
+    ensure_checkpoint_dir(changes.sparkSession)
+    changes = dedupe_by(changes, ["seq"])
+    known = methods.select(F.col("id").alias("_mid")).distinct().withColumn("_known", F.lit(True))
+    rows = (
+        changes.filter(F.col("op").isin("insert", "update"))
+        .withColumn("_mid", parse_integer("method_id"))
+        .join(known, "_mid", "left")
+    )
+    d = iso_date("expense_date")
+    reason = first_reason(
+        (d.isNull(), "bad_date"), (is_blank("title"), "blank_title"), (F.col("_known").isNull(), "unknown_method")
+    )
+    ok = reason.isNull()
+    cleaned = rows.select(
+        "seq", "op", "id", ok.alias("accepted"), reason.alias("reject_reason"),
+        F.when(ok, F.date_format(d, "yyyy-MM-dd")).alias("expense_date"),
+        F.when(ok, strip_ws("title")).alias("title"),
+        F.when(ok, blank_to_null("category")).alias("category"),
+        F.when(ok, F.col("_mid")).alias("method_id"),
+        F.when(ok, F.coalesce(parse_decimal("amount", 18, 2), F.lit(0).cast("decimal(18,2)"))).alias("amount"),
+        F.when(ok, F.upper(blank_to_null("currency_code"))).alias("currency_code"),
+        F.when(ok, blank_to_null("notes")).alias("notes"),
+    )
+    state, rejects = _batch(master_state(expenses), changes, cleaned, EXPENSE_FIELDS, "expense", "expense_number")
+    table = published(state, [f.name for f in EXPENSE_BOOK.fields])
+    return ChangeResult(table, rejects, {"expense_book": table})
+
+
 # Reference SQL --------------------------------------------------------------------
 
 DELETE_DOCUMENTS_SQL = """

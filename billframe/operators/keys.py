@@ -107,14 +107,15 @@ NUMBER_PREFIX = {
     ("party", "purchase"): "VEN",
     ("doc", "sale"): "INV",
     ("doc", "purchase"): "PUR",
+    ("expense", None): "EXP",
 }
 MAX_ATTEMPTS = 10
 HEX_DIGITS = 8
 
 
 def prefix_col(kind: str, side: Column) -> Column:
-    if kind == "item":
-        return F.lit(NUMBER_PREFIX[("item", None)])
+    if (kind, None) in NUMBER_PREFIX:
+        return F.lit(NUMBER_PREFIX[(kind, None)])
     return F.when(side == "sale", F.lit(NUMBER_PREFIX[(kind, "sale")])).otherwise(F.lit(NUMBER_PREFIX[(kind, "purchase")]))
 
 
@@ -165,7 +166,7 @@ def assign_numbers(
 
 def number_requests(rows: DataFrame, kind: str) -> DataFrame:
     """``kind, seq, side, prefix`` rows for numbers of one kind."""
-    side = F.col("side") if kind != "item" else F.lit(None).cast("string")
+    side = F.lit(None).cast("string") if (kind, None) in NUMBER_PREFIX else F.col("side")
     return rows.select(F.lit(kind).alias("kind"), "seq", side.alias("side"), prefix_col(kind, side).alias("prefix"))
 
 

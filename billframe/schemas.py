@@ -102,6 +102,20 @@ PARTY_CHANGES = _fields(
     *[(c, S) for c in CONTACT_FIELDS], ("changed_at", TS),
 )
 
+METHOD_CHANGES = _fields(
+    ("seq", L), ("op", S), ("id", L), ("name", S), ("method_type", S), ("account_identifier", S), ("details", S),
+    ("changed_at", TS),
+)
+
+CURRENCY_CHANGES = _fields(
+    ("seq", L), ("op", S), ("id", L), ("code", S), ("name", S), ("symbol", S), ("is_crypto", S), ("changed_at", TS),
+)
+
+EXPENSE_CHANGES = _fields(
+    ("seq", L), ("op", S), ("id", L), ("expense_date", S), ("title", S), ("category", S), ("method_id", S),
+    ("amount", S), ("currency_code", S), ("notes", S), ("changed_at", TS),
+)
+
 # The stored book, by table name.
 BOOK_SCHEMAS: dict[str, StructType] = {
     "item_master": ITEM_MASTER,
@@ -120,6 +134,9 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "payment_requests": PAYMENT_REQUESTS,
     "item_changes": ITEM_CHANGES,
     "party_changes": PARTY_CHANGES,
+    "method_changes": METHOD_CHANGES,
+    "currency_changes": CURRENCY_CHANGES,
+    "expense_changes": EXPENSE_CHANGES,
 }
 
 ALL_SCHEMAS: dict[str, StructType] = {**BOOK_SCHEMAS, **INPUT_SCHEMAS}

@@ -308,3 +308,51 @@ def test_numbers_retry_collisions_and_fail_after_ten(spark):
         pass
     else:
         raise AssertionError("expected a collision error")
+
+
+def test_method_changes(spark):
+    b = book(spark)
+    ch = frame(spark, "method_changes", [
+        {"seq": 1, "op": "update", "id": 1, "name": " Till ", "method_type": "cash", "details": " ", "changed_at": CREATED},
+        {"seq": 2, "op": "insert", "name": "Card", "method_type": "", "changed_at": CREATED},
+        {"seq": 3, "op": "insert", "name": "Wallet", "method_type": "crypto", "changed_at": CREATED},
+        {"seq": 4, "op": "delete", "id": 2, "changed_at": CREATED},
+    ])
+    res = changes.apply_method_changes(b.methods, ch)
+    got = {r.id: r for r in res.summary.collect()}
+    assert sorted(got) == [1, 3]
+    assert (got[1].name, got[1].details, got[3].name) == ("Till", None, "Wallet")
+    assert [r.reject_reason for r in res.rejects.collect()] == ["blank_type"]
+
+
+def test_currency_codes_stay_unique(spark):
+    b = book(spark)
+    ch = frame(spark, "currency_changes", [
+        {"seq": 1, "op": "insert", "code": "usd", "name": "Dollar again", "changed_at": CREATED},
+        {"seq": 2, "op": "insert", "code": " gbp ", "name": "Pound", "is_crypto": "0", "changed_at": CREATED},
+        {"seq": 3, "op": "insert", "code": "GBP", "name": "Pound twice", "changed_at": CREATED},
+        {"seq": 4, "op": "update", "id": 1, "code": "try ", "name": "Lira", "changed_at": CREATED},
+        {"seq": 5, "op": "update", "id": 2, "code": "USD", "name": "US Dollar", "is_crypto": "no", "changed_at": CREATED},
+    ])
+    res = changes.apply_currency_changes(b.currencies, ch)
+    codes = sorted(r.code for r in res.summary.collect())
+    assert codes == ["GBP", "TRY", "USD"]
+    assert sorted((r.seq, r.reject_reason) for r in res.rejects.collect()) == [(1, "duplicate_code"), (3, "duplicate_code")]
+
+
+def test_expense_changes_get_numbers(spark):
+    exp = [{"id": 1, "expense_number": "EXP-00000001", "expense_date": "2024-01-02", "title": "Rent", "method_id": 1,
+            "amount": D(100), "created_at": CREATED}]
+    b = book(spark, expenses=exp)
+    ch = frame(spark, "expense_changes", [
+        {"seq": 1, "op": "insert", "expense_date": "2024-02-01", "title": "Fuel", "method_id": "2", "amount": "abc",
+         "changed_at": CREATED},
+        {"seq": 2, "op": "insert", "expense_date": "2024-02-01", "title": "Fuel", "method_id": "4", "changed_at": CREATED},
+        {"seq": 3, "op": "update", "id": 1, "expense_date": "2024-01-03", "title": "Rent", "method_id": "1", "amount": "120",
+         "changed_at": CREATED},
+    ])
+    res = changes.apply_expense_changes(b.expenses, ch, b.methods)
+    got = {r.id: r for r in res.summary.collect()}
+    assert (got[1].amount, got[1].expense_date, got[1].expense_number) == (D(120), "2024-01-03", "EXP-00000001")
+    assert got[2].amount == D(0) and got[2].expense_number.startswith("EXP-") and len(got[2].expense_number) == 12
+    assert [r.reject_reason for r in res.rejects.collect()] == ["unknown_method"]
