@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit -m billframe JOB BOOK_FOLDER OUTPUT [name=value ...]
+    python -m billframe JOB BOOK_FOLDER OUTPUT [name=value ...]
     python -m billframe doc_balances /data/book /data/out/doc_balances
     python -m billframe period_pnl /data/book /data/out/pnl as_of=2024-11-15 period=month
 
