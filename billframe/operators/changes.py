@@ -136,7 +136,8 @@ def ingest_documents(
         .join(numbers, "seq")
         .join(party, "seq")
     )
-    head = _with_totals(head, sums)
+    # The summary, the new headers and the new lines all read the header rows: write them once.
+    head = _with_totals(head, sums).checkpoint()
     summary = head.select(
         "seq", "side", "id", "doc_number", "doc_date", "party_id", "party_name", "currency_code",
         "line_count", "subtotal", "vat_total", "total",

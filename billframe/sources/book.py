@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billframe.functions.dates import iso_date
 from billframe.schemas import ALL_SCHEMAS, BOOK_SCHEMAS, DATE_COLUMNS
@@ -42,11 +43,24 @@ def upgrade_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Stored layout per table path, probed once per process: book tables are
+# written once per path (new versions go to new folders), so a path's layout
+# does not change while a job runs.
+_LAYOUTS: dict[str, StructType] = {}
+
+
+def stored_layout(spark: SparkSession, path: str) -> StructType:
+    """The schema found in the files at ``path`` (footer metadata only)."""
+    if path not in _LAYOUTS:
+        _LAYOUTS[path] = spark.read.parquet(path).schema
+    return _LAYOUTS[path]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema, upgrading older layouts."""
     path = table_path(root, name)
     schema = ALL_SCHEMAS[name]
-    stored = spark.read.parquet(path).schema
+    stored = stored_layout(spark, path)
     stored_names = set(stored.fieldNames())
     declared = {f.name: f.dataType for f in schema.fields}
     if stored_names >= set(declared) and all(stored[n].dataType == t for n, t in declared.items()):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ def split_table(src_root: str, name: str, order_col: str, parts: int, dest: str,
         again = os.path.join(dest, f"part-{parts:03d}.parquet")
         pq.write_table(table.slice(0, max(1, n // 10)), again)
         files.append(again)
+    # The file source takes the oldest files first: distinct times keep arrival in order.
+    start = time.time() - 3600
+    for i, path in enumerate(files):
+        os.utime(path, (start + 10 * i, start + 10 * i))
     return files
 
 
