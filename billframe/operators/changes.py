@@ -35,7 +35,7 @@ from billframe.operators.keys import (
 from billframe.operators.ordering import dedupe_by, running_sum
 from billframe.operators.posting import expense_postings
 from billframe.operators.pricing import line_sums, price_lines
-from billframe.operators.settlement import SETTLING_TAGS, settled_amounts, settlements
+from billframe.operators.settlement import SETTLING_TAGS, restrict_to_docs, settled_amounts, settlements
 from billframe.functions import sqltext as q
 from billframe.operators.clean import CLEAN_ITEMS_SQL, CLEAN_PARTIES_SQL, EXPLODED_CTE
 from billframe.schemas import (
@@ -189,7 +189,8 @@ def edit_documents(
     number = F.when(F.col("_req").isNotNull() & ~F.coalesce(other, F.lit(False)), F.col("_req")).otherwise(F.col("_current"))
     party = snapshot_party(winners, parties).drop("side")
     doc_lines, sums = _forms_with_lines(winners, items)
-    paid = settled_amounts(ledger).select("side", "doc_id", F.col("settled").alias("paid"))
+    _, _, touched_ledger = restrict_to_docs(winners, headers, lines, ledger)
+    paid = settled_amounts(touched_ledger).select("side", "doc_id", F.col("settled").alias("paid"))
 
     head = (
         w.select(
@@ -235,8 +236,9 @@ def delete_documents(submissions: DataFrame, headers: DataFrame, lines: DataFram
     rejects = targets.join(stored, ["side", "doc_id"], "left_anti").select(
         "seq", "side", "doc_id", F.lit("unknown_document").alias("reject_reason")
     )
-    line_counts = lines.groupBy("side", "doc_id").agg(F.count(F.lit(1)).alias("lines_removed"))
-    kept = settled_amounts(ledger).select(
+    _, found_lines, found_ledger = restrict_to_docs(found, headers, lines, ledger)
+    line_counts = found_lines.groupBy("side", "doc_id").agg(F.count(F.lit(1)).alias("lines_removed"))
+    kept = settled_amounts(found_ledger).select(
         "side", "doc_id", F.col("payments").alias("ledger_rows_kept"), F.col("settled").alias("settled_kept")
     )
     summary = (
@@ -289,9 +291,12 @@ def delete_transactions(ledger: DataFrame, headers: DataFrame, lines: DataFrame,
         .select("side", F.col("reference_id").alias("id"))
         .distinct()
     )
-    before = settled_amounts(ledger).select("side", F.col("doc_id").alias("id"), F.col("settled").alias("paid_before"))
-    after = settled_amounts(remaining).select("side", F.col("doc_id").alias("id"), F.col("settled").alias("paid_after"))
-    totals = line_sums(lines).select("side", F.col("doc_id").alias("id"), "total")
+    keys = touched.withColumnRenamed("id", "doc_id")
+    _, touched_lines, touched_before = restrict_to_docs(keys, headers, lines, ledger)
+    _, _, touched_after = restrict_to_docs(keys, headers, lines, remaining)
+    before = settled_amounts(touched_before).select("side", F.col("doc_id").alias("id"), F.col("settled").alias("paid_before"))
+    after = settled_amounts(touched_after).select("side", F.col("doc_id").alias("id"), F.col("settled").alias("paid_after"))
+    totals = line_sums(touched_lines).select("side", F.col("doc_id").alias("id"), "total")
     stored = headers.select("side", "id").dropDuplicates(["side", "id"])
     summary = (
         touched.join(stored, ["side", "id"])

@@ -106,6 +106,22 @@ def with_paid(docs: DataFrame, settled: DataFrame) -> DataFrame:
     return docs.join(s, ["side", "id"], "left").withColumn("paid", F.coalesce("_settled", zero_money())).drop("_settled")
 
 
+def restrict_to_docs(
+    keys: DataFrame, headers: DataFrame, lines: DataFrame, ledger: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Headers, lines and settling ledger rows of the documents in ``keys`` (``side, doc_id``) only.
+
+    A job that touches few documents then aggregates only their lines and
+    payments; the semi joins share the ``(side, doc_id)`` partitioning of the
+    aggregates that follow, or broadcast ``keys`` when it is small.
+    """
+    k = keys.select("side", "doc_id").distinct()
+    h = headers.join(k.withColumnRenamed("doc_id", "id"), ["side", "id"], "left_semi")
+    ln = lines.join(k, ["side", "doc_id"], "left_semi")
+    led = settlements(ledger).join(k.withColumnRenamed("doc_id", "reference_id"), ["side", "reference_id"], "left_semi")
+    return h, ln, led.drop("side")
+
+
 def outstanding_col() -> Column:
     return F.greatest(F.col("total") - F.col("paid"), F.lit(0)).cast(MONEY)
 
