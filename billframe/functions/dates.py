@@ -80,3 +80,19 @@ def period_bounds(as_of: dt.date | str, period: str) -> PeriodBounds:
 def within(d: Column, start: dt.date, end: dt.date) -> Column:
     """Null-safe inclusive date range test."""
     return F.coalesce(d.between(F.lit(start), F.lit(end)), F.lit(False))
+
+
+def text_window(c: str, start: dt.date | None, end: dt.date) -> Column:
+    """A filter on stored date text that keeps every row whose date can fall in ``[start, end]``.
+
+    Valid dates are ``yyyy-MM-dd`` text, possibly padded with spaces.  Text
+    starting with a space (or anything below ``0``) is kept for the exact
+    test; otherwise the text must sort between ``start`` and ``end`` followed
+    by the highest ASCII character.  Built only from comparisons, it reaches
+    the Parquet scan, whose min/max statistics can then skip row groups; the
+    exact test with ``iso_date`` still follows.
+    """
+    col = F.col(c)
+    upper = col <= F.lit(end.isoformat() + "~")
+    in_range = upper if start is None else (col >= F.lit(start.isoformat())) & upper
+    return (col < F.lit("0")) | in_range

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billframe.functions.dates import PeriodBounds, iso_date, month_start, period_bounds, to_date, within
+from billframe.functions.dates import PeriodBounds, iso_date, month_start, period_bounds, text_window, to_date, within
 from billframe.functions.money import MONEY, money_sum
 from billframe.operators.pricing import LINE_SUMS_CTE, doc_totals
 
@@ -21,9 +21,27 @@ MEASURES = ("sales", "purchases", "expenses")
 FACT_KIND = {"sales": "sale", "purchases": "purchase", "expenses": "expense"}
 
 
-def fact_rows(headers: DataFrame, lines: DataFrame, expenses: DataFrame) -> DataFrame:
-    """``kind`` (sale, purchase, expense), ``date`` (null when unusable) and ``amount``."""
-    docs = doc_totals(headers.select("side", "id", "doc_date"), lines).select(
+def fact_rows(
+    headers: DataFrame,
+    lines: DataFrame,
+    expenses: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """``kind`` (sale, purchase, expense), ``date`` (null when unusable) and ``amount``.
+
+    With a window ``[start, end]`` only facts dated inside it are kept: the
+    date text is pre-filtered in the scan (``text_window``) and only the lines
+    of the documents inside the window are summed.
+    """
+    h = headers.select("side", "id", "doc_date")
+    if end is not None:
+        h = h.filter(text_window("doc_date", start, end)).filter(within(iso_date("doc_date"), start or dt.date.min, end))
+        lines = lines.join(h.select("side", F.col("id").alias("doc_id")), ["side", "doc_id"], "left_semi")
+        expenses = expenses.filter(text_window("expense_date", start, end)).filter(
+            within(iso_date("expense_date"), start or dt.date.min, end)
+        )
+    docs = doc_totals(h, lines).select(
         F.col("side").alias("kind"), iso_date("doc_date").alias("date"), F.col("total").alias("amount")
     )
     exp = expenses.select(
@@ -32,6 +50,13 @@ def fact_rows(headers: DataFrame, lines: DataFrame, expenses: DataFrame) -> Data
     return docs.unionByName(exp)
 
 
+def month_window(as_of: dt.date | str, months: int = 12) -> tuple[dt.date, dt.date]:
+    """First and last day of the ``months`` calendar months ending with the month of ``as_of``."""
+    as_of = to_date(as_of)
+    last = as_of.replace(day=1)
+    return _months_back(last, months - 1), _months_back(last, -1) - dt.timedelta(days=1)
+
+
 def _sum_kind(kind: str, cond: Column | None = None) -> Column:
     test = F.col("kind") == kind
     if cond is not None:
@@ -103,7 +128,8 @@ def cash_flow(ledger: DataFrame, bounds: PeriodBounds) -> DataFrame:
     d = iso_date("transaction_date")
     inside = within(d, bounds.start, bounds.end)
     tt = F.col("transaction_type")
-    out = ledger.filter(inside).agg(
+    dated = ledger.filter(text_window("transaction_date", bounds.start, bounds.end))
+    out = dated.filter(inside).agg(
         money_sum(F.when(tt == "invoice_receipt", F.col("amount"))).alias("cash_in"),
         money_sum(F.when(tt.isin("purchase_payment", "expense_payment"), F.col("amount"))).alias("cash_out"),
     )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billframe.functions.dates import iso_date, to_date
+from billframe.functions.dates import iso_date, text_window, to_date
 from billframe.functions.money import MONEY, zero_money, money_sum
 from billframe.functions.text import blank_to_null
 from billframe.operators.ordering import top_k
@@ -154,9 +154,10 @@ def outstanding_totals(balances: DataFrame) -> DataFrame:
 
 def outstanding_as_of(headers: DataFrame, lines: DataFrame, ledger: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Receivables and payables counting only documents and payments dated on or before ``as_of``."""
-    cutoff = F.lit(to_date(as_of))
-    dated = headers.filter(iso_date("doc_date") <= cutoff)
-    docs = with_paid(doc_totals(dated, lines), settled_amounts(ledger, as_of))
+    day = to_date(as_of)
+    dated = headers.filter(text_window("doc_date", None, day)).filter(iso_date("doc_date") <= F.lit(day))
+    paid = ledger.filter(text_window("transaction_date", None, day))
+    docs = with_paid(doc_totals(dated, lines), settled_amounts(paid, as_of))
     return outstanding_totals(docs)
 
 

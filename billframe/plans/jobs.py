@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billframe.functions.dates import iso_date
+from billframe.functions.dates import iso_date, text_window
 from billframe.operators import changes, clean, inventory, keys, periods, posting, pricing, search, settlement, vat
 from billframe.functions.text import is_blank
 from billframe.operators.ordering import dedupe_by, top_k
@@ -142,7 +142,10 @@ def facts_of(book: Book) -> DataFrame:
 
 
 def period_pnl_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
-    return periods.period_pnl(facts_of(book_of(spark, path)), periods.bounds_for(as_of, period))
+    book = book_of(spark, path)
+    bounds = periods.bounds_for(as_of, period)
+    facts = periods.fact_rows(book.headers, book.lines, book.expenses, bounds.prev_start, bounds.end)
+    return periods.period_pnl(facts, bounds)
 
 
 def cash_flow_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
@@ -150,7 +153,9 @@ def cash_flow_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: st
 
 
 def trailing_months_job(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
-    return periods.trailing_months(facts_of(book_of(spark, path)), as_of)
+    book = book_of(spark, path)
+    first, last = periods.month_window(as_of)
+    return periods.trailing_months(periods.fact_rows(book.headers, book.lines, book.expenses, first, last), as_of)
 
 
 def lifetime_pnl_job(spark: SparkSession, path: str) -> DataFrame:
@@ -182,7 +187,16 @@ def shares_of(book: Book) -> DataFrame:
 
 
 def vat_by_payment_job(spark: SparkSession, path: str, as_of: str = AS_OF, period: str = PERIOD) -> DataFrame:
-    return vat.vat_by_payment(shares_of(book_of(spark, path)), periods.bounds_for(as_of, period))
+    """VAT by payment date: only payments dated in the period and the documents they settle are read."""
+    book = book_of(spark, path)
+    bounds = periods.bounds_for(as_of, period)
+    dated = book.ledger.filter(text_window("transaction_date", bounds.start, bounds.end))
+    paid = settlement.settlements(dated).select("side", F.col("reference_id").alias("doc_id")).filter(
+        F.col("doc_id").isNotNull()
+    )
+    headers, lines, _ = settlement.restrict_to_docs(paid, book.headers, book.lines, dated)
+    docs = pricing.doc_totals(headers.select("side", "id"), lines)
+    return vat.vat_by_payment(vat.payment_shares(dated, docs), bounds)
 
 
 def vat_entries_of(book: Book) -> DataFrame:

@@ -37,3 +37,12 @@ def test_no_python_udf_in_any_batch_query(spark, sf_small):
 def test_search_filter_stays_in_the_scan_stage(spark, sf_small):
     text = plan(jobs.search_items_job(spark, sf_small))
     assert "Exchange" not in text
+
+
+def test_period_windows_reach_the_scan(spark, sf_small):
+    text = plan(jobs.period_pnl_job(spark, sf_small))
+    pushed = re.findall(r"PushedFilters: \[([^\n]*)\]", text)
+    assert any("Or(LessThan(doc_date,0)" in p for p in pushed)
+    assert any("Or(LessThan(expense_date,0)" in p for p in pushed)
+    text = plan(jobs.cash_flow_job(spark, sf_small))
+    assert "Or(LessThan(transaction_date,0)" in text
