@@ -113,21 +113,28 @@ def clean_doc_headers(submissions: DataFrame, default_code: str) -> DataFrame:
     )
 
 
-def explode_lines(forms: DataFrame, items: DataFrame) -> DataFrame:
-    """Clean line rows from the six parallel lists of each document form.
+def zip_line_lists(forms: DataFrame) -> DataFrame:
+    """One row per position of the six parallel line lists, zipped up to the longest.
 
-    The lists are zipped by position up to the longest (a missing entry is
-    blank).  A blank entry takes the catalogue item's value; then a line
-    without a name is dropped, and blank or unparsable numbers fall back to
-    quantity 1, price 0 and VAT 0, a blank unit to ``1``.
+    A missing entry is null; ``item_id`` is parsed as integer text.
     """
     zipped = forms.select("seq", F.posexplode(F.arrays_zip(*[F.col(c) for c in LINE_LISTS])).alias("pos", "e"))
-    entries = zipped.select(
+    return zipped.select(
         "seq",
         (F.col("pos") + 1).cast("int").alias("position"),
         parse_integer(F.col("e.item_id")).alias("item_id"),
         *[F.col(f"e.{c}").alias(f"in_{c}") for c in LINE_LISTS if c != "item_id"],
     )
+
+
+def fill_from_catalog(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """Fill blank name, unit, price and VAT entries from the chosen catalogue item.
+
+    Entered values win; a blank entry takes the item's value when the item
+    exists and the value is not null.  ``price`` and ``vat_pct`` stay text
+    when entered and become the catalogue decimals otherwise, so the numeral
+    rules apply to typed input only.
+    """
     catalogue = items.select(
         F.col("id").alias("item_id"),
         F.col("name").alias("cat_name"),
@@ -136,23 +143,43 @@ def explode_lines(forms: DataFrame, items: DataFrame) -> DataFrame:
         F.col("vat_pct").alias("cat_vat"),
     ).dropDuplicates(["item_id"])
     joined = entries.join(catalogue, "item_id", "left")
-    name = F.coalesce(blank_to_null("in_item_name"), blank_to_null("cat_name"))
-    unit = F.coalesce(blank_to_null("in_unit"), blank_to_null("cat_unit"), F.lit(DEFAULT_UNIT))
+    return joined.select(
+        "seq",
+        "position",
+        "item_id",
+        F.coalesce(blank_to_null("in_item_name"), blank_to_null("cat_name")).alias("item_name"),
+        "in_quantity",
+        F.coalesce(blank_to_null("in_unit"), blank_to_null("cat_unit")).alias("unit"),
+        F.when(is_blank("in_price"), F.col("cat_price")).alias("cat_price"),
+        F.when(~is_blank("in_price"), F.col("in_price")).alias("in_price"),
+        F.when(is_blank("in_vat_pct"), F.col("cat_vat")).alias("cat_vat"),
+        F.when(~is_blank("in_vat_pct"), F.col("in_vat_pct")).alias("in_vat_pct"),
+    )
+
+
+def explode_lines(forms: DataFrame, items: DataFrame) -> DataFrame:
+    """Clean line rows from the six parallel lists of each document form.
+
+    The lists are zipped by position up to the longest (a missing entry is
+    blank) and blank entries are filled from the catalogue; then a line
+    without a name is dropped, and blank or unparsable numbers fall back to
+    quantity 1, price 0 and VAT 0, a blank unit to ``1``.
+    """
+    filled = fill_from_catalog(zip_line_lists(forms), items)
 
-    def filled(entry: str, cat: str, precision: int) -> Column:
-        return F.when(is_blank(entry), F.coalesce(F.col(cat), F.lit(0))).otherwise(
-            F.coalesce(parse_decimal(entry, precision, 2), F.lit(0))
-        ).cast(f"decimal({precision},2)")
+    def number(entry: str, cat: str, precision: int) -> Column:
+        parsed = F.coalesce(F.col(cat), parse_decimal(entry, precision, 2))
+        return F.coalesce(parsed, F.lit(0)).cast(f"decimal({precision},2)")
 
-    out = joined.select(
+    out = filled.select(
         "seq",
         "position",
         "item_id",
-        name.alias("item_name"),
+        "item_name",
         F.coalesce(parse_decimal("in_quantity", 12, 2), F.lit(1)).cast("decimal(12,2)").alias("quantity"),
-        unit.alias("unit"),
-        filled("in_price", "cat_price", 14).alias("price"),
-        filled("in_vat_pct", "cat_vat", 5).alias("vat_pct"),
+        F.coalesce(F.col("unit"), F.lit(DEFAULT_UNIT)).alias("unit"),
+        number("in_price", "cat_price", 14).alias("price"),
+        number("in_vat_pct", "cat_vat", 5).alias("vat_pct"),
     )
     return out.filter(F.col("item_name").isNotNull())
 
