@@ -1,4 +1,7 @@
-"""Small books built row by row for hand-computed cases."""
+"""Small books built row by row for hand-computed cases.
+
+All names, numbers and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-computed cases for the bookkeeping rules and their quirks."""
+"""Hand-computed cases for the bookkeeping rules and their quirks.
+
+The rows, including junk entries such as ``abc`` or ``1,5``, are made up for the tests.
+"""
 
 from __future__ import annotations
 

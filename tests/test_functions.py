@@ -13,6 +13,7 @@ from billframe.functions.dates import iso_date, period_bounds, text_window
 from billframe.functions.numbers import parse_decimal, parse_integer
 from billframe.functions.text import blank_to_null, like_contains, strip_ws, text_contains
 
+# Deliberately malformed numerals, made up for these tests.
 AWKWARD = [
     "", " ", "\t", "1e2", "1E-2", "+5", "-0.125", "2.675", "0.005", "1,5", "NaN", "Infinity", "abc", "--2", "  7 ",
     "5.", ".5", "1e", "12345678901234.567", "999.995", "-999.995", "00012", "+-1", "1.2.3", "٣", "7\n",
@@ -70,6 +71,7 @@ def ref_date(text: str | None) -> dt.date | None:
 
 def test_dates_match_reference_and_the_text_window_keeps_them(spark):
     rnd = random.Random(5)
+    # Padded, malformed and impossible dates, made up for this test.
     data = [" 2023-01-27 ", "31/01/2023", "2023-02", "2023-13-05", "2023.02.01", "2024-02-29", "2023-02-29", "", None]
     for _ in range(300):
         y, m, d = rnd.randint(2019, 2026), rnd.randint(0, 13), rnd.randint(0, 32)
