@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from billframe.functions.dates import PeriodBounds, iso_date, to_date
 from billframe.functions.money import money_sum
-from billframe.operators import inventory, periods, settlement, vat
+from billframe.operators import audit, inventory, periods, settlement, vat
 from billframe.operators.ordering import one_row, top_k
 from billframe.operators.pricing import doc_totals
 from billframe.session import ensure_checkpoint_dir
@@ -161,8 +161,24 @@ def _section(name: str, df: DataFrame, order: list) -> DataFrame:
     return df.select(F.lit(name).alias("section"), pos.alias("position"), payload.alias("payload"))
 
 
+def integrity_gate(book: Book) -> DataFrame:
+    """Count the book's known inconsistencies before a page is computed.
+
+    The eight counts are computed eagerly (one small action) so that a load
+    can be judged before any report job runs; they are returned as a
+    one-row-per-check frame for the page's ``integrity`` section.
+    """
+    frames = BookFrames(book)
+    report = audit.book_integrity_report(
+        book.headers, book.lines, book.ledger, book.expenses, book.parties, book.items, book.methods, frames.balances
+    )
+    rows = report.collect()
+    return book.headers.sparkSession.createDataFrame(rows, "check string, offending bigint")
+
+
 def dashboard_refresh(book: Book, as_of: dt.date | str, period: str, k: int = 5) -> DataFrame:
-    """Every dashboard section for a period: summary, trends, months, recent documents, stock alerts."""
+    """Every dashboard section for a period: integrity counts, summary, trends, months, recent documents, stock alerts."""
+    integrity = integrity_gate(book)
     bounds = periods.bounds_for(as_of, period)
     frames = BookFrames(book, bounds.prev_end, bounds, materialize=True)
     status = settlement.payment_status(frames.balances)
@@ -174,6 +190,7 @@ def dashboard_refresh(book: Book, as_of: dt.date | str, period: str, k: int = 5)
         recent = part if recent is None else recent.unionByName(part)
     valuation = inventory.stock_valuation(inventory.stock_movements(book.headers, book.lines))
     sections = [
+        _section("integrity", integrity, [F.col("check")]),
         _section("summary", dashboard_summary(frames, bounds), []),
         _section("trends", kpi_trends(frames, bounds), [F.col("measure")]),
         _section("months", periods.trailing_months(frames.facts, as_of), [F.col("month")]),
@@ -187,7 +204,8 @@ def dashboard_refresh(book: Book, as_of: dt.date | str, period: str, k: int = 5)
 
 
 def report_refresh(book: Book) -> DataFrame:
-    """Every report section: summary, VAT entries and quarters, monthly and yearly turnover, chart series."""
+    """Every report section: integrity counts, summary, VAT entries and quarters, monthly and yearly turnover, chart series."""
+    integrity = integrity_gate(book)
     frames = BookFrames(book, materialize=True)
     entries = frames.vat_entries()
     monthly = periods.monthly_turnover(frames.facts)
@@ -197,6 +215,7 @@ def report_refresh(book: Book) -> DataFrame:
         F.to_json(F.struct(*[F.col(c) for c in entries.columns])).alias("payload"),
     )
     sections = [
+        _section("integrity", integrity, [F.col("check")]),
         _section("summary", report_summary(frames), []),
         entry_rows,
         _section("vat_quarters", vat.vat_quarterly(entries), [F.col("quarter")]),
