@@ -1,10 +1,13 @@
 """Dashboard and report plans assembled from the operators.
 
-A summary is one row built from independent one-row aggregates; they are
-stacked and collapsed (``one_row``) rather than cross-joined.  A refresh
-returns every section of a page as ``(section, position, payload)`` rows with
-a JSON payload, in one plan; the shared document totals and settlement
-aggregates appear once per plan and Spark reuses their shuffles.
+Page figures come from two shared aggregates (lines per document, ledger
+per document, day and cash direction) and one conditional aggregate over the
+document and expense facts; one-row results are stacked and collapsed
+(``one_row``) rather than cross-joined.  A refresh first counts the book's
+inconsistencies, then returns every section of a page as
+``(section, position, payload)`` rows with a JSON payload; it writes the
+per-document balances once (a checkpoint in the shared folder) and every
+section reads that table.
 """
 
 from __future__ import annotations
