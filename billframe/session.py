@@ -14,6 +14,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(app: str = "billframe", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
+    Checkpoint files a job writes are removed by Spark once nothing refers to
+    them any more.
+
     On a cluster, pass ``master=None`` and let ``spark-submit`` decide; size
     ``spark.sql.shuffle.partitions`` to the data (adaptive execution then
     coalesces small partitions and splits skewed ones).
@@ -28,6 +31,7 @@ def build_session(app: str = "billframe", master: str | None = None, shuffle_par
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
