@@ -164,16 +164,18 @@ def _section(name: str, df: DataFrame, order: list) -> DataFrame:
     return df.select(F.lit(name).alias("section"), pos.alias("position"), payload.alias("payload"))
 
 
-def integrity_gate(book: Book) -> DataFrame:
+def integrity_gate(book: Book, balances: DataFrame | None = None) -> DataFrame:
     """Count the book's known inconsistencies before a page is computed.
 
     The eight counts are computed eagerly (one small action) so that a load
     can be judged before any report job runs; they are returned as a
-    one-row-per-check frame for the page's ``integrity`` section.
+    one-row-per-check frame for the page's ``integrity`` section.  Pass the
+    page's per-document ``balances`` to avoid computing them twice.
     """
-    frames = BookFrames(book)
+    if balances is None:
+        balances = BookFrames(book).balances
     report = audit.book_integrity_report(
-        book.headers, book.lines, book.ledger, book.expenses, book.parties, book.items, book.methods, frames.balances
+        book.headers, book.lines, book.ledger, book.expenses, book.parties, book.items, book.methods, balances
     )
     rows = report.collect()
     return book.headers.sparkSession.createDataFrame(rows, "check string, offending bigint")
@@ -181,9 +183,9 @@ def integrity_gate(book: Book) -> DataFrame:
 
 def dashboard_refresh(book: Book, as_of: dt.date | str, period: str, k: int = 5) -> DataFrame:
     """Every dashboard section for a period: integrity counts, summary, trends, months, recent documents, stock alerts."""
-    integrity = integrity_gate(book)
     bounds = periods.bounds_for(as_of, period)
     frames = BookFrames(book, bounds.prev_end, bounds, materialize=True)
+    integrity = integrity_gate(book, frames.balances)
     status = settlement.payment_status(frames.balances)
     recent = None
     for side in settlement.SETTLING_TAGS:
@@ -208,8 +210,8 @@ def dashboard_refresh(book: Book, as_of: dt.date | str, period: str, k: int = 5)
 
 def report_refresh(book: Book) -> DataFrame:
     """Every report section: integrity counts, summary, VAT entries and quarters, monthly and yearly turnover, chart series."""
-    integrity = integrity_gate(book)
     frames = BookFrames(book, materialize=True)
+    integrity = integrity_gate(book, frames.balances)
     entries = frames.vat_entries()
     monthly = periods.monthly_turnover(frames.facts)
     entry_rows = entries.select(
