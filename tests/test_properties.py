@@ -169,3 +169,22 @@ def test_approximate_quantiles_rank_error(spark, sf_mid):
         hi = n - 1 - values[::-1].index(r.value)
         target = r.p * n
         assert lo - 0.01 * n <= target <= hi + 1 + 0.01 * n
+
+
+def test_refresh_sections_agree_with_the_standalone_jobs(spark, sf_mid):
+    import json
+
+    dash = jobs.dashboard_refresh_job(spark, sf_mid).collect()
+    sections = {r.section for r in dash}
+    assert sections == {"integrity", "summary", "trends", "months", "recent_docs", "stock_alerts"}
+    summary = json.loads(next(r.payload for r in dash if r.section == "summary"))
+    alone = jobs.dashboard_summary_job(spark, sf_mid).first().asDict()
+    for key, value in alone.items():
+        assert abs(float(summary[key]) - float(value)) <= 1e-6 * max(1.0, abs(float(value))), key
+    assert sum(r.section == "months" for r in dash) == 12
+    assert sum(r.section == "integrity" for r in dash) == 8
+    report = jobs.report_refresh_job(spark, sf_mid).collect()
+    entries = sum(r.section == "vat_entries" for r in report)
+    assert entries == jobs.vat_entries_job(spark, sf_mid).count()
+    quarters = sum(r.section == "vat_quarters" for r in report)
+    assert quarters == jobs.vat_quarterly_job(spark, sf_mid).count()
