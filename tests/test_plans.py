@@ -46,3 +46,18 @@ def test_period_windows_reach_the_scan(spark, sf_small):
     assert any("Or(LessThan(expense_date,0)" in p for p in pushed)
     text = plan(jobs.cash_flow_job(spark, sf_small))
     assert "Or(LessThan(transaction_date,0)" in text
+
+
+def test_stock_sums_combine_before_the_shuffle(spark, sf_small):
+    text = plan(jobs.stock_valuation_job(spark, sf_small))
+    assert re.search(r"partial_sum", text) and re.search(r"partial_max_by", text)
+
+
+def test_running_sum_windows_are_chunked(spark):
+    from billframe.operators.ordering import running_sum
+
+    df = spark.createDataFrame([("sale", 1, i, 1.0) for i in range(10)], "side string, doc_id bigint, seq bigint, v double")
+    text = plan(running_sum(df, ["side", "doc_id"], "seq", "v"))
+    windows = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[[^\n]*\]\nArguments: ([^\n]*)", text)
+    inner = [w for w in windows if "currentrow" in w]
+    assert inner and all("_chunk" in w for w in inner)
