@@ -7,11 +7,14 @@ The Jaccard distance is a metric, and the join works as a metric-space join:
    order that all documents agree on.  For each shingle, the point with the least
    id is the pivot.  So each point belongs to the regions of a few pivots, and
    points on a border are copied into every region that could hold a partner.
-3. Within a region, distances to the pivot rule out pairs by the triangle
+3. Each point has a profile: how many shingles it has of each of many classes.
+   Profiles are never further apart than their sets.  Points whose profile is
+   too far from all others in a region leave it before any text is moved.
+4. Within a region, distances to the pivot rule out pairs by the triangle
    inequality.  Other pairs of points that aren't connected yet are compared
    exactly.  A region that is too large for one task keeps only those points that
    its pivot can't settle and is joined in pairs of blocks.
-4. Links are joined up to components.
+5. Links are joined up to components.
 
 The common order puts shingles that many documents share last, so that frequent
 passages don't draw unlike documents into one region.
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,8 @@ REGION_POINTS = 2048
 _SLOT_BITS = 22
 #: A shingle counts as frequent if one task sees it so often.
 _FREQUENT = 16
+#: Classes of shingles that a set's profile counts.
+_CLASSES = 1024
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -95,19 +101,45 @@ def frequent_slots(docs: DataFrame, most: int = 1 << 16) -> np.ndarray:
     return table
 
 
+def _profiles(shingles: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The compressed profile of each set.  Counts stop at 255, which only brings profiles nearer to each other."""
+    n = len(borders) - 1
+    owner = np.repeat(np.arange(n), np.diff(borders))
+    counts = np.bincount(owner * _CLASSES + (shingles % np.uint64(_CLASSES)).astype(np.int64), minlength=n * _CLASSES)
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array([pack(row.tobytes()) for row in np.minimum(counts, 255).astype(np.uint8).reshape(n, _CLASSES)], pa.binary())
+
+
+def may_link(sizes: np.ndarray, profiles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+    """True for each set that could be similar enough to another one, going by sizes and profiles."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, profiles = sizes[order], profiles[order].astype(np.int16)
+    found = np.zeros(len(sizes), bool)
+    ends = np.searchsorted(sizes, sizes * 100 // similarity, "right")
+    for i in range(len(sizes)):
+        others = np.arange(i + 1, ends[i])
+        if found[i]:
+            others = others[~found[others]]
+        if len(others):
+            apart = np.abs(profiles[others] - profiles[i]).sum(1, dtype=np.int64)
+            near = others[(100 + similarity) * apart <= (100 - similarity) * (sizes[others] + sizes[i])]
+            found[near] = True
+            found[i] |= len(near) > 0
+    out = np.empty(len(sizes), bool)
+    out[order] = found
+    return out
+
+
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``point`` (an id of the shingle set, null if empty) of every row."""
+    """``doc_id``, ``n_shingles``, ``point`` (an id of the shingle set, null if empty) and ``profile`` of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
             for lo, hi, shingles, borders in shingle_sets(batch.column(1)):
-                columns = [batch.column(0)[lo:hi], pa.array(np.diff(borders)), _point_ids(shingles, borders)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "point"])
-                at = hi
-            assert at == batch.num_rows
+                columns = [batch.column(0)[lo:hi], pa.array(np.diff(borders)), _point_ids(shingles, borders), _profiles(shingles, borders)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "point", "profile"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, point binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, point binary, profile binary")
 
 
 def _first_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> DataFrame:
@@ -196,29 +228,61 @@ def join_region(ids: np.ndarray, column: pa.Array, similarity: int = SIMILARITY)
     return links
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed text, which halves what the regions have to shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            packed = pa.array([packer.compress((t.as_py() or "").encode()) for t in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["doc_id", "packed"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, packed binary")
+
+
+def _in_order(group: pa.Table) -> tuple[pa.Table, pa.Array]:
+    """The rows of a group, pivot first, and their texts."""
+    group = group.sort_by([("is_pivot", "descending"), ("doc_id", "ascending")])
+    unpack = zstandard.ZstdDecompressor().decompress
+    return group, pa.array([unpack(p.as_py()).decode() for p in group["packed"]], pa.string())
+
+
 def _links(rows: DataFrame, keys: list[str], similarity: int) -> DataFrame:
-    """Join each group of ``rows`` (``doc_id`` and ``text``) for itself."""
+    """Join each group of ``rows`` (``doc_id``, ``is_pivot`` and ``packed``) for itself."""
 
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("is_pivot", "descending"), ("doc_id", "ascending")]).combine_chunks()
-        found = join_region(group["doc_id"].to_numpy(), group["text"].chunk(0), similarity)
+        group, texts = _in_order(group)
+        found = join_region(group["doc_id"].to_numpy(), texts, similarity)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    return rows.select(*keys, "doc_id", "is_pivot", "text").groupBy(*keys).applyInArrow(run, "a long, b long")
+    return rows.select(*keys, "doc_id", "is_pivot", "packed").groupBy(*keys).applyInArrow(run, "a long, b long")
+
+
+def _possible(rows: DataFrame, similarity: int) -> DataFrame:
+    """The rows of each region (``pivot``, ``doc_id``, ``is_pivot``) that could have a partner in it."""
+
+    def run(group: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
+        profiles = np.frombuffer(b"".join(unpack(p.as_py()) for p in group["profile"]), np.uint8).reshape(-1, _CLASSES)
+        found = may_link(group["n_shingles"].to_numpy(), profiles, similarity)
+        return group.select(["pivot", "doc_id", "is_pivot"]).filter(pa.array(found))
+
+    schema = "pivot long, doc_id long, is_pivot boolean"
+    return rows.select("pivot", "doc_id", "is_pivot", "n_shingles", "profile").groupBy("pivot").applyInArrow(run, schema)
 
 
 def _unsettled(rows: DataFrame, similarity: int) -> DataFrame:
     """Compare the points of each block with the pivot in it: ``pivot``, ``doc_id`` and ``distance``."""
 
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("is_pivot", "descending"), ("doc_id", "ascending")]).combine_chunks()
-        sets = [s[b[i] : b[i + 1]] for _, _, s, b in shingle_sets(group["text"].chunk(0)) for i in range(len(b) - 1)]
+        group, texts = _in_order(group)
+        sets = [s[b[i] : b[i + 1]] for _, _, s, b in shingle_sets(texts) for i in range(len(b) - 1)]
         shared = np.array([np.isin(s, sets[0], assume_unique=True).sum() for s in sets])
         union = np.array([len(s) for s in sets]) + len(sets[0]) - shared
         out = {"pivot": group["pivot"], "doc_id": group["doc_id"], "distance": pa.array(1 - shared / union), "linked": pa.array(100 * shared >= similarity * union)}
         return pa.table(out).slice(1)
 
-    return rows.select("pivot", "block", "doc_id", "is_pivot", "text").groupBy("pivot", "block").applyInArrow(run, "pivot long, doc_id long, distance double, linked boolean")
+    return rows.select("pivot", "block", "doc_id", "is_pivot", "packed").groupBy("pivot", "block").applyInArrow(run, "pivot long, doc_id long, distance double, linked boolean")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -265,14 +329,16 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, region_points
     members = cells.join(sizes, "pivot").select("pivot", "doc_id", "blocks", block.alias("block"), F.lit(False).alias("is_pivot"))
     pivots = sizes.select("pivot", F.col("pivot").alias("doc_id"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("is_pivot"))
     placed = members.unionByName(pivots)
-    needed = placed.select("doc_id").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id")
-    rows = placed.join(texts, "doc_id")
-    links = _links(rows.where("blocks = 1"), ["pivot"], similarity)
-    if not sizes.where("blocks > 1").isEmpty():
-        links = links.unionByName(_large_regions(rows.where("blocks > 1"), texts, similarity, region_points))
+    profiles = described.select("doc_id", "n_shingles", "profile")
+    possible = _possible(placed.where("blocks = 1").join(profiles, "doc_id"), similarity).checkpoint()
+    large = placed.where("blocks > 1")
+    needed = possible.select("doc_id").unionByName(large.select("doc_id")).distinct()
+    texts = _packed(docs).join(needed, "doc_id")
+    links = _links(possible.join(texts, "doc_id"), ["pivot"], similarity)
+    if not large.isEmpty():
+        links = links.unionByName(_large_regions(large.join(texts, "doc_id"), texts, similarity, region_points))
     components = connected_components(links)
-    copies = described.join(points, "point", "left")
+    copies = described.drop("profile").join(points, "point", "left")
     found = copies.join(components, F.col("first_id") == F.col("node"), "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
