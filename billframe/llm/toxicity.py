@@ -115,7 +115,8 @@ class Model:
         return self.probability(worst)
 
     def probability(self, decision: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * decision + self.shift, -700, 700)))
+        odds = np.exp(-np.clip(self.slope * decision + self.shift, -700, 700))
+        return np.where(np.isneginf(decision), 0.0, 1 / (1 + odds))
 
 
 def _kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
@@ -238,7 +239,7 @@ def fit_insults(labels: list[int], texts: list[str], rounds: int = 4) -> Model:
             ids[i] = number[key]
         bounds = np.searchsorted(owner, np.arange(hi - lo + 1))
         bags += [np.unique(ids[which[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
-    none = Model(np.zeros(1 << _BITS, np.float32), shift=-700.0)
+    none = Model(np.zeros(1 << _BITS, np.float32), offset=-np.inf)
     full = np.array([i for i, bag in enumerate(bags) if len(bag)], int)
     if not toxic[full].any() or toxic[full].all():
         return none

@@ -40,4 +40,5 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[list[Any], list[str]], Any
         model = pickle.dumps(fit([r[1] for r in rows], [r[2] or "" for r in rows]))
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
 
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()[0])
+    row = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(row[0]) if row else fit([], [])  # without rows Spark may run no task
