@@ -28,7 +28,7 @@ TOTAL_SHARE = 1.5
 #: No source, and so no document, is used more often than this.
 MAX_REPEATS = 2
 #: Rows of a source that one running sum covers, on average.
-_RANGE_ROWS = 20_000
+_RANGE_ROWS = 2_000
 
 
 def symbol_quality(text: Column, size: Column) -> Column:
