@@ -68,34 +68,20 @@ def book_integrity_report(
     return out
 
 
-# Relative standard deviation of the distinct-count sketch: 5% is five standard errors.
-DISTINCT_RSD = 0.01
-# Months whose estimate is at most this are counted exactly.
-EXACT_BELOW = 150
+# log2 of the entries a distinct-count sketch keeps: exact below that many, then off by about 1%.
+DISTINCT_LOG_ENTRIES = 14
 
 
 def approx_active_customers_monthly(headers: DataFrame) -> DataFrame:
-    """Estimated distinct customers invoiced per month.
+    """Estimated distinct customers invoiced per month, from one theta sketch per month.
 
-    A HyperLogLog sketch per month gives the estimate; months whose estimate
-    is small are recounted exactly from their distinct ``(month, party)``
-    pairs, so small months are exact and large months stay cheap.
+    A sketch keeps hashes of distinct ids up to its size, so small months are exact.
     """
     sales = headers.filter((F.col("side") == "sale") & F.col("party_id").isNotNull()).select(
         month_start(iso_date("doc_date")).alias("month"), "party_id"
     ).filter(F.col("month").isNotNull())
-    approx = sales.groupBy("month").agg(F.approx_count_distinct("party_id", DISTINCT_RSD).alias("estimate"))
-    small = approx.filter(F.col("estimate") <= EXACT_BELOW).select("month")
-    exact = (
-        sales.join(small, "month", "left_semi")
-        .groupBy("month", "party_id")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, "month", "left").select(
-        "month", F.coalesce("exact", "estimate").cast("bigint").alias("customers")
-    )
+    sketches = sales.groupBy("month").agg(F.theta_sketch_agg("party_id", DISTINCT_LOG_ENTRIES).alias("sketch"))
+    return sketches.select("month", F.theta_sketch_estimate("sketch").cast("bigint").alias("customers"))
 
 
 QUANTILES = (0.5, 0.9, 0.99)

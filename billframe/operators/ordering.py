@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK_BITS = 20
 
@@ -72,9 +73,12 @@ def running_sum(
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Adding two decimals of full precision would cost them a decimal place.
+    kind = df.schema[value_col].dataType
+    total = (lambda c: c.cast(T.DecimalType(36, kind.scale))) if isinstance(kind, T.DecimalType) else (lambda c: c)
     return (
         chunked.join(offsets, [*part_cols, "_chunk"])
-        .withColumn(name, F.col("_offset") + F.sum(value_col).over(inner))
+        .withColumn(name, total(F.col("_offset")) + total(F.sum(value_col).over(inner)))
         .drop("_chunk", "_offset")
     )
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from billframe.functions.dates import period_bounds
-from billframe.operators import changes, clean, inventory, keys, periods, posting, pricing, settlement, vat
+from billframe.operators import audit, changes, clean, inventory, keys, periods, posting, pricing, settlement, vat
 from billframe.plans import reports
 from tests.books import CREATED, D, book, frame, header, line, receipt
 
@@ -359,3 +360,17 @@ def test_expense_changes_get_numbers(spark):
     assert (got[1].amount, got[1].expense_date, got[1].expense_number) == (D(120), "2024-01-03", "EXP-00000001")
     assert got[2].amount == D(0) and got[2].expense_number.startswith("EXP-") and len(got[2].expense_number) == 12
     assert [r.reject_reason for r in res.rejects.collect()] == ["unknown_method"]
+
+
+@pytest.mark.parametrize("amounts", [[None], ["1.00", "0.33", None]])
+def test_payments_keep_all_decimals_of_what_is_open(spark, amounts):
+    b = book(spark, headers=[header("sale", 1)], lines=[line("sale", 1, 1, "1.11", "1.11", "8.25")])
+    reqs = frame(spark, "payment_requests", [{"seq": i, "side": "sale", "doc_id": "1", "method_id": "1", "amount": a, "submitted_at": CREATED} for i, a in enumerate(amounts)])
+    res = posting.post_payment_requests(reqs, b.headers, b.lines, b.ledger, b.methods, "TRY", "2024-02-01")
+    assert sum(r.applied for r in res.results.collect()) == D("1.33374825")
+
+
+def test_small_months_count_customers_exactly(spark):
+    headers = [header("sale", i, date=f"2024-0{1 + i % 2}-10", party_id=i // 4) for i in range(400)]
+    got = {r.month.month: r.customers for r in audit.approx_active_customers_monthly(book(spark, headers=headers).headers).collect()}
+    assert got == {1: 100, 2: 100}
