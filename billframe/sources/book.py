@@ -12,60 +12,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from billframe.functions.dates import iso_date
-from billframe.schemas import ALL_SCHEMAS, BOOK_SCHEMAS, DATE_COLUMNS
+from billframe.schemas import ALL_SCHEMAS, DATE_COLUMNS
 
-# Column defaults for files written before the column existed.
-UPGRADE_DEFAULTS = {("party_master", "party_type"): "Company"}
+# What a column means in files written before it existed (SQL literals); other columns are null there.
+COLUMN_DEFAULTS = {("party_master", "party_type"): "'Company'"}
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def upgrade_schema(df: DataFrame, table: str) -> DataFrame:
-    """Bring a table read from an older layout up to the declared schema.
-
-    Missing columns are added (null, or the layout default), extra columns are
-    dropped and every column is cast to its declared type.
-    """
-    schema = ALL_SCHEMAS[table]
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            default = UPGRADE_DEFAULTS.get((table, field.name))
-            cols.append(F.lit(default).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-# Stored layout per table path, probed once per process: book tables are
-# written once per path (new versions go to new folders), so a path's layout
-# does not change while a job runs.
-_LAYOUTS: dict[str, StructType] = {}
-
-
-def stored_layout(spark: SparkSession, path: str) -> StructType:
-    """The schema found in the files at ``path`` (footer metadata only)."""
-    if path not in _LAYOUTS:
-        _LAYOUTS[path] = spark.read.parquet(path).schema
-    return _LAYOUTS[path]
+def scan_schema(table: str, schema: StructType | None = None) -> StructType:
+    """The declared schema, with column defaults that the Parquet reader applies per file."""
+    fields = []
+    for f in (schema or ALL_SCHEMAS[table]).fields:
+        default = COLUMN_DEFAULTS.get((table, f.name))
+        fields.append(StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": default} if default else None))
+    return StructType(fields)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, upgrading older layouts."""
-    path = table_path(root, name)
-    schema = ALL_SCHEMAS[name]
-    stored = stored_layout(spark, path)
-    stored_names = set(stored.fieldNames())
-    declared = {f.name: f.dataType for f in schema.fields}
-    if stored_names >= set(declared) and all(stored[n].dataType == t for n, t in declared.items()):
-        return spark.read.schema(schema).parquet(path)
-    return upgrade_schema(spark.read.parquet(path), name)
+    """Read one table with its declared schema; files of older and newer layouts can lie side by side."""
+    return spark.read.schema(scan_schema(name)).parquet(table_path(root, name))
 
 
 class Book:
@@ -131,6 +102,12 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def typed_table(df: DataFrame, name: str) -> DataFrame:
+    """A stored table with its date text parsed; text that is no real date becomes null."""
+    column = DATE_COLUMNS.get(name)
+    return df.withColumn(column, iso_date(column)) if column else df
+
+
 def load_report(book: Book) -> DataFrame:
     """Rows read and rows with unusable dates, one row per stored table.
 
@@ -139,13 +116,11 @@ def load_report(book: Book) -> DataFrame:
     """
     parts = []
     for name in Book.TABLES:
-        df = book.table(name)
-        date_col = DATE_COLUMNS.get(name)
-        bad = (
-            F.sum(F.when(iso_date(date_col).isNull(), 1).otherwise(0)) if date_col else F.lit(0)
-        )
+        column = DATE_COLUMNS.get(name)
+        bad = F.count_if(F.col(column).isNull()) if column else F.lit(0)
         parts.append(
-            df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(bad, F.lit(0)).cast("bigint").alias("bad_dates"))
+            typed_table(book.table(name), name)
+            .agg(F.count(F.lit(1)).alias("row_count"), bad.cast("bigint").alias("bad_dates"))
             .select(F.lit(name).alias("table"), "row_count", "bad_dates")
         )
     out = parts[0]
@@ -154,11 +129,6 @@ def load_report(book: Book) -> DataFrame:
     return out
 
 
-def typed_headers(headers: DataFrame) -> DataFrame:
-    """Headers with ``doc_date`` parsed; the stored text stays in ``doc_date_text``."""
-    return headers.withColumn("doc_date_text", F.col("doc_date")).withColumn("doc_date", iso_date("doc_date"))
-
-
 def _load_report_sql() -> str:
     parts = []
     for name in Book.TABLES:

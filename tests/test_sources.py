@@ -5,26 +5,29 @@ from __future__ import annotations
 import os
 import tempfile
 
-from billframe.sources.book import load_book, load_report, read_table
+import pytest
 
+from billframe.sources.book import load_book, load_report, read_table, typed_table
 
-def test_older_layouts_are_upgraded(spark, sf_small):
-    folder = tempfile.mkdtemp(prefix="billframe-layout-test-")
-    parties = spark.read.parquet(os.path.join(sf_small, "party_master.parquet")).drop("party_type", "website")
-    parties.write.parquet(os.path.join(folder, "party_master.parquet"))
-    items = spark.read.parquet(os.path.join(sf_small, "item_master.parquet")).drop("vat_pct")
-    items.write.parquet(os.path.join(folder, "item_master.parquet"))
-    p = read_table(spark, folder, "party_master")
-    assert p.columns[3] == "party_type"
-    assert {r.party_type for r in p.select("party_type").distinct().collect()} == {"Company"}
-    assert p.filter("website IS NOT NULL").count() == 0
-    i = read_table(spark, folder, "item_master")
-    assert i.filter("vat_pct IS NOT NULL").count() == 0 and i.count() == items.count()
 
+@pytest.mark.parametrize("older_first", [True, False])
+def test_older_and_newer_files_lie_side_by_side(spark, sf_small, older_first):
+    path = os.path.join(tempfile.mkdtemp(prefix="billframe-layout-test-"), "party_master.parquet")
+    stored = read_table(spark, sf_small, "party_master").coalesce(1)
+    older = stored.drop("party_type", "website")
+    for part in (older, stored) if older_first else (stored, older):
+        part.write.mode("append").parquet(path)
+    got = read_table(spark, os.path.dirname(path), "party_master")
+    want = stored.unionByName(older.selectExpr("*", "'Company' AS party_type", "CAST(NULL AS STRING) AS website"))
+    assert got.columns == stored.columns
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
-def test_load_report_counts_every_row(spark, odd_dir):
+
+def test_bad_dates_are_null_in_the_typed_book_and_still_count(spark, odd_dir):
     book = load_book(spark, odd_dir)
     report = {r.table: r for r in load_report(book).collect()}
-    assert report["bill_headers"].row_count == book.headers.count()
+    typed = typed_table(book.headers, "bill_headers")
+    assert dict(typed.dtypes)["doc_date"] == "date"
+    assert report["bill_headers"].row_count == book.headers.count() == typed.count()
     assert report["item_master"].bad_dates == 0
-    assert report["bill_headers"].bad_dates > 0
+    assert report["bill_headers"].bad_dates == typed.filter("doc_date IS NULL").count() > 0
