@@ -8,7 +8,7 @@ Nothing is modified in place; publishing writes a new version (see
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,11 +56,16 @@ LINE_COLS = [f.name for f in BILL_LINES.fields]
 
 @dataclass(frozen=True)
 class ChangeResult:
-    """Outcome of a batch: a summary, the new table rows and the rejects."""
+    """Outcome of a batch.
+
+    ``tables`` holds tables to replace with their whole new contents,
+    ``added`` rows to append to a table.
+    """
 
     summary: DataFrame
-    rejects: DataFrame
-    tables: dict[str, DataFrame]
+    rejects: DataFrame | None
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+    added: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _line_rows(doc_lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def ingest_documents(
     summary, headers and lines can be computed separately and still agree.
     """
     ensure_checkpoint_dir(submissions.sparkSession)
-    creates = doc_forms(submissions, ("create",)).withColumn("_date", iso_date("doc_date"))
+    creates = doc_forms(submissions, ("create",)).withColumn("_date", iso_date("doc_date")).checkpoint()
     rejects = creates.filter(F.col("_date").isNull()).select("seq", "side", F.lit("bad_date").alias("reject_reason"))
     accepted = creates.filter(F.col("_date").isNotNull())
 
@@ -150,7 +155,7 @@ def ingest_documents(
     )
     numbered = _line_rows(doc_lines, lines).join(head.select("seq", F.col("id").alias("doc_id")), "seq")
     new_lines = numbered.select(*LINE_COLS)
-    return ChangeResult(summary, rejects, {"bill_headers": new_headers, "bill_lines": new_lines})
+    return ChangeResult(summary, rejects, added={"bill_headers": new_headers, "bill_lines": new_lines})
 
 
 def edit_documents(
@@ -165,12 +170,14 @@ def edit_documents(
     """Overwrite edited headers, replace all their lines and keep their payments.
 
     When one document has several accepted edits the highest ``seq`` wins.
+    A document keeps the number its edit asks for unless another stored
+    document or an earlier edit holds it; otherwise it gets a new one.
     The result shows the new totals against what the ledger has settled, so
     an edit can leave a document overpaid.
     """
     ensure_checkpoint_dir(submissions.sparkSession)
     edits = doc_forms(submissions, ("edit",)).withColumn("_date", iso_date("doc_date"))
-    stored = headers.select("side", F.col("id").alias("doc_id"), F.col("doc_number").alias("_current"), "created_at")
+    stored = headers.select("side", F.col("id").alias("doc_id"), "created_at")
     stored = stored.dropDuplicates(["side", "doc_id"])
     j = edits.join(stored.withColumn("_known", F.lit(True)), ["side", "doc_id"], "left")
     reason = first_reason((F.col("_known").isNull(), "unknown_document"), (F.col("_date").isNull(), "bad_date"))
@@ -178,32 +185,27 @@ def edit_documents(
     rejects = j.filter(F.col("_reason").isNotNull()).select("seq", "side", "doc_id", F.col("_reason").alias("reject_reason"))
     accepted = j.filter(F.col("_reason").isNull())
     last = accepted.groupBy("side", "doc_id").agg(F.max("seq").alias("seq"))
-    winners = accepted.join(last, ["side", "doc_id", "seq"], "left_semi")
+    winners = accepted.join(last, ["side", "doc_id", "seq"], "left_semi").checkpoint()
 
-    requested = blank_to_null("doc_number")
-    holders = headers.groupBy("side", F.col("doc_number").alias("_req")).agg(
-        F.min("id").alias("_hmin"), F.max("id").alias("_hmax")
-    )
-    w = winners.withColumn("_req", requested).join(holders, ["side", "_req"], "left")
-    other = F.col("_hmin").isNotNull() & ~((F.col("_hmin") == F.col("doc_id")) & (F.col("_hmax") == F.col("doc_id")))
-    number = F.when(F.col("_req").isNotNull() & ~F.coalesce(other, F.lit(False)), F.col("_req")).otherwise(F.col("_current"))
+    numbers = resolve_doc_numbers(winners, headers, kept_only=True).select("seq", "doc_number")
     party = snapshot_party(winners, parties).drop("side")
     doc_lines, sums = _forms_with_lines(winners, items)
     _, _, touched_ledger = restrict_to_docs(winners, headers, lines, ledger)
     paid = settled_amounts(touched_ledger).select("side", "doc_id", F.col("settled").alias("paid"))
 
     head = (
-        w.select(
-            "seq", "side", "doc_id", number.alias("doc_number"), F.col("_date").alias("doc_date"),
+        winners.select(
+            "seq", "side", "doc_id", F.col("_date").alias("doc_date"),
             currency_or_default("currency_code", default_code).alias("currency_code"), "created_at",
         )
+        .join(numbers, "seq")
         .join(party, "seq")
         .join(paid, ["side", "doc_id"], "left")
         .withColumn("paid", F.coalesce("paid", zero_money()))
     )
     head = _with_totals(head, sums).withColumn(
         "outstanding", F.greatest(F.col("total") - F.col("paid"), F.lit(0)).cast(MONEY)
-    )
+    ).checkpoint()
     summary = head.select(
         "side", F.col("doc_id").alias("id"), "seq", "doc_number", "doc_date", "party_id", "currency_code",
         "line_count", "subtotal", "vat_total", "total", "paid", "outstanding",
@@ -313,7 +315,8 @@ def delete_transactions(ledger: DataFrame, headers: DataFrame, lines: DataFrame,
             .alias("outstanding_after"),
         )
     )
-    return ChangeResult(summary, chosen.join(ledger.select("id"), "id", "left_anti"), {"cash_ledger": remaining})
+    unknown = chosen.join(ledger.select("id"), "id", "left_anti").withColumn("reject_reason", F.lit("unknown_transaction"))
+    return ChangeResult(summary, unknown, {"cash_ledger": remaining})
 
 
 def _latest_update(cleaned: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
@@ -432,8 +435,6 @@ def apply_party_changes(parties: DataFrame, changes: DataFrame, salt: str = "")
 METHOD_FIELDS = ["name", "method_type", "account_identifier", "details"]
 CURRENCY_FIELDS = ["code", "name", "symbol", "is_crypto"]
 EXPENSE_FIELDS = ["expense_date", "title", "category", "method_id", "amount", "currency_code", "notes"]
-# Text that turns the crypto flag on.
-TRUE_WORDS = ("1", "true", "yes", "on")
 
 
 def _batch(state: DataFrame, changes: DataFrame, cleaned: DataFrame, fields, number_kind=None, number_col=None):
@@ -492,7 +493,7 @@ def apply_currency_changes(currencies: DataFrame, changes: DataFrame) -> ChangeR
         "seq", "op", "id", ok.alias("accepted"), reason.alias("reject_reason"),
         F.when(ok, F.col("_code")).alias("code"), F.when(ok, strip_ws("name")).alias("name"),
         F.when(ok, blank_to_null("symbol")).alias("symbol"),
-        F.when(ok, F.lower(strip_ws(F.coalesce(F.col("is_crypto"), F.lit("")))).isin(*TRUE_WORDS)).alias("is_crypto"),
+        F.when(ok, F.coalesce("is_crypto", F.lit(False))).alias("is_crypto"),
     )
     state, rejects = _batch(master_state(currencies), changes, cleaned, CURRENCY_FIELDS)
     table = published(state, [f.name for f in CURRENCY_LIST.fields])
@@ -555,7 +556,8 @@ SELECT f.side, f.doc_id AS id, f.doc_number,
 FROM found f
 """
 
-EDIT_DOCUMENTS_SQL = (
+# Every column of an edit except the document number, whose generated digits are open.
+EDIT_DOCUMENTS_WITHOUT_NUMBER_SQL = (
     f"""
 WITH edits AS (SELECT DISTINCT ON (seq) *, {q.valid_date('doc_date')} AS dd FROM doc_submissions WHERE action = 'edit'),
 accepted AS (
@@ -580,10 +582,6 @@ paid AS (
 ),
 result AS (
   SELECT f.side, f.doc_id AS id, f.seq,
-         CASE WHEN {q.blank_null('f.doc_number')} IS NOT NULL AND NOT EXISTS (
-                SELECT 1 FROM bill_headers h WHERE h.side = f.side AND h.doc_number = {q.blank_null('f.doc_number')} AND h.id <> f.doc_id)
-              THEN {q.blank_null('f.doc_number')}
-              ELSE (SELECT MIN(h.doc_number) FROM bill_headers h WHERE h.side = f.side AND h.id = f.doc_id) END AS doc_number,
          f.dd AS doc_date, {q.integer('f.party_id')} AS party_id,
          COALESCE(upper({q.blank_null('f.currency_code')}), 'TRY') AS currency_code,
          CAST(COALESCE(s.line_count, 0) AS INTEGER) AS line_count,
@@ -592,7 +590,7 @@ result AS (
          COALESCE(p.paid, 0)::DECIMAL(28,8) AS paid
   FROM forms f LEFT JOIN sums s USING (seq) LEFT JOIN paid p ON p.side = f.side AND p.doc_id = f.doc_id
 )
-SELECT side, id, seq, doc_number, doc_date, party_id, currency_code, line_count, subtotal, vat_total, total, paid,
+SELECT side, id, seq, doc_date, party_id, currency_code, line_count, subtotal, vat_total, total, paid,
        GREATEST(total - paid, 0)::DECIMAL(28,8) AS outstanding
 FROM result"""
 )

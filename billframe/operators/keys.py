@@ -179,26 +179,29 @@ def stored_numbers(items: DataFrame, parties: DataFrame, headers: DataFrame) ->
     )
 
 
-def resolve_doc_numbers(forms: DataFrame, headers: DataFrame, salt: str = "") -> DataFrame:
+def resolve_doc_numbers(forms: DataFrame, headers: DataFrame, salt: str = "", kept_only: bool = False) -> DataFrame:
     """Whether each create or edit keeps its requested number, and the number it gets.
 
     A requested number is kept when no stored document of the side holds it
     (an edit's own target aside) and no form of the side with a lower ``seq``
-    requests it.  Otherwise the form gets a new number unique within the side.
+    requests it.  With ``kept_only``, earlier requests that a stored document
+    turned down don't stand in the way.  Otherwise the form gets a new number
+    unique within the side.
     """
     rows = forms.select("seq", "side", "action", "doc_id", blank_to_null("doc_number").alias("requested"))
     holders = headers.groupBy("side", F.col("doc_number").alias("requested")).agg(
         F.min("id").alias("_hmin"), F.max("id").alias("_hmax")
     )
+    own = (F.col("action") == "edit") & (F.col("_hmin") == F.col("doc_id")) & (F.col("_hmax") == F.col("doc_id"))
+    held_by_other = F.col("_hmin").isNotNull() & ~F.coalesce(own, F.lit(False))
+    held = rows.join(holders, ["side", "requested"], "left").withColumn("_held", held_by_other)
     firsts = (
-        rows.filter(F.col("requested").isNotNull())
+        held.filter(F.col("requested").isNotNull() & ~(F.col("_held") & F.lit(kept_only)))
         .groupBy("side", "requested")
         .agg(F.min("seq").alias("_first"))
     )
-    j = rows.join(holders, ["side", "requested"], "left").join(firsts, ["side", "requested"], "left")
-    own = (F.col("action") == "edit") & (F.col("_hmin") == F.col("doc_id")) & (F.col("_hmax") == F.col("doc_id"))
-    held_by_other = F.col("_hmin").isNotNull() & ~F.coalesce(own, F.lit(False))
-    kept = F.col("requested").isNotNull() & ~held_by_other & (F.col("_first") == F.col("seq"))
+    j = held.join(firsts, ["side", "requested"], "left")
+    kept = F.col("requested").isNotNull() & ~F.col("_held") & (F.col("_first") == F.col("seq"))
     decided = j.withColumn("kept", F.coalesce(kept, F.lit(False))).select("seq", "side", "requested", "kept")
     decided = decided.checkpoint()
     taken = headers.select(F.col("doc_number").alias("number")).unionByName(

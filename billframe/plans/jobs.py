@@ -7,6 +7,8 @@ have defaults and can be passed by keyword.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -367,51 +369,89 @@ def assign_numbers_job(spark: SparkSession, path: str) -> DataFrame:
 # Changes and postings ---------------------------------------------------------------
 
 
-def ingest_documents_job(spark: SparkSession, path: str) -> DataFrame:
-    book = book_of(spark, path)
-    result = changes.ingest_documents(
-        read_input(spark, path, "doc_submissions"), book.headers, book.lines, book.parties, book.items,
-        default_currency_code(book),
-    )
-    return result.summary
+def publish_changes(
+    spark: SparkSession, path: str, store_root: str | None, batch: str, apply: Callable[[Book], changes.ChangeResult]
+) -> DataFrame:
+    """Apply one batch to the newest version of a store, publish the next version and return the batch's summary.
 
+    A store without versions (a fresh one by default) starts with the tables
+    below ``path``, which stay where they are.
+    """
+    store = BookStore(spark, store_root or new_work_dir(spark, "book-store"))
+    if store.newest() is None:
+        store.adopt(path)
+    draft = store.draft()
+    summary = draft.apply(batch, apply(draft.book()))
+    draft.publish()
+    return summary
 
-def edit_documents_job(spark: SparkSession, path: str) -> DataFrame:
-    book = book_of(spark, path)
-    result = changes.edit_documents(
-        read_input(spark, path, "doc_submissions"), book.headers, book.lines, book.ledger, book.parties, book.items,
-        default_currency_code(book),
-    )
-    return result.summary
 
+def ingest_documents_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Add submitted new documents and their lines to the book."""
+    forms = read_input(spark, path, "doc_submissions")
+    return publish_changes(spark, path, store_root, "ingest_documents", lambda book: changes.ingest_documents(
+        forms, book.headers, book.lines, book.parties, book.items, default_currency_code(book)
+    ))
 
-def delete_documents_job(spark: SparkSession, path: str) -> DataFrame:
-    book = book_of(spark, path)
-    return changes.delete_documents(read_input(spark, path, "doc_submissions"), book.headers, book.lines, book.ledger).summary
 
+def edit_documents_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Replace the headers and lines of edited documents in the book."""
+    forms = read_input(spark, path, "doc_submissions")
+    return publish_changes(spark, path, store_root, "edit_documents", lambda book: changes.edit_documents(
+        forms, book.headers, book.lines, book.ledger, book.parties, book.items, default_currency_code(book)
+    ))
 
-def post_payment_requests_job(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
-    book = book_of(spark, path)
-    result = posting.post_payment_requests(
-        read_input(spark, path, "payment_requests"), book.headers, book.lines, book.ledger, book.methods,
-        default_currency_code(book), as_of,
-    )
-    return result.results
 
+def delete_documents_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Remove documents and their lines from the book; payments stay."""
+    forms = read_input(spark, path, "doc_submissions")
+    return publish_changes(spark, path, store_root, "delete_documents", lambda book: changes.delete_documents(
+        forms, book.headers, book.lines, book.ledger
+    ))
 
-def post_expenses_job(spark: SparkSession, path: str) -> DataFrame:
-    book = book_of(spark, path)
-    return posting.post_expenses(book.expenses, book.ledger, default_currency_code(book))
 
+def post_payment_requests_job(
+    spark: SparkSession, path: str, as_of: str = AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """Add payments to the ledger, each capped at what is open."""
+    requests = read_input(spark, path, "payment_requests")
 
-def apply_item_changes_job(spark: SparkSession, path: str) -> DataFrame:
-    book = book_of(spark, path)
-    return changes.apply_item_changes(book.items, read_input(spark, path, "item_changes")).summary
+    def post(book: Book) -> changes.ChangeResult:
+        posted = posting.post_payment_requests(
+            requests, book.headers, book.lines, book.ledger, book.methods, default_currency_code(book), as_of
+        )
+        return changes.ChangeResult(posted.results, posted.rejects, added={"cash_ledger": posted.ledger_rows})
 
+    return publish_changes(spark, path, store_root, "post_payment_requests", post)
 
-def apply_party_changes_job(spark: SparkSession, path: str) -> DataFrame:
-    book = book_of(spark, path)
-    return changes.apply_party_changes(book.parties, read_input(spark, path, "party_changes")).summary
+
+def post_expenses_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Bring the ledger's expense payments in line with the expenses."""
+
+    def post(book: Book) -> changes.ChangeResult:
+        postings = posting.post_expenses(book.expenses, book.ledger, default_currency_code(book))
+        ledger = posting.apply_expense_postings(book.ledger, postings, book.expenses)
+        return changes.ChangeResult(postings, None, {"cash_ledger": ledger})
+
+    return publish_changes(spark, path, store_root, "post_expenses", post)
+
+
+def apply_item_changes_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Publish the catalogue after a batch of changes."""
+    batch = read_input(spark, path, "item_changes")
+    return publish_changes(spark, path, store_root, "apply_item_changes", lambda book: changes.apply_item_changes(book.items, batch))
+
+
+def apply_party_changes_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Publish the customers and suppliers after a batch of changes."""
+    batch = read_input(spark, path, "party_changes")
+    return publish_changes(spark, path, store_root, "apply_party_changes", lambda book: changes.apply_party_changes(book.parties, batch))
+
+
+def apply_method_changes_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Publish the payment methods after a batch of changes."""
+    batch = read_input(spark, path, "method_changes")
+    return publish_changes(spark, path, store_root, "apply_method_changes", lambda book: changes.apply_method_changes(book.methods, batch))
 
 
 # Pages, checks and approximate summaries ------------------------------------------------

@@ -108,7 +108,7 @@ METHOD_CHANGES = _fields(
 )
 
 CURRENCY_CHANGES = _fields(
-    ("seq", L), ("op", S), ("id", L), ("code", S), ("name", S), ("symbol", S), ("is_crypto", S), ("changed_at", TS),
+    ("seq", L), ("op", S), ("id", L), ("code", S), ("name", S), ("symbol", S), ("is_crypto", BooleanType()), ("changed_at", TS),
 )
 
 EXPENSE_CHANGES = _fields(
@@ -128,6 +128,13 @@ BOOK_SCHEMAS: dict[str, StructType] = {
     "expense_book": EXPENSE_BOOK,
 }
 
+# Tables of a book version.  Posted payments are exact, so the ledger keeps 8 decimal places there; files with 2 can be read so too.
+VERSION_SCHEMAS: dict[str, StructType] = BOOK_SCHEMAS | {
+    "cash_ledger": StructType(
+        [StructField(f.name, DecimalType(28, 8) if f.name == "amount" else f.dataType, True) for f in CASH_LEDGER.fields]
+    )
+}
+
 # Raw inputs as submitted, by table name.
 INPUT_SCHEMAS: dict[str, StructType] = {
     "doc_submissions": DOC_SUBMISSIONS,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,9 +67,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared folder, unique to this run."""
+    """The path of a fresh folder below the shared folder, unique to this run; Spark creates it on writing."""
     root = shared_dir(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"

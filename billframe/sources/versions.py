@@ -1,15 +1,15 @@
-"""Versioned copies of the book in a folder of Parquet tables.
+"""Versions of the book in a folder of Parquet tables.
 
 Layout below a store root::
 
-    <root>/<version>/<table>.parquet   one folder per table
-    <root>/<version>/_manifest         (table, row_count, version), written last
-    <root>/_log/                       one entry per published version
+    <root>/<version>/...        files written for this version, rejects and batch results included
+    <root>/<version>/_manifest  per table its row count and the paths that hold it, written last
+    <root>/_log/                one entry per published version
 
-A version folder is written once and never overwritten (writes use
-``errorifexists``).  Publishing appends a log entry; the newest entry names
-the folder readers should use, so restoring an earlier version is a new log
-entry pointing at its folder, with no data copied.  One writer is assumed.
+A version writes only what changed.  A table that grew is its old paths and a
+new one; an untouched table is its old paths.  Nothing is ever overwritten, so
+older versions stay intact.  Publishing appends a log entry; readers take the
+newest one and see all changes of a version or none.  One writer is assumed.
 """
 
 from __future__ import annotations
@@ -17,15 +17,78 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billframe.schemas import BOOK_SCHEMAS
+from billframe.schemas import VERSION_SCHEMAS
+from billframe.sources.book import Book, scan_schema, table_path
 
 LOG_SCHEMA = "seq bigint, version string, folder string, restored_from string, created_at timestamp_ntz"
-MANIFEST_SCHEMA = "table string, row_count bigint, version string"
+MANIFEST_SCHEMA = "table string, row_count bigint, version string, paths array<string>"
+
+
+class Changes(Protocol):
+    """What a batch of changes does to the book."""
+
+    summary: DataFrame
+    rejects: DataFrame | None
+    tables: dict[str, DataFrame]
+    added: dict[str, DataFrame]
+
+
+class Draft:
+    """The next version in the making: batches are applied one after another and published together."""
+
+    def __init__(self, store: BookStore, paths: dict[str, list[str]], counts: dict[str, int]):
+        self.store = store
+        self.spark = store.spark
+        self.seq = store._next_seq()
+        self.version = f"v{self.seq:06d}-{uuid.uuid4().hex[:8]}"
+        self.folder = f"{store.root}/{self.version}"
+        self.paths = dict(paths)
+        self.counts = dict(counts)
+
+    def book(self) -> Book:
+        """The book with everything applied so far."""
+        return Book.from_tables(self.store._frames(self.paths))
+
+    def _write(self, frames: dict[str, DataFrame]) -> None:
+        """Write each frame to its path; the jobs don't depend on each other and run side by side."""
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            list(pool.map(lambda item: item[1].write.mode("errorifexists").parquet(item[0]), frames.items()))
+
+    def put(self, replaced: dict[str, DataFrame], added: dict[str, DataFrame], step: str) -> dict[str, str]:
+        """Write new contents of some tables and new rows of others; returns the path of each."""
+        new = {name: table_path(f"{self.folder}/{step}", name) for name in (*replaced, *added)}
+        self._write({new[name]: df for name, df in (replaced | added).items()})
+        for name, path in new.items():
+            rows = self.spark.read.parquet(path).count()
+            self.paths[name] = [*self.paths[name], path] if name in added else [path]
+            self.counts[name] = self.counts[name] + rows if name in added else rows
+        return new
+
+    def apply(self, batch: str, changes: Changes) -> DataFrame:
+        """Write what ``changes`` does to the book, and its rejects; returns its summary as written."""
+        results = {} if changes.rejects is None else {f"{self.folder}/_rejects/{batch}": changes.rejects}
+        same = [name for name, df in changes.tables.items() if df is changes.summary]
+        summary = f"{self.folder}/_results/{batch}"
+        if not same:
+            results[summary] = changes.summary
+        if results:
+            self._write(results)
+        new = self.put(changes.tables, changes.added, batch)
+        return self.spark.read.parquet(new[same[0]] if same else summary)
+
+    def publish(self) -> str:
+        """Make this version the newest."""
+        rows = [(name, self.counts[name], self.version, paths) for name, paths in self.paths.items()]
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/_manifest")
+        self.store._append_log(self.seq, self.version, self.folder, None)
+        return self.version
 
 
 class BookStore:
@@ -41,7 +104,9 @@ class BookStore:
         """Published versions, oldest first (empty before the first snapshot)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy("seq")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _next_seq(self) -> int:
@@ -63,42 +128,46 @@ class BookStore:
         row = self.log().orderBy(F.col("seq").desc()).select("version").first()
         return row["version"] if row else None
 
-    def manifest(self, version: str) -> DataFrame:
+    def _manifest(self, version: str) -> DataFrame:
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.folder_of(version)}/_manifest")
 
+    def manifest(self, version: str) -> DataFrame:
+        return self._manifest(version).select("table", "row_count", "version")
+
+    def _frames(self, paths: dict[str, list[str]]) -> dict[str, DataFrame]:
+        return {
+            name: self.spark.read.schema(scan_schema(name, VERSION_SCHEMAS[name])).parquet(*parts)
+            for name, parts in paths.items()
+        }
+
     def read(self, version: str | None = None) -> dict[str, DataFrame]:
         """The tables of ``version`` (default: the newest), with their declared schemas."""
         version = version or self.newest()
         if version is None:
             raise KeyError("the store holds no version")
-        folder = self.folder_of(version)
-        return {name: self.spark.read.schema(schema).parquet(f"{folder}/{name}.parquet") for name, schema in BOOK_SCHEMAS.items()}
+        return self._frames({r["table"]: r["paths"] for r in self._manifest(version).collect()})
 
-    def snapshot(self, tables: dict[str, DataFrame]) -> DataFrame:
-        """Write ``tables`` as a new version and return its manifest.
+    def rejects(self, batch: str, version: str | None = None) -> DataFrame:
+        """What a batch applied in ``version`` (default: the newest) rejected, with the reasons."""
+        return self.spark.read.parquet(f"{self.folder_of(version or self.newest())}/_rejects/{batch}")
 
-        Each table is written to its own folder (the write jobs run
-        concurrently); the row count is read back from the written files; the manifest is written after every table and
-        the log entry after the manifest, so a reader never sees a partial
-        version.
-        """
-        seq = self._next_seq()
-        version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.root}/{version}"
-
-        def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
-            name, df = item
-            path = f"{folder}/{name}.parquet"
-            df.write.mode("errorifexists").parquet(path)
-            return name, self.spark.read.parquet(path).count(), version
-
-        # The tables are independent, so their write jobs run side by side.
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            counts = list(pool.map(write, tables.items()))
-        manifest = self.spark.createDataFrame(counts, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_manifest")
-        self._append_log(seq, version, folder, None)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/_manifest")
+    def adopt(self, root: str) -> str:
+        """Publish the tables below ``root`` as a version without copying them."""
+        paths = {name: [table_path(root, name)] for name in Book.TABLES}
+        with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+            counts = dict(zip(paths, pool.map(lambda p: self.spark.read.parquet(*p).count(), paths.values())))
+        return Draft(self, paths, counts).publish()
+
+    def draft(self) -> Draft:
+        """Start the next version from the newest one."""
+        rows = self._manifest(self.newest()).collect()
+        return Draft(self, {r["table"]: r["paths"] for r in rows}, {r["table"]: r["row_count"] for r in rows})
+
+    def snapshot(self, tables: dict[str, DataFrame]) -> DataFrame:
+        """Write a full copy of ``tables`` as a new version and return its manifest."""
+        draft = Draft(self, {}, {})
+        draft.put(tables, {}, "tables")
+        return self.manifest(draft.publish())
 
     def restore(self, version: str, current: dict[str, DataFrame]) -> DataFrame:
         """Snapshot ``current`` for safety, then publish ``version`` as the newest.
