@@ -33,7 +33,7 @@ from billframe.operators.keys import (
     snapshot_party,
 )
 from billframe.operators.ordering import dedupe_by, running_sum
-from billframe.operators.posting import expense_postings
+from billframe.operators.posting import apply_expense_postings, expense_postings, post_expenses
 from billframe.operators.pricing import line_sums, price_lines
 from billframe.operators.settlement import SETTLING_TAGS, restrict_to_docs, settled_amounts, settlements
 from billframe.functions import sqltext as q
@@ -504,7 +504,7 @@ def apply_expense_changes(expenses: DataFrame, changes: DataFrame, methods: Data
     """Expenses after a batch of changes; new expenses get ``EXP-`` numbers.
 
     Date, title and an existing method are required; a bad amount is 0.
-    Keep the ledger in line afterwards with ``posting.post_expenses``.
+    ``post_expense_changes`` keeps the ledger in line as well.
     """
     ensure_checkpoint_dir(changes.sparkSession)
     changes = dedupe_by(changes, ["seq"])
@@ -534,6 +534,36 @@ def apply_expense_changes(expenses: DataFrame, changes: DataFrame, methods: Data
     return ChangeResult(table, rejects, {"expense_book": table})
 
 
+def post_expense_changes(
+    expenses: DataFrame, changes: DataFrame, methods: DataFrame, ledger: DataFrame, default_code: str
+) -> ChangeResult:
+    """Apply expense changes and write them to the ledger.
+
+    Updated and new expenses get their postings updated or added, those of
+    deleted expenses go, and all other ledger rows stay as they are.  The
+    summary shows every expense with the number and sum of its postings.
+    """
+    result = apply_expense_changes(expenses, changes, methods)
+    table = result.summary.checkpoint()
+    # A change that altered nothing must not touch postings either, so the accepted updates decide, not a comparison of rows.
+    rejected = result.rejects.select("seq")
+    updates = dedupe_by(changes, ["seq"]).filter(F.col("op") == "update").join(rejected, "seq", "left_anti").select("id")
+    updated = table.join(updates, "id", "left_semi")
+    inserted = table.join(expenses.select("id"), "id", "left_anti")
+    changed = updated.unionByName(inserted)
+    deleted = expenses.join(table.select("id"), "id", "left_anti").select(F.col("id").alias("reference_id"))
+    gone = expense_postings(ledger).join(deleted, "reference_id", "left_semi").select("id")
+    postings = post_expenses(changed, ledger, default_code).checkpoint()
+    new_ledger = apply_expense_postings(ledger.join(gone, "id", "left_anti"), postings, changed)
+    posted = expense_postings(new_ledger).groupBy(F.col("reference_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("amount").cast(MONEY).alias("posted")
+    )
+    summary = table.drop("currency_code").join(posted, "id", "left").withColumns(
+        {"postings": F.coalesce("postings", F.lit(0)).cast("bigint"), "posted": F.coalesce("posted", zero_money())}
+    )
+    return ChangeResult(summary, result.rejects, {"expense_book": table, "cash_ledger": new_ledger})
+
+
 # Reference SQL --------------------------------------------------------------------
 
 DELETE_DOCUMENTS_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billframe.functions.dates import iso_date, text_window
-from billframe.operators import changes, clean, inventory, keys, periods, posting, pricing, search, settlement, vat
+from billframe.operators import accounts, changes, clean, inventory, keys, periods, posting, pricing, search, settlement, vat
 from billframe.functions.text import is_blank
 from billframe.operators.ordering import dedupe_by, top_k
 from billframe.operators import audit
@@ -366,6 +366,20 @@ def assign_numbers_job(spark: SparkSession, path: str) -> DataFrame:
     return keys.assign_numbers(requests, taken).select("kind", "seq", "side", "number")
 
 
+def expense_analysis_job(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.expense_analysis(book_of(spark, path).expenses)
+
+
+def open_balance_ageing_job(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    book = book_of(spark, path)
+    return accounts.open_balance_ageing(book.headers, book.lines, book.ledger, as_of)
+
+
+def party_statements_job(spark: SparkSession, path: str) -> DataFrame:
+    book = book_of(spark, path)
+    return accounts.party_statements(book.headers, book.lines, book.ledger)
+
+
 # Changes and postings ---------------------------------------------------------------
 
 
@@ -454,6 +468,17 @@ def apply_method_changes_job(spark: SparkSession, path: str, store_root: str | N
     return publish_changes(spark, path, store_root, "apply_method_changes", lambda book: changes.apply_method_changes(book.methods, batch))
 
 
+def apply_expense_changes_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Publish the expenses after a batch of changes, with their ledger postings in line."""
+    batch = read_input(spark, path, "expense_changes")
+
+    def apply(book: Book) -> changes.ChangeResult:
+        code = default_currency_code(book)
+        return changes.post_expense_changes(book.expenses, batch, book.methods, book.ledger, code)
+
+    return publish_changes(spark, path, store_root, "apply_expense_changes", apply)
+
+
 # Pages, checks and approximate summaries ------------------------------------------------
 
 

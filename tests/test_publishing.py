@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from billframe.plans import jobs
-from billframe.operators import changes
+from billframe.operators import changes, posting
 from billframe.sources.book import load_book
 from billframe.sources.versions import BookStore
+from tests.books import CREATED, D, book, entry, frame, receipt
 
 
 def same_rows(a, b):
@@ -119,3 +120,41 @@ def test_removed_expenses_and_ledger_rows_are_gone(spark, sf_small, root):
     assert new["expense_book"].count() == stored["expense_book"].count() - expenses.count()
     removed = got.agg(F.sum("postings_removed")).first()[0] + entries.count()
     assert new["cash_ledger"].count() == stored["cash_ledger"].count() - removed
+
+
+def test_expense_changes_reach_their_postings(spark, root):
+    b = book(
+        spark,
+        expenses=[{"id": i, "expense_number": f"EXP-0000000{i}", "expense_date": "2024-01-02", "title": "Rent", "method_id": 1,
+                   "amount": D(10 * i), "created_at": CREATED} for i in (1, 2, 3)],
+        ledger=[entry(i, "expense_payment", "expense", ref, 5, currency="USD") for i, ref in ((1, 1), (2, 1), (3, 2), (4, 3))],
+    )
+    batch = frame(spark, "expense_changes", [
+        {"seq": 1, "op": "update", "id": 1, "expense_date": "2024-02-01", "title": "Rent", "method_id": "2", "amount": "7.5", "changed_at": CREATED},
+        {"seq": 2, "op": "delete", "id": 2, "changed_at": CREATED},
+        {"seq": 3, "op": "insert", "expense_date": "2024-02-01", "title": "Fuel", "method_id": "1", "amount": "9", "changed_at": CREATED},
+        {"seq": 4, "op": "update", "id": 3, "expense_date": "soon", "title": "Rent", "method_id": "1", "changed_at": CREATED},
+    ])
+    result = changes.post_expense_changes(b.expenses, batch, b.methods, b.ledger, "TRY")
+    got = {r.id: (r.amount, r.postings, r.posted) for r in result.summary.collect()}
+    assert got == {1: (D("7.5"), 2, D(15)), 3: (D(30), 1, D(5)), 4: (D(9), 1, D(9))}
+    ledger = {r.id: (r.reference_id, r.amount, r.currency_code, r.method_id) for r in result.tables["cash_ledger"].collect()}
+    assert ledger == {1: (1, D("7.5"), "USD", 2), 2: (1, D("7.5"), "USD", 2), 4: (3, D(5), "USD", 1), 5: (4, D(9), "TRY", 1)}
+
+
+def test_manual_entries_are_checked_and_numbered(spark):
+    b = book(spark, ledger=[receipt(7, 1, 5)])
+    columns = "seq bigint, transaction_date string, transaction_type string, reference_type string, reference_id string, amount string, currency_code string, method_id string, notes string, created_at timestamp_ntz"
+    rows = [
+        (1, " 2024-02-01 ", "other", "", "x", "-3.005", " usd ", "9", " ", CREATED),
+        (2, "", "other", "", "1", "3", "USD", "1", None, CREATED),
+        (3, "2024-02-01", "other", "", "1", "3", " ", "1", None, CREATED),
+        (4, "2024-02-01", "refund", "invoice", "1", "junk", "TRY", "1", "back", CREATED),
+        (4, "2024-02-01", "refund", "invoice", "1", "junk", "TRY", "1", "back", CREATED),
+    ]
+    result = posting.post_manual_entries(spark.createDataFrame(rows, columns), b.ledger)
+    got = {r.seq: r for r in result.results.collect()}
+    assert (got[1].ledger_id, got[1].amount, got[1].currency_code, got[1].method_id, got[1].reference_id) == (8, D("-3.01"), "USD", 9, None)
+    assert (got[2].reject_reason, got[3].reject_reason, got[3].amount) == ("bad_date", "blank_currency", None)
+    assert (got[4].ledger_id, got[4].amount, got[4].notes) == (9, D(0), "back")
+    assert sorted(r.id for r in result.ledger_rows.collect()) == [8, 9]
