@@ -8,8 +8,10 @@ Nothing is modified in place; publishing writes a new version (see
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -464,29 +466,80 @@ def apply_method_changes(methods: DataFrame, changes: DataFrame) -> ChangeResult
     return ChangeResult(table, rejects, {"pay_methods": table})
 
 
+def _rejected_for_code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Walk claims on currency codes in order and give the ``seq`` of those refused.
+
+    Only the codes held at the moment stay in memory.  ``None`` stands for a
+    currency inserted by the batch, which later changes cannot move.
+    """
+    holders: dict[str, set[int | None]] = {}
+    code_of: dict[int, str] = {}
+    for batch in batches:
+        refused = []
+        for seq, op, currency, code in batch[["seq", "op", "id", "code"]].itertuples(index=False):
+            if op == "insert":
+                currency = None
+            elif op == "delete":
+                holders.get(code_of.pop(currency), set()).discard(currency)
+                continue
+            held = holders.setdefault(code, set())
+            if op == "insert" and held or op == "update" and held - {currency}:
+                refused.append(seq)
+                continue
+            if currency is not None:
+                holders.get(code_of.get(currency), set()).discard(currency)
+                code_of[currency] = code
+            held.add(currency)
+        yield pd.DataFrame({"seq": pd.Series(refused, dtype="int64")})
+
+
+def _taken_codes(currencies: DataFrame, changes: DataFrame, valid: DataFrame) -> DataFrame:
+    """The ``seq`` of valid inserts and updates whose code another currency holds at that moment.
+
+    A code that no stored currency ever holds or asks for goes to its first
+    insert.  Whether a change to any other code stands depends on all changes
+    before it, so these narrow rows are sorted and walked one after another:
+    the updates of a stored currency up to its deletion, and inserts of the
+    codes that they touch.
+    """
+    stored = currencies.select("id", F.upper(strip_ws("code")).alias("code"))
+    deletes = changes.filter(F.col("op") == "delete").join(stored, "id", "left_semi")
+    deleted = deletes.groupBy("id").agg(F.min("seq").alias("_end"))
+    updates = (
+        valid.filter(F.col("op") == "update").join(stored.select("id"), "id", "left_semi").join(deleted, "id", "left")
+        .filter(F.col("_end").isNull() | (F.col("seq") < F.col("_end")))
+    )
+    inserts = valid.filter(F.col("op") == "insert")
+    contested = stored.select("code").unionByName(updates.select("code")).distinct()
+    free = inserts.join(contested, "code", "left_anti")
+    firsts = free.groupBy("code").agg(F.min("seq").alias("_first"))
+    late = free.join(firsts, "code").filter(F.col("seq") > F.col("_first")).select("seq")
+
+    walk = (
+        stored.select(F.lit(0).cast("bigint").alias("seq"), F.lit("stored").alias("op"), "id", "code")
+        .unionByName(updates.select("seq", "op", "id", "code"))
+        .unionByName(deleted.select(F.col("_end").alias("seq"), F.lit("delete").alias("op"), "id", F.lit("").alias("code")))
+        .unionByName(inserts.join(contested, "code", "left_semi").select("seq", "op", F.lit(0).cast("bigint").alias("id"), "code"))
+    )
+    walk = walk.repartition(1).sortWithinPartitions(F.col("op") != "stored", "seq")
+    return late.unionByName(walk.mapInPandas(_rejected_for_code, "seq bigint"))
+
+
 def apply_currency_changes(currencies: DataFrame, changes: DataFrame) -> ChangeResult:
-    """Currencies after a batch of changes; codes are upper-cased and stay unique.
+    """Currencies after a batch of changes applied in ``seq`` order; codes are upper-cased and stay unique.
 
-    A change is rejected when its code or name is blank, or when its code is
-    held by another live currency or claimed by an earlier change for another
-    id.
+    An insert or update is rejected when its code or name is blank, or when
+    another currency holds the code at that moment.  A code that an earlier
+    delete or update gave up is free again.
     """
     ensure_checkpoint_dir(changes.sparkSession)
     changes = dedupe_by(changes, ["seq"])
     rows = changes.filter(F.col("op").isin("insert", "update")).withColumn("_code", F.upper(blank_to_null("code")))
-    live = currencies.select(F.upper(F.col("code")).alias("_code"), F.col("id").alias("_holder"))
-    holders = live.groupBy("_code").agg(F.min("_holder").alias("_hmin"), F.max("_holder").alias("_hmax"))
-    own = (F.col("op") == "update") & (F.col("_hmin") == F.col("id")) & (F.col("_hmax") == F.col("id"))
-    held = F.col("_hmin").isNotNull() & ~F.coalesce(own, F.lit(False))
-    j = rows.join(holders, "_code", "left").withColumn("_held", held)
-    eligible = j.filter(F.col("_code").isNotNull() & ~is_blank("name") & ~F.col("_held"))
-    firsts = eligible.groupBy("_code").agg(F.min_by(F.struct("seq", "id"), F.col("seq")).alias("_first"))
-    j = j.join(firsts, "_code", "left")
-    earlier = (F.col("_first.seq") < F.col("seq")) & ~F.coalesce(F.col("_first.id") == F.col("id"), F.lit(False))
+    valid = rows.filter(F.col("_code").isNotNull() & ~is_blank("name")).select("seq", "op", "id", F.col("_code").alias("code"))
+    taken = _taken_codes(currencies, changes, valid).withColumn("_taken", F.lit(True))
+    j = rows.join(taken, "seq", "left")
     reason = first_reason(
-        (F.col("_code").isNull(), "blank_code"),
-        (is_blank("name"), "blank_name"),
-        (F.col("_held") | F.coalesce(earlier, F.lit(False)), "duplicate_code"),
+        (F.col("_code").isNull(), "blank_code"), (is_blank("name"), "blank_name"), (F.col("_taken").isNotNull(), "duplicate_code")
     )
     ok = reason.isNull()
     cleaned = j.select(

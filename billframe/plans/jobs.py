@@ -38,6 +38,13 @@ def balances_of(book: Book) -> DataFrame:
     return settlement.doc_balances(book.headers, book.lines, book.ledger)
 
 
+def chosen_balances(book: Book, headers: DataFrame) -> DataFrame:
+    """Balances of some documents; only their lines and payments are summed."""
+    keys = headers.select("side", F.col("id").alias("doc_id"))
+    _, lines, ledger = settlement.restrict_to_docs(keys, book.headers, book.lines, book.ledger)
+    return settlement.doc_balances(headers, lines, ledger)
+
+
 def load_book_job(spark: SparkSession, path: str) -> DataFrame:
     return load_report(book_of(spark, path))
 
@@ -106,13 +113,13 @@ def payable_references_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def recent_docs_job(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
-    """The ``k`` highest ids per side; one top-k per side, so no side is gathered whole."""
-    bal = settlement.payment_status(balances_of(book_of(spark, path)))
-    parts = []
-    for side in settlement.SETTLING_TAGS:
-        parts.append(top_k(bal.filter(F.col("side") == side), [F.col("id").desc()], k))
-    out = parts[0].unionByName(parts[1])
-    return out.select(
+    """The ``k`` highest ids per side; only the lines and payments of these documents are summed."""
+    book = book_of(spark, path)
+    sale, purchase = (
+        top_k(book.headers.filter(F.col("side") == side), [F.col("id").desc()], k) for side in settlement.SETTLING_TAGS
+    )
+    bal = settlement.payment_status(chosen_balances(book, sale.unionByName(purchase)))
+    return bal.select(
         "side", "rank", "id", "doc_number", "doc_date", "party_name", "total", "paid", "outstanding", "status"
     )
 
@@ -261,7 +268,8 @@ def search_parties_job(spark: SparkSession, path: str, side: str = "sale", q: st
 
 
 def search_docs_job(spark: SparkSession, path: str, side: str = "sale", q: str = "2024-03") -> DataFrame:
-    return search.search_docs(balances_of(book_of(spark, path)), side, q)
+    book = book_of(spark, path)
+    return search.doc_columns(chosen_balances(book, search.search_docs(book.headers, side, q)))
 
 
 def search_expenses_job(spark: SparkSession, path: str, q: str = "rent") -> DataFrame:
@@ -400,28 +408,47 @@ def publish_changes(
     return summary
 
 
+def _ingest(book: Book, forms: DataFrame) -> changes.ChangeResult:
+    code = default_currency_code(book)
+    return changes.ingest_documents(forms, book.headers, book.lines, book.parties, book.items, code)
+
+
+def _edit(book: Book, forms: DataFrame) -> changes.ChangeResult:
+    code = default_currency_code(book)
+    return changes.edit_documents(forms, book.headers, book.lines, book.ledger, book.parties, book.items, code)
+
+
+def _delete(book: Book, forms: DataFrame) -> changes.ChangeResult:
+    return changes.delete_documents(forms, book.headers, book.lines, book.ledger)
+
+
+def _pay(book: Book, requests: DataFrame, as_of: str) -> changes.ChangeResult:
+    posted = posting.post_payment_requests(
+        requests, book.headers, book.lines, book.ledger, book.methods, default_currency_code(book), as_of
+    )
+    return changes.ChangeResult(posted.results, posted.rejects, added={"cash_ledger": posted.ledger_rows})
+
+
+def _change_expenses(book: Book, batch: DataFrame) -> changes.ChangeResult:
+    return changes.post_expense_changes(book.expenses, batch, book.methods, book.ledger, default_currency_code(book))
+
+
 def ingest_documents_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
     """Add submitted new documents and their lines to the book."""
     forms = read_input(spark, path, "doc_submissions")
-    return publish_changes(spark, path, store_root, "ingest_documents", lambda book: changes.ingest_documents(
-        forms, book.headers, book.lines, book.parties, book.items, default_currency_code(book)
-    ))
+    return publish_changes(spark, path, store_root, "ingest_documents", lambda book: _ingest(book, forms))
 
 
 def edit_documents_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
     """Replace the headers and lines of edited documents in the book."""
     forms = read_input(spark, path, "doc_submissions")
-    return publish_changes(spark, path, store_root, "edit_documents", lambda book: changes.edit_documents(
-        forms, book.headers, book.lines, book.ledger, book.parties, book.items, default_currency_code(book)
-    ))
+    return publish_changes(spark, path, store_root, "edit_documents", lambda book: _edit(book, forms))
 
 
 def delete_documents_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
     """Remove documents and their lines from the book; payments stay."""
     forms = read_input(spark, path, "doc_submissions")
-    return publish_changes(spark, path, store_root, "delete_documents", lambda book: changes.delete_documents(
-        forms, book.headers, book.lines, book.ledger
-    ))
+    return publish_changes(spark, path, store_root, "delete_documents", lambda book: _delete(book, forms))
 
 
 def post_payment_requests_job(
@@ -429,14 +456,7 @@ def post_payment_requests_job(
 ) -> DataFrame:
     """Add payments to the ledger, each capped at what is open."""
     requests = read_input(spark, path, "payment_requests")
-
-    def post(book: Book) -> changes.ChangeResult:
-        posted = posting.post_payment_requests(
-            requests, book.headers, book.lines, book.ledger, book.methods, default_currency_code(book), as_of
-        )
-        return changes.ChangeResult(posted.results, posted.rejects, added={"cash_ledger": posted.ledger_rows})
-
-    return publish_changes(spark, path, store_root, "post_payment_requests", post)
+    return publish_changes(spark, path, store_root, "post_payment_requests", lambda book: _pay(book, requests, as_of))
 
 
 def post_expenses_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
@@ -468,15 +488,50 @@ def apply_method_changes_job(spark: SparkSession, path: str, store_root: str | N
     return publish_changes(spark, path, store_root, "apply_method_changes", lambda book: changes.apply_method_changes(book.methods, batch))
 
 
+def apply_currency_changes_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Publish the currencies after a batch of changes."""
+    batch = read_input(spark, path, "currency_changes")
+    return publish_changes(
+        spark, path, store_root, "apply_currency_changes", lambda book: changes.apply_currency_changes(book.currencies, batch)
+    )
+
+
 def apply_expense_changes_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
     """Publish the expenses after a batch of changes, with their ledger postings in line."""
     batch = read_input(spark, path, "expense_changes")
+    return publish_changes(spark, path, store_root, "apply_expense_changes", lambda book: _change_expenses(book, batch))
+
 
-    def apply(book: Book) -> changes.ChangeResult:
-        code = default_currency_code(book)
-        return changes.post_expense_changes(book.expenses, batch, book.methods, book.ledger, code)
+def nightly_book_update_job(
+    spark: SparkSession, path: str, as_of: str = AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """Apply all waiting change batches and publish them as one version.
 
-    return publish_changes(spark, path, store_root, "apply_expense_changes", apply)
+    Reference data comes first, then documents, expenses and payments; each
+    batch sees what the ones before it left.  The version appears only when
+    all have been applied.  Returns, per table, its rows before and after, and
+    the sum of its amounts as a control total.
+    """
+    names = ("currency_changes", "method_changes", "item_changes", "party_changes", "doc_submissions", "expense_changes", "payment_requests")
+    currency, method, item, party, forms, expense, payments = (read_input(spark, path, name) for name in names)
+    steps: dict[str, Callable[[Book], changes.ChangeResult]] = {
+        "apply_currency_changes": lambda book: changes.apply_currency_changes(book.currencies, currency),
+        "apply_method_changes": lambda book: changes.apply_method_changes(book.methods, method),
+        "apply_item_changes": lambda book: changes.apply_item_changes(book.items, item),
+        "apply_party_changes": lambda book: changes.apply_party_changes(book.parties, party),
+        "ingest_documents": lambda book: _ingest(book, forms),
+        "edit_documents": lambda book: _edit(book, forms),
+        "delete_documents": lambda book: _delete(book, forms),
+        "apply_expense_changes": lambda book: _change_expenses(book, expense),
+        "post_payment_requests": lambda book: _pay(book, payments, as_of),
+    }
+    store = BookStore(spark, store_root or new_work_dir(spark, "book-store"))
+    before = store.manifest(store.newest() or store.adopt(path))
+    draft = store.draft()
+    for batch, step in steps.items():
+        draft.apply(batch, step(draft.book()))
+    after = store.manifest(draft.publish())
+    return reports.control_totals(draft.book(), before, after)
 
 
 # Pages, checks and approximate summaries ------------------------------------------------

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billframe.functions.dates import PeriodBounds, iso_date, to_date
-from billframe.functions.money import money_sum
+from billframe.functions.money import MONEY, money_sum
 from billframe.operators import audit, inventory, periods, settlement, vat
 from billframe.operators.ordering import one_row, top_k
-from billframe.operators.pricing import doc_totals
+from billframe.operators.pricing import doc_totals, price_lines
 from billframe.session import ensure_checkpoint_dir
 from billframe.sources.book import Book
 
@@ -34,6 +34,25 @@ REPORT_COLUMNS = (
 )
 
 
+def control_totals(book: Book, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per table its rows in two manifests and, where it holds amounts, their sum in ``book``."""
+    amounts = {
+        "bill_lines": price_lines(book.lines).select(F.col("line_total").alias("amount")),
+        "cash_ledger": book.ledger.select("amount"),
+        "expense_book": book.expenses.select("amount"),
+    }
+    sums = None
+    for table, rows in amounts.items():
+        total = rows.agg(money_sum("amount").alias("control_total")).select(F.lit(table).alias("table"), "control_total")
+        sums = total if sums is None else sums.unionByName(total)
+    return (
+        before.select("table", F.col("row_count").alias("rows_before"))
+        .join(after.select("table", F.col("row_count").alias("rows_after")), "table")
+        .join(sums, "table", "left")
+        .select("table", "rows_before", "rows_after", F.col("control_total").cast(MONEY).alias("control_total"))
+    )
+
+
 class BookFrames:
     """Frames shared by the pages of one book.
 

@@ -6,6 +6,7 @@ The rows, including junk entries such as ``abc`` or ``1,5``, are made up for the
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -345,6 +346,47 @@ def test_currency_codes_stay_unique(spark):
     assert sorted((r.seq, r.reject_reason) for r in res.rejects.collect()) == [(1, "duplicate_code"), (3, "duplicate_code")]
 
 
+def test_currency_codes_that_were_given_up_can_be_taken(spark):
+    b = book(spark)
+    ch = frame(spark, "currency_changes", [
+        {"seq": 1, "op": "delete", "id": 2, "changed_at": CREATED},
+        {"seq": 2, "op": "insert", "code": "USD", "name": "US Dollar", "changed_at": CREATED},
+        {"seq": 3, "op": "update", "id": 1, "code": "EUR", "name": "Euro", "changed_at": CREATED},
+        {"seq": 4, "op": "insert", "code": "try", "name": "Lira", "changed_at": CREATED},
+        {"seq": 5, "op": "update", "id": 1, "code": "TRY", "name": "Lira", "changed_at": CREATED},
+        {"seq": 6, "op": "update", "id": 2, "code": "GBP", "name": "Pound", "changed_at": CREATED},
+    ])
+    res = changes.apply_currency_changes(b.currencies, ch)
+    assert {r.id: r.code for r in res.summary.collect()} == {1: "EUR", 3: "USD", 4: "TRY"}
+    assert [(r.seq, r.reject_reason) for r in res.rejects.collect()] == [(5, "duplicate_code")]
+
+
+def test_currency_changes_equal_a_sequential_model(spark):
+    dice = random.Random(7)
+    stored = {i: f"C{i}" for i in range(1, 8)}
+    rows = []
+    for seq in range(400):
+        op = dice.choices(["insert", "update", "delete"], [40, 58, 2])[0]
+        rows.append({"seq": seq, "op": op, "id": None if op == "insert" else dice.randrange(1, 10), "code": f"c{dice.randrange(60)}",
+                     "name": "Coin", "changed_at": CREATED})
+    live, new, refused = dict(stored), [], []
+    for r in rows:
+        code, held = r["code"].upper(), {c for i, c in live.items() if i != r["id"]} | set(new)
+        if r["op"] == "delete":
+            live.pop(r["id"], None)
+        elif r["op"] == "insert" or r["id"] in live:
+            if code in held:
+                refused.append(r["seq"])
+            elif r["op"] == "insert":
+                new.append(code)
+            else:
+                live[r["id"]] = code
+    currencies = frame(spark, "currency_list", [{"id": i, "code": c, "name": "Coin", "is_crypto": False, "created_at": CREATED} for i, c in stored.items()])
+    res = changes.apply_currency_changes(currencies, frame(spark, "currency_changes", rows + rows[:20]))
+    assert {r.id: r.code for r in res.summary.collect()} == live | {8 + i: c for i, c in enumerate(new)}
+    assert sorted(r.seq for r in res.rejects.collect()) == refused
+
+
 def test_expense_changes_get_numbers(spark):
     exp = [{"id": 1, "expense_number": "EXP-00000001", "expense_date": "2024-01-02", "title": "Rent", "method_id": 1,
             "amount": D(100), "created_at": CREATED}]

@@ -26,7 +26,8 @@ def test_totals_read_only_needed_line_columns(spark, sf_small):
 def test_no_python_udf_in_any_batch_query(spark, sf_small):
     names = [n for n in dir(jobs) if n.endswith("_job") and not n.startswith("stream_")]
     skip = {"snapshot_book_job", "assign_numbers_job", "resolve_doc_numbers_job", "ingest_documents_job",
-            "edit_documents_job", "post_payment_requests_job", "apply_item_changes_job", "apply_party_changes_job"}
+            "edit_documents_job", "post_payment_requests_job", "apply_item_changes_job", "apply_party_changes_job",
+            "nightly_book_update_job"}
     for name in names:
         if name in skip:
             continue

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billframe.plans import jobs
 from billframe.operators import changes, posting
-from billframe.sources.book import load_book
+from billframe.sources.book import Book, load_book
 from billframe.sources.versions import BookStore
 from tests.books import CREATED, D, book, entry, frame, receipt
 
@@ -101,6 +101,7 @@ def test_expense_postings_are_updated_in_place(spark, sf_small, root):
         (jobs.apply_item_changes_job, "item_master", "apply_item_changes"),
         (jobs.apply_party_changes_job, "party_master", "apply_party_changes"),
         (jobs.apply_method_changes_job, "pay_methods", "apply_method_changes"),
+        (jobs.apply_currency_changes_job, "currency_list", "apply_currency_changes"),
     ],
 )
 def test_master_tables_are_published(spark, sf_small, root, job, table, batch):
@@ -110,6 +111,19 @@ def test_master_tables_are_published(spark, sf_small, root, job, table, batch):
     assert store.rejects(batch).filter("reject_reason IS NULL").isEmpty()
 
 
+def test_nightly_update_publishes_all_batches_as_one_version(spark, sf_small, root):
+    got = {r.table: r for r in jobs.nightly_book_update_job(spark, sf_small, store_root=root).collect()}
+    store, stored, new = published(spark, root, sf_small, *Book.TABLES)
+    assert store.log().count() == 2
+    assert {t: (r.rows_before, r.rows_after) for t, r in got.items()} == {t: (stored[t].count(), new[t].count()) for t in stored}
+    step = {b: spark.read.parquet(f"{root}/{store.newest()}/_results/{b}").count() for b in ("ingest_documents", "delete_documents")}
+    headers = got["bill_headers"]
+    assert headers.rows_after == headers.rows_before + step["ingest_documents"] - step["delete_documents"]
+    assert got["cash_ledger"].control_total == new["cash_ledger"].agg(F.sum("amount")).first()[0]
+    assert got["item_master"].control_total is None
+    assert not store.rejects("post_payment_requests").isEmpty()
+
+
 def test_removed_expenses_and_ledger_rows_are_gone(spark, sf_small, root):
     book = load_book(spark, sf_small)
     expenses = book.expenses.filter("id % 5 = 0").select("id")
