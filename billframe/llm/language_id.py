@@ -119,9 +119,8 @@ def fit_kernel_ridge(labels: list[str], texts: list[str], ridge: float = 1e-2) -
 
 def train_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model | None:
     """Fit on at most about ``per_language`` rows of each value of ``lang``; null languages and texts are left out."""
-    known = docs.where(F.col("text").isNotNull()).select("doc_id", "lang")
-    chosen = bounded_sample(known, "lang", per_language).select("doc_id", F.col("lang").alias("known_lang"))
-    return fit_in_one_task(docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "known_lang", "text"), fit_kernel_ridge)
+    known = docs.where(F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    return fit_in_one_task(bounded_sample(known, "lang", per_language), fit_kernel_ridge)
 
 
 def predict_language(docs: DataFrame, model: Model | None) -> DataFrame:

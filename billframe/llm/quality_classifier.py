@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billframe.llm.quality_rules import repeated_words
-from billframe.llm.training import bounded_sample, fit_in_one_task, fold
+from billframe.llm.training import bounded_sample, fit_in_one_task, fold, with_texts
 from billframe.llm.words import LOWER, Texts, mix, owners, span_hashes, split_words, text_chunks, window_hashes
 
 BITS = 18
@@ -118,7 +118,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = SAM
     left out.  Without any labelled document every text scores 0.5.
     """
     rows = bounded_sample(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "quality", per_label)
-    sample = docs.select("doc_id", "text").join(rows, "doc_id").select("doc_id", F.col("quality").cast("int"), "text")
+    sample = with_texts(docs, rows).select("doc_id", F.col("quality").cast("int"), "text")
     return fit_in_one_task(sample, fit_ftrl)
 
 

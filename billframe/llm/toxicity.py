@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billframe.llm.training import bounded_sample, fit_in_one_task, fold
+from billframe.llm.training import bounded_sample, fit_in_one_task, fold, with_texts
 from billframe.llm.words import LOWER, Texts, span_hashes, text_chunks
 
 #: Rows of each label that the model is fitted on at most.
@@ -271,7 +271,7 @@ def fit_insults(labels: list[int], texts: list[str], rounds: int = 4) -> Model:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model:
     """Fit on at most about ``per_label`` documents of either ``toxic`` label; other values and nulls are left out."""
     rows = bounded_sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "toxic", per_label)
-    sample = docs.select("doc_id", "text").join(rows, "doc_id").select("doc_id", F.col("toxic").cast("int"), "text")
+    sample = with_texts(docs, rows).select("doc_id", F.col("toxic").cast("int"), "text")
     return fit_in_one_task(sample, fit_insults)
 
 

@@ -10,23 +10,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: So many labels are told apart at most.
+MOST_LABELS = 1000
+
 
 def fold(doc_id: str | Column, n: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``n``."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % n
 
 
-def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, label: str, per_label: int, labels: int = MOST_LABELS) -> DataFrame:
     """About ``per_label`` rows of each label, chosen by a hash of ``doc_id``; all rows of rarer labels.
 
-    The choice is the same in every run.  Rows with a null label are left out.
+    Only the ``labels`` most frequent labels are sampled.  The choice is the
+    same in every run.  Rows with a null label are left out.  Each task picks
+    its own rows, so that nothing but the sample moves.
     """
     rows = rows.where(F.col(label).isNotNull())
     sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_n"))
+    sizes = F.broadcast(sizes.orderBy(F.desc("_n"), "_label").limit(labels))
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return rows.join(sizes, F.col(label) == F.col("_label")).where(place * F.col("_n") < per_label).drop("_label", "_n")
 
 
+def with_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the label of each row of a bounded sample of labels.
+
+    The sample goes to the texts, because there are far more of them.
+    """
+    return docs.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id")
+
+
 def fit_in_one_task(sample: DataFrame, fit: Callable[[list[Any], list[str]], Any]) -> Any:
     """Call ``fit(labels, texts)`` on an executor and bring the model back.
 
