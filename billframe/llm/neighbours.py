@@ -3,7 +3,9 @@
 Each hash table cuts the space into cells by a few random projections (normal,
 so 2-stable) with a fixed cell width.  A query visits cells in the order of the
 estimated chance that one of its true neighbours lies there, until that chance
-adds up to the wanted success.  The candidates of all cells and tables are
+adds up to the wanted success.  How near and how long its neighbours are is told by
+its own nearest vectors in a sample, because both differ between queries where
+vectors are clustered or of unequal length.  The candidates of all cells and tables are
 ranked by their exact inner product.
 
 Cells are dealt out in blocks of vectors and queries, and a block is worked on as
@@ -24,8 +26,10 @@ from pyspark.sql.window import Window
 
 from billframe.session import ensure_checkpoint_dir
 
-#: Vectors that the hash tables are calibrated on at most.
+#: About so many vectors are kept as a sample to calibrate on.
 SAMPLE = 4096
+#: Near sample vectors that stand for the neighbours of a query: looked at least, used at most.
+_LEAST_NEAR, _MOST_NEAR = 4, 8
 #: Cells on each side of the middle; the outermost take all that lies beyond.
 _REACH = 3
 _VECTORS_PER_BLOCK, _QUERIES_PER_BLOCK = 4096, 1024
@@ -39,8 +43,6 @@ class Tables:
     planes: np.ndarray
     shifts: np.ndarray
     width: float
-    cosine: float
-    norm: float
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell number of each vector in each table."""
@@ -48,22 +50,47 @@ class Tables:
         slots = np.clip(slots, -_REACH, _REACH).astype(np.int64) + _REACH
         return slots @ (2 * _REACH + 1) ** np.arange(self.planes.shape[1])
 
-    def chances(self, queries: np.ndarray) -> np.ndarray:
-        """The estimated chance that a neighbour of each query lies in each cell of each table.
+    def chances(self, queries: np.ndarray, cosines: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """The estimated share of each query's neighbours that lies in each cell of each table.
 
-        Given the query's projection, that of a neighbour is normal around the
-        part that it shares with the query.
+        ``cosines`` and ``norms`` describe some typical neighbours of each query,
+        one in each column.  Given the query's projection, that of a neighbour is
+        normal around the part that it shares with the query.
         """
-        norms = np.linalg.norm(queries, axis=1)[:, None, None]
-        middle = np.einsum("nd,tfd->ntf", queries, self.planes) * self.cosine * self.norm / norms + self.shifts
-        spread = self.norm * np.sqrt(max(1 - self.cosine**2, 1e-6))
+        along = np.einsum("nd,tfd->ntf", queries, self.planes) / np.linalg.norm(queries, axis=1)[:, None, None]
         edges = np.concatenate([[-np.inf], np.arange(1 - _REACH, _REACH + 1) * self.width, [np.inf]])
-        below = (1 + _erf((edges - middle[..., None]) / (spread * np.sqrt(2)))) / 2
-        slot = np.diff(below, axis=-1)
-        out = slot[:, :, 0]
-        for f in range(1, slot.shape[2]):
-            out = (slot[:, :, f, :, None] * out[:, :, None, :]).reshape(*out.shape[:2], -1)
-        return out
+        total = 0
+        for cosine, norm in zip(cosines.T[..., None, None], norms.T[..., None, None]):
+            middle = along * cosine * norm + self.shifts
+            spread = norm * np.sqrt(np.maximum(1 - cosine**2, 1e-6))
+            below = (1 + _erf((edges - middle[..., None]) / (spread[..., None] * np.sqrt(2)))) / 2
+            slot = np.diff(below, axis=-1)
+            out = slot[:, :, 0]
+            for f in range(1, slot.shape[2]):
+                out = (slot[:, :, f, :, None] * out[:, :, None, :]).reshape(*out.shape[:2], -1)
+            total = total + out / cosines.shape[1]
+        return total
+
+
+@dataclass
+class Sample:
+    """Some of the vectors, and how many of them are as near to a query as its neighbours are among all."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    near: int
+
+    def neighbours(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and norms of typical neighbours of each query, taken from its own nearest in the sample."""
+        norms = np.linalg.norm(self.vectors, axis=1)
+        products = queries @ self.vectors.T
+        products[ids[:, None] == self.ids] = -np.inf
+        near = min(max(self.near, _LEAST_NEAR), max(len(self.ids) - 1, 1))
+        places = np.unique(np.linspace(0, near - 1, _MOST_NEAR).round().astype(int))
+        nearest = np.argsort(-products, axis=1, kind="stable")[:, places]
+        own = np.linalg.norm(queries, axis=1)[:, None]
+        cosines = (queries[:, None] * self.vectors[nearest]).sum(2) / (norms[nearest] * own)
+        return np.clip(cosines, -1, 1), norms[nearest]
 
 
 def usable(vector: Column) -> Column:
@@ -77,24 +104,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def calibrate(vectors: DataFrame, n: int, k: int, tables: int, functions: int, width: float, seed: int = 0) -> Tables | None:
-    """Draw hash functions and estimate, on a bounded sample, how near neighbours are.  None without vectors."""
+def calibrate(vectors: DataFrame, n: int, k: int, tables: int, functions: int, width: float, seed: int = 0) -> tuple[Tables, Sample] | None:
+    """Draw hash functions and a bounded sample that tells how near neighbours are.  None without vectors."""
     place = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = _matrix(vectors.where(place * n < SAMPLE).select("id", "vector").orderBy("id").limit(2 * SAMPLE).toArrow()["vector"].combine_chunks())
-    if not len(sample):
+    rows = vectors.where(place * n < SAMPLE).select("id", "vector").orderBy("id").limit(2 * SAMPLE).toArrow()
+    if not len(rows):
         return None
-    norms = np.linalg.norm(sample, axis=1)
-    products = sample[:256] @ sample.T
-    products[np.arange(len(products)), np.arange(len(products))] = -np.inf
-    # The same share of the sample as k is of all.
-    rank = min(max(round(k * len(sample) / max(n, 1)), 1), len(sample) - 1) if len(sample) > 1 else 0
-    near = np.argsort(-products, axis=1, kind="stable")[:, max(rank - 1, 0)]
-    cosines = products[np.arange(len(products)), near] / (norms[: len(products)] * norms[near]) if len(sample) > 1 else np.zeros(1)
-    norm = float(np.sqrt((norms**2).mean()))
+    sample = _matrix(rows["vector"].combine_chunks())
+    norm = float(np.sqrt((sample**2).sum(1).mean()))
     draw = np.random.default_rng(seed)
     planes = draw.standard_normal((tables, functions, sample.shape[1]))
     shifts = draw.uniform(0, width * norm, (tables, functions)) - width * norm / 2
-    return Tables(planes, shifts, width * norm, float(np.clip(np.median(cosines), 0, 0.999)), norm)
+    # The same share of the sample as k is of all.
+    return Tables(planes, shifts, width * norm), Sample(rows["id"].to_numpy(), sample, round(k * len(sample) / n))
 
 
 def nearest(
@@ -117,9 +139,10 @@ def nearest(
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").first()
     length, n = (lengths.length, lengths.n) if lengths else (0, 0)
     rows = rows.where(F.size("vector") == length)
-    hashing = calibrate(rows, n, k, tables, functions, width)
-    if hashing is None:
+    calibrated = calibrate(rows, n, k, tables, functions, width)
+    if calibrated is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    hashing, sample = calibrated
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +160,8 @@ def nearest(
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
-            chances = hashing.chances(_matrix(batch.column(1)))
+            asked = _matrix(batch.column(1))
+            chances = hashing.chances(asked, *sample.neighbours(batch.column(0).to_numpy(), asked))
             order = np.argsort(-chances, axis=-1, kind="stable")
             before = np.cumsum(np.take_along_axis(chances, order, -1), -1) - np.take_along_axis(chances, order, -1)
             rows_seen = np.take_along_axis(np.broadcast_to(filled, chances.shape), order, -1)

@@ -172,6 +172,24 @@ def test_neighbours_are_found_and_ranked(spark):
     assert neighbours.nearest(spark.createDataFrame(odd, "vec_id long, embedding array<float>").where("vec_id < 1080"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["clustered", "unequal lengths"])
+def test_neighbours_are_found_among_uneven_vectors(spark, kind):
+    draw = np.random.default_rng(0)
+    vectors = draw.standard_normal((10_000, 64)) / 8
+    if kind == "clustered":
+        centres = draw.standard_normal((100, 64)) / 8
+        vectors[::2] = centres[draw.integers(0, 100, 5000)] + 0.3 * vectors[::2]
+        vectors = draw.permutation(vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    else:
+        vectors *= draw.lognormal(0, 0.3, 10_000)[:, None]
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(10_000), "embedding": list(vectors)}))
+    found = neighbours.nearest(rows, F.col("vec_id") % 50 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    products = vectors[::50] @ vectors.T
+    products[np.arange(200), np.arange(0, 10_000, 50)] = -np.inf
+    hits = sum(len(found[50 * i] & set(best)) for i, best in enumerate(np.argsort(-products, axis=1)[:, :20]))
+    assert hits >= 0.9 * 20 * 200
+
+
 def test_pieces_are_the_best_paths_and_decode_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_vocabulary(path)
