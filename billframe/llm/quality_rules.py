@@ -3,34 +3,46 @@
 Every rule is evaluated once per document.  The ledger keeps the measurements
 and one bit per failed rule, so a change of policy (which rules count) and an
 ablation (what each rule alone removes) need no second look at the texts.
+
+Rules hold for all scripts.  Some, such as Chinese and Thai, put no spaces
+between words.  There, two characters count as a word, and what stands between
+them in other scripts counts as words of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billframe.llm.words import Texts, mix, owners, span_hashes, text_chunks, window_hashes
+from billframe.llm.words import SPACE, Texts, mix, owners, span_hashes, text_chunks, window_hashes
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
 _LETTER = _UPPER | np.isin(np.arange(256), range(ord("a"), ord("z") + 1))
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_upper")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_upper", "n_unspaced", "n_spaced_words", "spaced_chars")
+
+#: Code points of scripts without spaces between words, with their punctuation: Thai, Lao, Tibetan, Burmese, Khmer,
+#: Tai Lue, Tai Tham, Balinese, Javanese, Chinese and Japanese.
+_UNSPACED = (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1980, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x312F), (0x31A0, 0x9FFF),
+    (0xA980, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFE30, 0xFE4F), (0xFF00, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3347F),
+)
 
 #: Rules by name; the place of a rule is its bit.  Append new rules, never reorder: stored ledgers keep their meaning.
 RULES: dict[str, Callable[[dict[str, np.ndarray]], np.ndarray]] = {
-    "few_words": lambda m: m["n_words"] < 50,
+    "few_words": lambda m: 2 * m["n_spaced_words"] + m["n_unspaced"] < 2 * 50,
     "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
-    "symbols": lambda m: 100 * m["n_symbols"] > 10 * m["n_words"],
+    "symbols": lambda m: 2 * 100 * m["n_symbols"] > 10 * (2 * m["n_spaced_words"] + m["n_unspaced"]),
     "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"],
     "capitals": lambda m: 100 * m["n_upper"] > 50 * m["n_letters"],
-    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"]),
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["spaced_chars"] > 15 * m["n_spaced_words"]),
 }
 
 
@@ -88,6 +100,37 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return lines, lines - np.bincount(owner[first], minlength=n)
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """For each code point: 1 for a letter, plus 2 for a capital, plus 4 in a script without spaces.  The last is for all beyond."""
+    signs = [chr(c) for c in range(_UNSPACED[-1][1] + 1)]
+    letter = np.fromiter(map(str.isalpha, signs), bool)
+    kinds = letter + 2 * (letter & np.fromiter(map(str.isupper, signs), bool)).astype(np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] += 4
+    return np.append(kinds, np.uint8(0))
+
+
+def _scripts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per byte: whether a letter begins there, whether a capital does, and whether it belongs to a script without spaces."""
+    letter, upper, unspaced = _LETTER[data], _UPPER[data], np.zeros(len(data), bool)
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        more = np.append(data, np.zeros(3, np.uint8)).astype(np.int64) & 0x3F
+        lead = data[at]
+        two = (lead.astype(np.int64) & 0x1F) << 6 | more[at + 1]
+        three = (two & 0x3FF) << 6 | more[at + 2]
+        four = (three & 0x7FFF) << 6 | more[at + 3]
+        kinds = _kinds()
+        kind = kinds[np.minimum(np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four)), len(kinds) - 1)]
+        letter[at], upper[at] = kind & 1 > 0, kind & 2 > 0
+        wide, long = at[kind & 4 > 0], at[(kind & 4 > 0) & (lead >= 0xF0)]
+        for k in range(3):
+            unspaced[wide + k] = True
+        unspaced[long + 3] = True
+    return letter, upper, unspaced
+
+
 def measure_texts(column: pa.Array) -> dict[str, np.ndarray]:
     """All measurements of every text of a string column."""
     out = {name: np.zeros(len(column), np.int64) for name in MEASURES}
@@ -95,17 +138,31 @@ def measure_texts(column: pa.Array) -> dict[str, np.ndarray]:
         data, n = texts.data, hi - lo
         repeated = np.concatenate([[0], np.cumsum(repeated_words(texts))])
         lines, duplicates = _lines(texts)
-        letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        begins = (data & 0xC0) != 0x80
+        letters = np.concatenate([[0], np.cumsum(begins)])
         per_word = np.concatenate([[0], np.cumsum(letters[texts.ends] - letters[texts.starts])])
+        letter, upper, unspaced = _scripts(data)
+        word_chars = per_word[texts.first[1:]] - per_word[texts.first[:-1]]
+        n_unspaced, n_spaced_words, spaced_chars = np.zeros(n, np.int64), texts.n_words, word_chars
+        if unspaced.any():
+            spaced = ~(SPACE[data] | unspaced)
+            first = spaced.copy()
+            first[1:] &= ~spaced[:-1]
+            edges = texts.offsets[:-1][texts.offsets[:-1] < len(data)]
+            first[edges] = spaced[edges]
+            n_unspaced, n_spaced_words, spaced_chars = texts.sums(unspaced & begins), texts.sums(first), texts.sums(spaced & begins)
         found = {
             "n_words": texts.n_words,
-            "word_chars": per_word[texts.first[1:]] - per_word[texts.first[:-1]],
+            "word_chars": word_chars,
             "n_symbols": texts.sums(SYMBOLS[data]),
             "n_lines": lines[:n],
             "n_dup_lines": duplicates[:n],
             "n_repeat_words": repeated[texts.first[1:]] - repeated[texts.first[:-1]],
-            "n_letters": texts.sums(_LETTER[data]),
-            "n_upper": texts.sums(_UPPER[data]),
+            "n_letters": texts.sums(letter),
+            "n_upper": texts.sums(upper),
+            "n_unspaced": n_unspaced,
+            "n_spaced_words": n_spaced_words,
+            "spaced_chars": spaced_chars,
         }
         for name, values in found.items():
             out[name][lo:hi] = values

@@ -65,6 +65,21 @@ def test_rule_measures_equal_brute_force(docs, texts, nothing):
     assert quality_rules.rule_ledger(nothing).count() == 0
 
 
+def test_rules_hold_for_all_scripts():
+    # Made up for this test: words drawn from an alphabet, with one acronym in Latin letters.
+    def article(alphabet: str, length: int, between: str, words: int = 300) -> str:
+        r = random.Random(0)
+        return "NATO " + between.join("".join(r.choices(alphabet, k=length)) for _ in range(words))
+
+    russian, greek, arabic = "абвгдежзиклмнопрст", "αβγδεζηθικλμνξοπρσ", "ابتثجحخدذرزسشصضطظع"
+    chinese, japanese, thai = "的一是不了人我在有他这中大来上国", "あいうえおかきくけこ漢字カタカナ", "กขคงจฉชซญดตถทธนบปผ"
+    clean = [article(x, 6, " ") for x in (russian, greek, arabic)] + [article(x, 40, y) for x in (chinese, japanese, thai) for y in (" ", "2024", "")]
+    bad = [article(russian.upper(), 6, " "), article("abcdefghi", 40, " "), article("abcdefghi", 40, "中"), article(chinese, 2, "", 30), article(chinese, 2, "#")]
+    bits = quality_rules.failure_bits(quality_rules.measure_texts(pa.array(clean + bad)))
+    failed = [[name for place, name in enumerate(quality_rules.RULES) if b >> place & 1] for b in bits]
+    assert failed == [[]] * len(clean) + [["capitals"], ["word_length"], ["word_length"], ["few_words"], ["symbols"]]
+
+
 def test_ablation_counts_documents_that_one_rule_alone_rejects(spark):
     few, capitals = 1 << list(quality_rules.RULES).index("few_words"), 1 << list(quality_rules.RULES).index("capitals")
     ledger = spark.createDataFrame([(0,), (few,), (few | capitals,), (capitals,), (capitals,)], "failed long")
