@@ -4,7 +4,7 @@ Every source gets a budget of words.  A budget of more than the source's own
 size repeats the source: complete epochs come first, then a weighted sample
 without replacement fills the rest.  The sample follows Efraimidis and
 Spirakis: each document draws an exponential key, scaled by its quality, and
-documents are taken by ascending key until the budget is used up.
+documents are taken by ascending key, each if it still fits into the budget.
 
 Everything is DataFrame functions.  Running sums over a source are split into
 ranges of keys, so that one large source spreads over many tasks.
@@ -13,6 +13,7 @@ ranges of keys, so that one large source spreads over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,34 +82,55 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     budgets = source_budgets(totals).select(F.col("source").alias("of"), "source_size", "target", "n")
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     # Ascending ranges of keys; an exponential key is even after this transformation.
     place = F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n") / _RANGE_ROWS))
-    rows = sized.join(budgets, F.col("source").eqNullSafe(F.col("of"))).withColumn("range", place)
-    sums = rows.groupBy("of", "range").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(F.col("of").alias("s_of"), F.col("range").alias("s_range"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    together = Window.partitionBy("of", "range")
-    within = together.orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     rows = (
-        rows.join(starts, F.col("of").eqNullSafe(F.col("s_of")) & (F.col("range") == F.col("s_range")))
+        sized.join(budgets, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("range", place)
         .withColumn("epochs", epochs)
-        .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
-        .withColumn("end", F.col("start") + F.sum("size").over(within))
-        .withColumn("chosen", F.col("end") <= F.col("budget"))
-        # What the first document that is too long leaves over goes to shorter ones behind it.
-        .withColumn("left", F.col("budget") - F.coalesce(F.max(F.when(F.col("chosen"), F.col("end"))).over(together), F.col("start")))
-        .withColumn("fits", ~F.col("chosen") & (F.col("size") <= F.col("left")))
-        .withColumn("filled", F.col("fits") & (F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(within) <= F.col("left")))
+        .withColumn("left", F.col("target") - F.col("epochs") * F.col("source_size"))
     )
-    repeats = F.least(F.col("epochs") + (F.col("chosen") | F.col("filled")).cast("int"), F.lit(MAX_REPEATS)).cast("int")
+    repeats = F.least(F.col("epochs") + F.col("chosen").cast("int"), F.lit(MAX_REPEATS)).cast("int")
     return (
-        rows.withColumn("repeats", repeats)
+        _choose(rows)
+        .withColumn("repeats", repeats)
         .withColumn("taken", F.col("repeats") * F.col("size"))
         .select("doc_id", "size", "source_size", "target", "repeats", "taken")
     )
 
 
+def _choose(rows: DataFrame) -> DataFrame:
+    """Add ``chosen``: true for each row that still fits into what the rows before it leave of its source's budget.
+
+    ``left`` is the budget.  A running sum over the rows that fit finds those up
+    to the first that is too long.  The others that are short enough for the
+    rest go through the next round, in which the rest is much smaller.
+    """
+    earlier = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("of", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    columns = rows.columns
+    settled = []
+    while True:
+        settled.append(rows.where("size > left").withColumn("chosen", F.lit(False)))
+        rows = rows.where("size <= left")
+        sums = rows.groupBy("of", "range").agg(F.sum("size").alias("words"))
+        starts = sums.select(F.col("of").alias("s_of"), F.col("range").alias("s_range"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
+        summed = (
+            rows.join(starts, F.col("of").eqNullSafe(F.col("s_of")) & (F.col("range") == F.col("s_range")))
+            .withColumn("end", F.col("start") + F.sum("size").over(within))
+            .withColumn("chosen", F.col("end") <= F.col("left"))
+            .select(*columns, "end", "chosen")
+            .checkpoint()
+        )
+        settled.append(summed.where("chosen").drop("end"))
+        behind = summed.where("not chosen")
+        if behind.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        used = summed.where("chosen").groupBy(F.col("of").alias("u_of")).agg(F.max("end").alias("used"))
+        rows = behind.join(F.broadcast(used), F.col("of").eqNullSafe(F.col("u_of"))).withColumn("left", F.col("left") - F.col("used")).select(*columns)
+
+
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the plan uses it, all columns unchanged.
 

@@ -157,6 +157,15 @@ def test_mix_meets_its_budgets(docs, nothing):
     assert mixing.plan_mix(nothing).count() == 0
 
 
+def test_mix_fills_what_a_long_document_leaves_over(spark):
+    # One document in each source is long, and stands at the edge of the budget in some of them.
+    rows = spark.range(24 * 6001).select(F.col("id").alias("doc_id"), (F.col("id") % 24).cast("string").alias("source"))
+    docs = rows.withColumn("text", F.expr("repeat('w ', if(doc_id < 24, 34000, 30))"))
+    plan = mixing.plan_mix(docs).join(rows, "doc_id")
+    for r in plan.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert -1e-6 <= r.target - r.taken < 30
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, nothing):
     rows = sharding.assign_shards(docs, 4).collect()
     by_id = {r.doc_id: r for r in rows}
