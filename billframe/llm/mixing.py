@@ -28,7 +28,7 @@ WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 #: No source, and so no document, is used more often than this.
 MAX_REPEATS = 2
-#: Rows of a source that one running sum covers, on average.
+#: A running sum covers about half as many rows of a source at most.
 _RANGE_ROWS = 2_000
 
 
@@ -38,6 +38,15 @@ def symbol_quality(text: Column, size: Column) -> Column:
     return 1 / (1 + 10 * symbols / F.greatest(size, F.lit(1)))
 
 
+def key_range(key: Column, n: Column) -> Column:
+    """Ascending ranges of the keys of a source with ``n`` rows.
+
+    The logarithm of an exponential key has a density below 1/2 whatever quality
+    scales the key, so no range is crowded.
+    """
+    return F.floor(F.log(key) * F.ceil(n / _RANGE_ROWS))
+
+
 def source_budgets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE, most: float = MAX_REPEATS) -> DataFrame:
     """Add ``target`` to one row per source with ``source`` and ``source_size``.
 
@@ -83,11 +92,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     budgets = source_budgets(totals).select(F.col("source").alias("of"), "source_size", "target", "n")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    # Ascending ranges of keys; an exponential key is even after this transformation.
-    place = F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n") / _RANGE_ROWS))
     rows = (
         sized.join(budgets, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("range", place)
+        .withColumn("range", key_range(F.col("key"), F.col("n")))
         .withColumn("epochs", epochs)
         .withColumn("left", F.col("target") - F.col("epochs") * F.col("source_size"))
     )

@@ -166,6 +166,13 @@ def test_mix_fills_what_a_long_document_leaves_over(spark):
         assert -1e-6 <= r.target - r.taken < 30
 
 
+def test_mix_ranges_stay_small_where_quality_is_low(spark):
+    n = 40_000
+    key = -F.log((F.col("id") + 0.5) / n) / F.when(F.col("id") % 10 == 0, 1.0).otherwise(1 / 11)
+    sizes = [r["count"] for r in spark.range(n).groupBy(mixing.key_range(key, F.lit(n))).count().collect()]
+    assert max(sizes) <= 2_000
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, nothing):
     rows = sharding.assign_shards(docs, 4).collect()
     by_id = {r.doc_id: r for r in rows}
