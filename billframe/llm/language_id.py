@@ -87,33 +87,50 @@ class Model:
         return odds / odds.sum(1, keepdims=True)
 
 
+def _cut(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text and the bounds of its pieces."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return data, pieces(np.array([0, len(data)]))[0]
+
+
 def fit_kernel_ridge(labels: list[str], texts: list[str], ridge: float = 1e-2) -> Model | None:
-    """One-versus-rest kernel ridge regression on Nyström features; None without rows."""
+    """One-versus-rest kernel ridge regression on Nyström features; None without rows.
+
+    Every piece of a text is an example, with its share of the text as weight.
+    """
     if not labels:
         return None
     languages = sorted(set(labels))
-    rows, wanted = [], []
-    for label, text in zip(labels, texts):
-        data = np.frombuffer(text.encode(), np.uint8)
-        bounds, _ = pieces(np.array([0, len(data)]))
-        rows.append(presence(data[: bounds[1]], bounds[:2]))
-        wanted.append([1.0 if label == x else 0.0 for x in languages])
-    rows, wanted = np.concatenate(rows), np.array(wanted)
     # Landmarks take turns among the languages, so that rare ones have some too.
-    order = np.random.default_rng(0).permutation(len(labels))
+    draw = np.random.default_rng(0)
+    order = draw.permutation(len(labels))
     turn = {x: 0 for x in languages}
     places = []
     for i in order:
         places.append((turn[labels[i]], labels[i], i))
         turn[labels[i]] += 1
     chosen = [i for _, _, i in sorted(places)[:LANDMARKS]]
-    landmarks = rows[chosen] / np.sqrt(np.maximum(rows[chosen].sum(1, keepdims=True), 1))
+    rows = []
+    for i in chosen:
+        data, bounds = _cut(texts[i])
+        at = draw.integers(len(bounds) - 1)
+        rows.append(presence(data[bounds[at] : bounds[at + 1]], bounds[at : at + 2] - bounds[at]))
+    rows = np.concatenate(rows)
+    landmarks = rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = kernel(rows, landmarks) @ root
-    balance = 1 / np.array([turn[x] for x in labels])[:, None]
-    solved = np.linalg.solve(features.T @ (features * balance) + ridge * np.eye(features.shape[1]), features.T @ (wanted * balance))
+    squares, products = ridge * np.eye(root.shape[1]), np.zeros((root.shape[1], len(languages)))
+    place = {x: i for i, x in enumerate(languages)}
+    for label, text in zip(labels, texts):
+        data, bounds = _cut(text)
+        for at in range(0, len(bounds) - 1, 256):
+            edges = bounds[at : at + 257]
+            features = kernel(presence(data[edges[0] : edges[-1]], edges - edges[0]), landmarks) @ root
+            weighted = features * (np.diff(edges) / max(len(data), 1) / turn[label])[:, None]
+            squares += features.T @ weighted
+            products[:, place[label]] += weighted.sum(0)
+    solved = np.linalg.solve(squares, products)
     return Model(languages, landmarks.astype(np.float32), (root @ solved).astype(np.float32))
 
 

@@ -252,6 +252,20 @@ def test_language_on_held_out_documents(spark, sf_mid, labelled, docs):
     assert [got[i] for i in (5, 6, 7, 14)] == ["und"] * 4 and got[16] != "und"
 
 
+def test_language_is_learnt_from_whole_texts():
+    # Made up for this test: all texts of one language open with a long passage in another.
+    def text(seed: int, alphabet: str, size: int) -> str:
+        r = random.Random(seed)
+        return " ".join("".join(r.choices(alphabet, k=5)) for _ in range(size // 6))
+
+    one = [text(i, "abcdefghij", 8000) for i in range(60)]
+    other = [text(1000 + i, "abcdefghij", 1900) + " " + text(2000 + i, "klmnopqrst", 6000) for i in range(60)]
+    model = language_id.fit_kernel_ridge(["one"] * 40 + ["other"] * 40, one[:40] + other[:40])
+    held_out = [x.encode() for x in one[40:] + other[40:]]
+    scores = model.scores(np.frombuffer(b"".join(held_out), np.uint8), np.cumsum([0, *map(len, held_out)]))
+    assert [model.languages[i] for i in scores.argmax(1)] == ["one"] * 20 + ["other"] * 20
+
+
 def test_toxicity_on_held_out_labels_and_altered_insults(spark, sf_mid, labelled, docs):
     rows = toxicity.score_toxicity(spark, sf_mid).where("held_out").join(labelled[1], "doc_id").collect()
     assert np.mean([r.predicted == r.toxic for r in rows]) > 0.9
