@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from billframe.llm.row_keys import ROW, with_row_keys
 from billframe.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,20 +72,21 @@ def source_budgets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     )
 
 
-def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE, seed: int = 0) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE, seed: int = 0, also: Sequence[str] = ()) -> DataFrame:
     """How often each document is used: ``doc_id``, ``size``, ``source_size``, ``target``, ``repeats``, ``taken``.
 
     ``size`` is the number of words (null text: 0) and ``taken`` is ``repeats``
     times that.  Documents are always used whole, so a source can fall short of
     its target by less than its shortest documents.  Rows with equal ids
     share a key and are each planned for.  A null ``source`` is a source of its
-    own.  The same rows give the same plan in every run.
+    own.  The same rows give the same plan in every run.  ``also`` names more
+    columns of ``docs`` to return.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     sized = (
-        docs.select("doc_id", "source", "text", size.alias("size"))
+        docs.select("doc_id", "source", "text", size.alias("size"), *also)
         .withColumn("key", -F.log(chance) / symbol_quality(F.col("text"), F.col("size")))
         .drop("text")
         .checkpoint()
@@ -103,7 +105,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
         _choose(rows)
         .withColumn("repeats", repeats)
         .withColumn("taken", F.col("repeats") * F.col("size"))
-        .select("doc_id", "size", "source_size", "target", "repeats", "taken")
+        .select("doc_id", "size", "source_size", "target", "repeats", "taken", *also)
     )
 
 
@@ -141,10 +143,11 @@ def _choose(rows: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the plan uses it, all columns unchanged.
 
-    Expects one row per ``doc_id``.
+    Ids can be missing or repeated: every row is used as often as its own plan says.
     """
-    plan = plan_mix(docs, weights, share, seed).where("repeats > 0").select(F.col("doc_id").alias("_planned"), "repeats")
-    copies = docs.join(plan, F.col("doc_id") == F.col("_planned"))
+    stored = with_row_keys(docs)
+    plan = plan_mix(stored, weights, share, seed, also=[ROW]).where("repeats > 0").select(ROW, "repeats")
+    copies = stored.join(plan, ROW)
     return copies.select(*docs.columns, F.explode(F.sequence(F.lit(1), "repeats")).alias("_copy")).select(*docs.columns)
 
 

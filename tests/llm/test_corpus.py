@@ -121,6 +121,16 @@ def test_near_duplicates_equal_brute_force(spark, texts, nothing, region_points)
     assert jaccard.near_duplicates(nothing).count() == 0
 
 
+def test_rows_with_missing_or_repeated_ids_count_each(spark):
+    rows = [(1, prose(1, 60), "s"), (1, prose(1, 60), "s"), (None, prose(2, 60), "s"), (None, prose(3, 60), "s"), (None, prose(1, 60), "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert Counter(map(tuple, jaccard.keep_one_of_each(docs).collect())) == Counter(rows[1:4])
+    # The only source is used one and a half times: every row once, and some a second time.
+    mixed = Counter(map(tuple, mixing.mix_documents(docs).collect()))
+    assert mixed.total() == sum(r.repeats for r in mixing.plan_mix(docs).collect())
+    assert all(n <= mixed[row] <= 2 * n for row, n in Counter(rows).items())
+
+
 def test_components_follow_long_chains(spark):
     chain = list(range(40))
     random.Random(0).shuffle(chain)
