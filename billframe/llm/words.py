@@ -99,10 +99,10 @@ class Texts:
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Texts:
-    """Find the words of texts that lie one after another in ``data``."""
+def split_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> Texts:
+    """Find the words of texts that lie one after another in ``data``; ``space`` marks the bytes between words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~space[data]
     begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
@@ -112,7 +112,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Texts:
     return Texts(data, offsets, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
-def text_chunks(column: pa.Array, lower: bool = False, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Texts]]:
+def text_chunks(
+    column: pa.Array, lower: bool = False, limit: int = CHUNK_BYTES, space: np.ndarray = SPACE
+) -> Iterator[tuple[int, int, Texts]]:
     """Yield (from, to, texts) over a string column; nulls count as empty texts."""
     if column.null_count:
         column = column.fill_null("")
@@ -126,7 +128,7 @@ def text_chunks(column: pa.Array, lower: bool = False, limit: int = CHUNK_BYTES)
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(places, places[at] + limit, "right")) - 1)
         part = data[places[at] : places[to]]
-        yield at, to, split_words(LOWER[part] if lower else part, places[at : to + 1] - places[at])
+        yield at, to, split_words(LOWER[part] if lower else part, places[at : to + 1] - places[at], space)
         at = to
 
 
