@@ -4,9 +4,11 @@ Every rule is evaluated once per document.  The ledger keeps the measurements
 and one bit per failed rule, so a change of policy (which rules count) and an
 ablation (what each rule alone removes) need no second look at the texts.
 
-Rules hold for all scripts.  Some, such as Chinese and Thai, put no spaces
-between words.  There, two characters count as a word, and what stands between
-them in other scripts counts as words of its own.
+Some scripts, such as Chinese and Thai, put no spaces between words.  The rules
+for any script take two of their characters as a word, and what stands between
+them in other scripts as words of its own.  They also count letters and capitals
+of all scripts.  The older rules go by what stands between spaces, and by the
+letters A to Z.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
 _LETTER = _UPPER | np.isin(np.arange(256), range(ord("a"), ord("z") + 1))
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_upper", "n_unspaced", "n_spaced_words", "spaced_chars")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_upper", "n_unspaced", "n_spaced_words", "spaced_chars", "n_latin", "n_latin_upper")
 
 #: Code points of scripts without spaces between words, with their punctuation: Thai, Lao, Tibetan, Burmese, Khmer,
 #: Tai Lue, Tai Tham, Balinese, Javanese, Chinese and Japanese.
@@ -37,12 +39,16 @@ _UNSPACED = (
 
 #: Rules by name; the place of a rule is its bit.  Append new rules, never reorder: stored ledgers keep their meaning.
 RULES: dict[str, Callable[[dict[str, np.ndarray]], np.ndarray]] = {
-    "few_words": lambda m: 2 * m["n_spaced_words"] + m["n_unspaced"] < 2 * 50,
+    "few_words": lambda m: m["n_words"] < 50,
     "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
-    "symbols": lambda m: 2 * 100 * m["n_symbols"] > 10 * (2 * m["n_spaced_words"] + m["n_unspaced"]),
+    "symbols": lambda m: 100 * m["n_symbols"] > 10 * m["n_words"],
     "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"],
-    "capitals": lambda m: 100 * m["n_upper"] > 50 * m["n_letters"],
-    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["spaced_chars"] > 15 * m["n_spaced_words"]),
+    "capitals": lambda m: 100 * m["n_latin_upper"] > 50 * m["n_latin"],
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"]),
+    "few_words_any_script": lambda m: 2 * m["n_spaced_words"] + m["n_unspaced"] < 2 * 50,
+    "symbols_any_script": lambda m: 2 * 100 * m["n_symbols"] > 10 * (2 * m["n_spaced_words"] + m["n_unspaced"]),
+    "capitals_any_script": lambda m: 100 * m["n_upper"] > 50 * m["n_letters"],
+    "word_length_any_script": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["spaced_chars"] > 15 * m["n_spaced_words"]),
 }
 
 
@@ -59,7 +65,10 @@ class Policy:
 
 
 BASE = Policy("base-1", ("few_words", "repeated_windows"))
-STANDARD = Policy("standard-1", tuple(RULES))
+SPACED = Policy("standard-1", ("few_words", "repeated_windows", "symbols", "repeated_lines", "capitals", "word_length"))
+STANDARD = Policy("standard-2", (
+    "repeated_windows", "repeated_lines", "few_words_any_script", "symbols_any_script", "capitals_any_script", "word_length_any_script",
+))
 
 
 def repeated_words(texts: Texts, width: int = 3) -> np.ndarray:
@@ -163,6 +172,8 @@ def measure_texts(column: pa.Array) -> dict[str, np.ndarray]:
             "n_unspaced": n_unspaced,
             "n_spaced_words": n_spaced_words,
             "spaced_chars": spaced_chars,
+            "n_latin": texts.sums(_LETTER[data]),
+            "n_latin_upper": texts.sums(_UPPER[data]),
         }
         for name, values in found.items():
             out[name][lo:hi] = values
@@ -180,7 +191,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, every measurement, and ``failed`` with a bit per failed rule.
 
     Reads ``doc_id`` and ``text`` alone.  A null or empty text measures 0
-    everywhere and fails ``few_words``.  Repeated rows give repeated rows, and
+    everywhere and fails the rules on few words.  Repeated rows give repeated rows, and
     an empty table gives an empty ledger.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -232,9 +243,9 @@ def keep_documents(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measure all documents and say which the standard policy keeps."""
+    """Measure all documents and say which pass both the base and the standard policy."""
     ledger = rule_ledger(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes(BASE)).alias("base_failed"), passes(STANDARD).alias("kept"), F.col("failed").alias("failed_rules"),
+        (~passes(BASE)).alias("base_failed"), (passes(BASE) & passes(STANDARD)).alias("kept"), F.col("failed").alias("failed_rules"),
     )

@@ -76,14 +76,31 @@ def test_rules_hold_for_all_scripts():
     clean = [article(x, 6, " ") for x in (russian, greek, arabic)] + [article(x, 40, y) for x in (chinese, japanese, thai) for y in (" ", "2024", "")]
     bad = [article(russian.upper(), 6, " "), article("abcdefghi", 40, " "), article("abcdefghi", 40, "中"), article(chinese, 2, "", 30), article(chinese, 2, "#")]
     bits = quality_rules.failure_bits(quality_rules.measure_texts(pa.array(clean + bad)))
-    failed = [[name for place, name in enumerate(quality_rules.RULES) if b >> place & 1] for b in bits]
-    assert failed == [[]] * len(clean) + [["capitals"], ["word_length"], ["word_length"], ["few_words"], ["symbols"]]
+    rules = quality_rules.STANDARD.rules
+    failed = [{name for place, name in enumerate(quality_rules.RULES) if b >> place & 1 and name in rules} for b in bits]
+    told = ["capitals", "word_length", "word_length", "few_words", "symbols"]
+    assert failed == [set()] * len(clean) + [{f"{name}_any_script"} for name in told]
+
+
+def test_verdicts_equal_brute_force(spark, docs, texts, tmp_path):
+    # Made up for this test: texts without spaces between words, alone and among other words.
+    more = ["的一是不了人" * 60, "กขคงจฉ " * 60, "的一是 " * 30 + prose(8, 40), "WORD " * 60, " ".join(f"w{i} x y" for i in range(40)), "a b c " * 40]
+    spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in quality_rules.judge_documents(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts + more):
+        words = words_of(text)
+        triples = Counter(zip(words, words[1:], words[2:]))
+        repeated = {i + k for i in range(len(words) - 2) if triples[tuple(words[i : i + 3])] > 1 for k in range(3)}
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        assert (got[i].n_words, got[i].n_repeat_words, got[i].base_failed) == (len(words), len(repeated), failed)
+        assert not (failed and got[i].kept)
+    assert not got[len(texts)].kept and got[len(texts) + 2].kept and got[0].kept
 
 
 def test_ablation_counts_documents_that_one_rule_alone_rejects(spark):
     few, capitals = 1 << list(quality_rules.RULES).index("few_words"), 1 << list(quality_rules.RULES).index("capitals")
     ledger = spark.createDataFrame([(0,), (few,), (few | capitals,), (capitals,), (capitals,)], "failed long")
-    got = {r.rule: (r.n_failed, r.n_failed_alone) for r in quality_rules.ablation(ledger, quality_rules.STANDARD).collect()}
+    got = {r.rule: (r.n_failed, r.n_failed_alone) for r in quality_rules.ablation(ledger, quality_rules.SPACED).collect()}
     assert got["few_words"] == (2, 1) and got["capitals"] == (3, 2) and got["symbols"] == (0, 0)
 
 
@@ -234,13 +251,24 @@ def test_neighbours_are_found_among_uneven_vectors(spark, kind):
 def test_pieces_are_the_best_paths_and_decode_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_vocabulary(path)
-    short = ["the  internation", "über\n\nz 中🙂", "a" * 80 + " b", " x ", "one"]
-    for text, (ids, score, others) in zip(short, (x for s in short for x in zip(*(c.to_pylist() for c in next(pieces._encode(vocabulary, pa.array([s]), 3)))))):
-        want = vocabulary.best_paths(vocabulary.model.normalize(text).replace("▁", " ").encode(), 3)
-        assert np.allclose([score, *(o["score"] for o in others)], [s for s, _ in want])
-        assert pieces.decode_ids(vocabulary, ids) == text
+    short = ["the  internation", "über\n\nz 中🙂", "a" * 80 + " b", " x ", "one", "  ", "<s>"]
+    ids, scores, others = (c.to_pylist() for c in next(pieces._encode(vocabulary, pa.array(short), 3)))
+    for text, own, score, further in zip(short, ids, scores, others):
+        assert own == vocabulary.model.encode(text) and pieces.decode_ids(vocabulary, own) == text
+        paths = []
+        for other in further:
+            changed = list(own)
+            for edit in reversed(other["edits"]):
+                changed[edit["place"] : edit["place"] + edit["count"]] = edit["ids"]
+            paths.append((other["score"], changed))
+        best = vocabulary.best_paths(vocabulary.model.normalize(text).replace("▁", " ").encode(), 3)
+        want = [s for s, found in best if list(found) != own][:2]
+        assert np.allclose([s for s, _ in paths], want) and np.allclose([vocabulary.score_of[p].sum() for _, p in paths], want)
+        assert np.isclose(score, vocabulary.score_of[own].sum())
     encoded = pieces.encode_documents(docs, path)
     assert {r.doc_id: r.text for r in pieces.decode_documents(encoded, path).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert encoded.where("restored").count() == len(texts)
+    assert pieces.encode_documents(docs.limit(0), path).count() == 0
 
 
 @pytest.fixture(scope="module")
