@@ -7,11 +7,12 @@ was never seen.  Landmark words stand in for the whole kernel matrix (Nyström).
 That makes the decision for a word a sum of one learned weight for each of its
 subsequences.
 
-Labels exist for whole documents, while an insult is a word or two.  Training
-therefore first finds the words that no clean document holds and that are in more
-toxic ones than chance explains.  It then fits the machine to tell these from the
-most suspicious words of clean documents, again and again as those change.  A
-document scores as its most suspicious word.
+Labels exist for whole documents, while an insult is a word or two, and some labels
+are wrong.  Training therefore first finds the words that are in toxic documents far
+more often than chance explains, though a few documents labelled clean may hold them
+too.  It then fits the machine to tell these from the most suspicious words of clean
+documents, again and again as those change.  A document scores as its most suspicious
+word.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from billframe.llm.words import LOWER, Texts, span_hashes, text_chunks
 SAMPLE_PER_LABEL = 2500
 LANDMARKS = 160
 THRESHOLD = 0.7
+#: So much of a word's documents must be toxic for it to speak for others.
+PURITY = 0.7
 _BITS = 17
 _DECAY = 0.7
 #: Places of the letters of a subsequence, from its first letter on.
@@ -188,15 +191,33 @@ def independent(bags: list[np.ndarray], long: np.ndarray) -> np.ndarray:
     return np.array(out, int)
 
 
-def explaining_words(bags: list[np.ndarray], allowed: np.ndarray, least: int = 2) -> list[int]:
-    """Words that together occur in most bags: each time the one that covers most bags still left.
+def telling_words(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Numbers of words that speak for toxic documents, by how many documents of either label hold each.
 
-    Stops when no word covers ``least`` further bags, since a word that speaks
-    for one document alone is more likely chance.
+    Most of a word's documents must be toxic, and so many that not one word in
+    all is expected to get there by chance (Chernoff's bound on the binomial tail).
     """
-    members = np.concatenate(bags) if bags else np.zeros(0, np.int64)
+    both, prior = np.maximum(toxic + clean, 1), n_toxic / (n_toxic + n_clean)
+    share = toxic / both
+    rest = np.maximum(1 - share, 1e-12)
+    surprise = both * (share * np.log(np.maximum(share, 1e-12) / prior) + rest * np.log(rest / (1 - prior)))
+    return np.flatnonzero((toxic >= 3) & (share >= max(PURITY, prior)) & (surprise >= np.log(10 * len(toxic))))
+
+
+def explaining_words(bags: list[np.ndarray], clean: np.ndarray, n_clean: int) -> list[int]:
+    """Words outside clean documents that together occur in most bags: each time the one that covers most bags still left.
+
+    The bags may as well be wrongly labelled.  So a word must cover so many that
+    chance alone would hardly put any of as many words as rare into bags only.
+    """
+    if not bags:
+        return []
+    members = np.concatenate(bags)
     owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    usable = allowed[members]
+    totals = np.bincount(np.bincount(members, minlength=len(clean)) + clean)
+    expected = totals * (len(bags) / (len(bags) + n_clean)) ** np.arange(len(totals))
+    least = next((k for k in range(2, len(totals)) if expected[k:].sum() < 0.5), len(totals))
+    usable = clean[members] == 0
     members, owner = members[usable], owner[usable]
     chosen = []
     while len(members):
@@ -243,24 +264,30 @@ def fit_insults(labels: list[int], texts: list[str], rounds: int = 4) -> Model:
     full = np.array([i for i, bag in enumerate(bags) if len(bag)], int)
     if not toxic[full].any() or toxic[full].all():
         return none
-    clean_counts = np.bincount(np.concatenate([bags[i] for i in full if not toxic[i]]), minlength=len(words))
-    told = [bags[i] for i in full if toxic[i]]
-    told = [told[i] for i in independent(told, np.array([len(w) >= 10 for w in words]))]
-    counts = np.bincount(np.concatenate(told), minlength=len(words)) * (clean_counts == 0)
-    # So often in toxic documents alone that not one word in all is expected to be there by chance.
-    enough = max(3.0, np.log(0.1 / len(words)) / np.log(len(told) / len(full)))
-    bad = np.flatnonzero(counts >= enough).tolist()
-    bad += explaining_words([bag for bag in told if not np.isin(bag, bad).any()], clean_counts == 0)
+    long = np.array([len(w) >= 10 for w in words])
+
+    def counted(which: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        own = [bags[i] for i in which]
+        own = [own[i] for i in independent(own, long)]
+        return own, np.bincount(np.concatenate(own), minlength=len(words))
+
+    told, counts = counted(full[toxic[full]])
+    clean, clean_counts = counted(full[~toxic[full]])
+    bad = telling_words(counts, clean_counts, len(told), len(clean)).tolist()
+    bad += explaining_words([bag for bag in told if not np.isin(bag, bad).any()], clean_counts, len(clean))
     if not bad:
         return none
+    # Documents that hold such a word are no examples of clean ones, whatever their label says.
+    sound = [i for i in full if not toxic[i] and not np.isin(bags[i], bad).any()]
     hard = set(np.argsort(-clean_counts, kind="stable")[:2000].tolist()) - set(np.flatnonzero(clean_counts == 0).tolist())
     hard |= set(np.random.default_rng(1).permutation(np.flatnonzero(clean_counts))[:4000].tolist())
+    hard -= set(bad)
     ends = np.cumsum([len(w) for w in words])
     letters, starts = np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words]
     for _ in range(rounds):
         model = _fit_words([words[i] for i in sorted(hard)], [words[i] for i in bad])
         decision = np.concatenate([model.decide(letters, starts[at : at + 50_000], ends[at : at + 50_000]) for at in range(0, len(words), 50_000)])
-        hard |= {int(bags[i][np.argmax(decision[bags[i]])]) for i in full if not toxic[i]}
+        hard |= {int(bags[i][np.argmax(decision[bags[i]])]) for i in sound}
     worst = np.array([decision[bags[i]].max() for i in full])
     middle = _threshold(worst[~toxic[full]], worst[toxic[full]])
     model.slope = 4 / max(float(np.median(worst[toxic[full]])) - middle, 0.1)
