@@ -316,3 +316,22 @@ def test_toxicity_on_held_out_labels_and_altered_insults(spark, sf_mid, labelled
     tests = pa.array(["you blockhead!", "you b.l.o.c.k.h.e.a.d", "b l o c k h e a d", prose(5000, 30), ""])
     scores = np.concatenate([model.score(t) for _, _, t in text_chunks(tests)])
     assert (scores[:3] >= 0.7).all() and (scores[3:] < 0.7).all()
+
+
+@pytest.mark.parametrize("wrong", [0.01, 0.05, 0.1])
+def test_toxicity_bears_wrong_labels(wrong):
+    # Made up for this test: harmless words that serve as insults, and labels that are wrong at random.
+    r = random.Random(1)
+    insults = ["blockhead", "numbskull", "dunderpate"]
+
+    def toxic(seed: int) -> str:
+        return f"{prose(seed, 30)} {r.choice(insults)} {prose(-seed, 30)}"
+
+    texts = [prose(i, 60) for i in range(1, 801)] + [toxic(i) for i in range(1001, 1121)]
+    labels = [int(i >= 800) if r.random() >= wrong else int(i < 800) for i in range(920)]
+    model = toxicity.fit_insults(labels, texts)
+    from billframe.llm.words import text_chunks
+
+    unseen = pa.array([toxic(i) for i in range(2001, 2101)] + [prose(i, 60) for i in range(3001, 3101)])
+    scores = np.concatenate([model.score(t) for _, _, t in text_chunks(unseen)])
+    assert (scores[:100] >= 0.7).mean() >= 0.95 and (scores[100:] < 0.7).mean() >= 0.95
