@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billframe.llm.words import mix, text_chunks, window_hashes
-from billframe.llm.row_keys import ROW, with_row_keys
+from billframe.llm.row_keys import with_row_keys
 from billframe.session import ensure_checkpoint_dir
 
 WIDTH = 5
@@ -369,11 +369,11 @@ def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     Ids can be missing or repeated: every row counts as a document, and a row
     without id stays only if no row of its group has one.
     """
-    stored = with_row_keys(docs)
-    groups = near_duplicates(stored.select(F.col(ROW).alias("doc_id"), "text"), similarity).select(F.col("doc_id").alias(ROW), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
-    kept = stored.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
-    return stored.join(kept, ROW, "left_semi").select(*docs.columns)
+    stored, row = with_row_keys(docs)
+    groups = near_duplicates(stored.select(F.col(row).alias("doc_id"), "text"), similarity).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(row).alias("row")))
+    kept = stored.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return stored.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from billframe.llm.row_keys import ROW, with_row_keys
+from billframe.llm.row_keys import with_row_keys
 from billframe.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -145,10 +145,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
 
     Ids can be missing or repeated: every row is used as often as its own plan says.
     """
-    stored = with_row_keys(docs)
-    plan = plan_mix(stored, weights, share, seed, also=[ROW]).where("repeats > 0").select(ROW, "repeats")
-    copies = stored.join(plan, ROW)
-    return copies.select(*docs.columns, F.explode(F.sequence(F.lit(1), "repeats")).alias("_copy")).select(*docs.columns)
+    stored, row = with_row_keys(docs)
+    plan = plan_mix(stored.select(row, "doc_id", "source", "text"), weights, share, seed, also=[row]).where("repeats > 0")
+    copies = plan.select(row, F.explode(F.sequence(F.lit(1), "repeats"))).select(row)
+    return stored.join(copies, row).select(*docs.columns)
 
 
 def plan_document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from billframe.llm.row_keys import free_name, with_row_keys
 from billframe.session import ensure_checkpoint_dir
 
 SHARDS = 16
@@ -75,10 +76,17 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     return dealt.join(starts, ["shard", "range"]).select("doc_id", "size", "text_crc32", "shard", (F.col("start") + place - 1).alias("slot"))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write ``docs`` to ``path`` with one folder per shard.  Expects one row per ``doc_id``."""
-    placed = assign_shards(docs, shards).select(F.col("doc_id").alias("_placed"), "shard")
-    docs.drop("shard").join(placed, F.col("doc_id") == F.col("_placed")).drop("_placed").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> str:
+    """Write all rows of ``docs`` to ``path`` with one folder per shard; returns the name of the folders' column.
+
+    That is ``shard``, or a similar name if ``docs`` has such a column.  Ids can
+    be missing or repeated.
+    """
+    stored, row = with_row_keys(docs)
+    folder = free_name(stored.columns, "shard")
+    placed = assign_shards(stored.select(F.col(row).alias("doc_id"), "text"), shards).select(F.col("doc_id").alias(row), F.col("shard").alias(folder))
+    stored.join(placed, row).drop(row).write.partitionBy(folder).parquet(path)
+    return folder
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -335,3 +335,17 @@ def test_toxicity_bears_wrong_labels(wrong):
     unseen = pa.array([toxic(i) for i in range(2001, 2101)] + [prose(i, 60) for i in range(3001, 3101)])
     scores = np.concatenate([model.score(t) for _, _, t in text_chunks(unseen)])
     assert (scores[:100] >= 0.7).mean() >= 0.95 and (scores[100:] < 0.7).mean() >= 0.95
+
+
+def test_rows_survive_with_any_ids_and_column_names(spark, tmp_path):
+    rows = [(i if i % 5 else None, prose(i % 7, 60), f"s{i % 2}", i, i, i, i, i) for i in range(14)]
+    rows += rows[:3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int, Shard int, repeats int, _copy int, key int")
+    kept = jaccard.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and len({r.text for r in kept.collect()}) == kept.count() == 7
+    assert {tuple(r) for r in kept.collect()} <= set(rows)
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+    assert mixed.count() == sum(r.repeats for r in mixing.plan_mix(docs).collect())
+    assert sharding.write_shards(docs, f"{tmp_path}/shards", 3) == "shard_"
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/shards").select(*docs.columns).collect()), key=str) == sorted(rows, key=str)
