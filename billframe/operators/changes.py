@@ -35,7 +35,7 @@ from billframe.operators.keys import (
     snapshot_party,
 )
 from billframe.operators.ordering import dedupe_by, running_sum
-from billframe.operators.posting import apply_expense_postings, expense_postings, post_expenses
+from billframe.operators.posting import expense_postings, post_expenses, posting_changes
 from billframe.operators.pricing import line_sums, price_lines
 from billframe.operators.settlement import SETTLING_TAGS, restrict_to_docs, settled_amounts, settlements
 from billframe.functions import sqltext as q
@@ -60,14 +60,23 @@ LINE_COLS = [f.name for f in BILL_LINES.fields]
 class ChangeResult:
     """Outcome of a batch.
 
-    ``tables`` holds tables to replace with their whole new contents,
-    ``added`` rows to append to a table.
+    ``tables`` holds tables to replace with their whole new contents.  Of other
+    tables, ``removed`` holds keys (some of the table's columns) of rows that go,
+    and ``added`` rows that come in after that.
     """
 
     summary: DataFrame
     rejects: DataFrame | None
     tables: dict[str, DataFrame] = field(default_factory=dict)
     added: dict[str, DataFrame] = field(default_factory=dict)
+    removed: dict[str, DataFrame] = field(default_factory=dict)
+
+    def after(self, name: str, before: DataFrame) -> DataFrame:
+        """The contents of a table after the batch."""
+        rows = self.tables.get(name, before)
+        if name in self.removed:
+            rows = rows.join(self.removed[name], self.removed[name].columns, "left_anti")
+        return rows.unionByName(self.added[name]) if name in self.added else rows
 
 
 def _line_rows(doc_lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
@@ -221,11 +230,13 @@ def edit_documents(
         ]
     )
     edited = head.select("side", F.col("doc_id").alias("id"))
-    new_headers = headers.join(edited, ["side", "id"], "left_anti").unionByName(replaced)
     numbered = _line_rows(doc_lines, lines).join(head.select("seq", "doc_id"), "seq")
-    kept_lines = lines.join(edited.withColumnRenamed("id", "doc_id"), ["side", "doc_id"], "left_anti")
-    new_lines = kept_lines.unionByName(numbered.select(*LINE_COLS))
-    return ChangeResult(summary, rejects, {"bill_headers": new_headers, "bill_lines": new_lines})
+    return ChangeResult(
+        summary,
+        rejects,
+        added={"bill_headers": replaced, "bill_lines": numbered.select(*LINE_COLS)},
+        removed={"bill_headers": edited, "bill_lines": edited.withColumnRenamed("id", "doc_id")},
+    )
 
 
 def delete_documents(submissions: DataFrame, headers: DataFrame, lines: DataFrame, ledger: DataFrame) -> ChangeResult:
@@ -258,9 +269,7 @@ def delete_documents(submissions: DataFrame, headers: DataFrame, lines: DataFram
         )
     )
     gone = found.select("side", "doc_id")
-    new_headers = headers.join(gone.withColumnRenamed("doc_id", "id"), ["side", "id"], "left_anti")
-    new_lines = lines.join(gone, ["side", "doc_id"], "left_anti")
-    return ChangeResult(summary, rejects, {"bill_headers": new_headers, "bill_lines": new_lines})
+    return ChangeResult(summary, rejects, removed={"bill_headers": gone.withColumnRenamed("doc_id", "id"), "bill_lines": gone})
 
 
 def delete_expenses(expenses: DataFrame, ledger: DataFrame, ids: DataFrame) -> ChangeResult:
@@ -277,10 +286,7 @@ def delete_expenses(expenses: DataFrame, ledger: DataFrame, ids: DataFrame) -> C
     return ChangeResult(
         summary,
         chosen.join(expenses.select("id"), "id", "left_anti").withColumn("reject_reason", F.lit("unknown_expense")),
-        {
-            "expense_book": expenses.join(chosen, "id", "left_anti"),
-            "cash_ledger": ledger.join(posts.select("id"), "id", "left_anti"),
-        },
+        removed={"expense_book": removed.select("id"), "cash_ledger": posts.select("id")},
     )
 
 
@@ -318,7 +324,7 @@ def delete_transactions(ledger: DataFrame, headers: DataFrame, lines: DataFrame,
         )
     )
     unknown = chosen.join(ledger.select("id"), "id", "left_anti").withColumn("reject_reason", F.lit("unknown_transaction"))
-    return ChangeResult(summary, unknown, {"cash_ledger": remaining})
+    return ChangeResult(summary, unknown, removed={"cash_ledger": removed.select("id")})
 
 
 def _latest_update(cleaned: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
@@ -599,22 +605,26 @@ def post_expense_changes(
     result = apply_expense_changes(expenses, changes, methods)
     table = result.summary.checkpoint()
     # A change that altered nothing must not touch postings either, so the accepted updates decide, not a comparison of rows.
+    # An update can name an id that only an insert of the same batch gets; it has changed nothing then.
     rejected = result.rejects.select("seq")
     updates = dedupe_by(changes, ["seq"]).filter(F.col("op") == "update").join(rejected, "seq", "left_anti").select("id")
-    updated = table.join(updates, "id", "left_semi")
+    updated = table.join(updates.join(expenses.select("id"), "id", "left_semi"), "id", "left_semi")
     inserted = table.join(expenses.select("id"), "id", "left_anti")
     changed = updated.unionByName(inserted)
     deleted = expenses.join(table.select("id"), "id", "left_anti").select(F.col("id").alias("reference_id"))
     gone = expense_postings(ledger).join(deleted, "reference_id", "left_semi").select("id")
-    postings = post_expenses(changed, ledger, default_code).checkpoint()
-    new_ledger = apply_expense_postings(ledger.join(gone, "id", "left_anti"), postings, changed)
+    outdated, rows = posting_changes(ledger, post_expenses(changed, ledger, default_code).checkpoint(), changed)
+    ledger_changes = ChangeResult(
+        table, None, added={"cash_ledger": rows.checkpoint()}, removed={"cash_ledger": gone.unionByName(outdated).checkpoint()}
+    )
+    new_ledger = ledger_changes.after("cash_ledger", ledger)
     posted = expense_postings(new_ledger).groupBy(F.col("reference_id").alias("id")).agg(
         F.count(F.lit(1)).alias("postings"), F.sum("amount").cast(MONEY).alias("posted")
     )
     summary = table.drop("currency_code").join(posted, "id", "left").withColumns(
         {"postings": F.coalesce("postings", F.lit(0)).cast("bigint"), "posted": F.coalesce("posted", zero_money())}
     )
-    return ChangeResult(summary, result.rejects, {"expense_book": table, "cash_ledger": new_ledger})
+    return ChangeResult(summary, result.rejects, {"expense_book": table}, ledger_changes.added, ledger_changes.removed)
 
 
 # Reference SQL --------------------------------------------------------------------

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billframe.functions.dates import iso_date, text_window
-from billframe.operators import accounts, changes, clean, inventory, keys, periods, posting, pricing, search, settlement, vat
+from billframe.operators import accounts, changes, clean, inventory, keys, periods, posting, pricing, search, settlement, upkeep, vat
 from billframe.functions.text import is_blank
 from billframe.operators.ordering import dedupe_by, top_k
 from billframe.operators import audit
 from billframe.plans import reports
 from billframe.session import new_work_dir
 from billframe.sources.book import Book, load_book, load_report, read_input
-from billframe.sources.versions import BookStore
+from billframe.sources.versions import BookStore, Draft
 from billframe.schemas import ALL_SCHEMAS
 from billframe.sources.book import table_path
 from billframe.streaming import jobs as streams
@@ -408,6 +408,38 @@ def publish_changes(
     return summary
 
 
+def apply_batches(draft: Draft, steps: dict[str, Callable[[Book], changes.ChangeResult]]) -> None:
+    """Apply batches to a draft in order; each sees what the ones before it left."""
+    for batch, step in steps.items():
+        draft.apply(batch, step(draft.book()))
+
+
+def maintain_balances(
+    spark: SparkSession, path: str, transactions: DataFrame, as_of: str = AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """Apply all waiting document and payment changes and list the balances that they changed.
+
+    Ledger rows named in ``transactions`` (column ``id``) go first.  The store keeps
+    the sums of every document; they follow from what the batches add and remove,
+    and come out together with the changed book.
+    """
+    forms, payments = (read_input(spark, path, name) for name in ("doc_submissions", "payment_requests"))
+    store = BookStore(spark, store_root or new_work_dir(spark, "book-store"))
+    if store.newest() is None:
+        store.adopt(path, keep_sums=True)
+    draft = store.draft()
+    draft.keep_sums()
+    apply_batches(draft, {
+        "delete_transactions": lambda book: changes.delete_transactions(book.ledger, book.headers, book.lines, transactions),
+        "ingest_documents": lambda book: _ingest(book, forms),
+        "edit_documents": lambda book: _edit(book, forms),
+        "delete_documents": lambda book: _delete(book, forms),
+        "post_payment_requests": lambda book: _pay(book, payments, as_of),
+    })
+    draft.publish()
+    return upkeep.changed_balances(store.result("doc_sums"))
+
+
 def _ingest(book: Book, forms: DataFrame) -> changes.ChangeResult:
     code = default_currency_code(book)
     return changes.ingest_documents(forms, book.headers, book.lines, book.parties, book.items, code)
@@ -464,8 +496,8 @@ def post_expenses_job(spark: SparkSession, path: str, store_root: str | None = N
 
     def post(book: Book) -> changes.ChangeResult:
         postings = posting.post_expenses(book.expenses, book.ledger, default_currency_code(book))
-        ledger = posting.apply_expense_postings(book.ledger, postings, book.expenses)
-        return changes.ChangeResult(postings, None, {"cash_ledger": ledger})
+        outdated, rows = posting.posting_changes(book.ledger, postings, book.expenses)
+        return changes.ChangeResult(postings, None, added={"cash_ledger": rows}, removed={"cash_ledger": outdated})
 
     return publish_changes(spark, path, store_root, "post_expenses", post)
 
@@ -528,8 +560,7 @@ def nightly_book_update_job(
     store = BookStore(spark, store_root or new_work_dir(spark, "book-store"))
     before = store.manifest(store.newest() or store.adopt(path))
     draft = store.draft()
-    for batch, step in steps.items():
-        draft.apply(batch, step(draft.book()))
+    apply_batches(draft, steps)
     after = store.manifest(draft.publish())
     return reports.control_totals(draft.book(), before, after)
 

@@ -135,6 +135,9 @@ VERSION_SCHEMAS: dict[str, StructType] = BOOK_SCHEMAS | {
     )
 }
 
+# Sums that a store can keep per document: its headers (0 or 1), total and payments.
+VERSION_SCHEMAS["doc_sums"] = _fields(("side", S), ("id", L), ("headers", L), ("total", DecimalType(28, 8)), ("paid", DecimalType(28, 8)))
+
 # Raw inputs as submitted, by table name.
 INPUT_SCHEMAS: dict[str, StructType] = {
     "doc_submissions": DOC_SUBMISSIONS,

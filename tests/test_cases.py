@@ -235,7 +235,7 @@ def test_deleted_invoice_keeps_cash_but_no_balance(spark):
     res = changes.delete_documents(subs, b.headers, b.lines, b.ledger)
     r = one(res.summary)
     assert (r.lines_removed, r.ledger_rows_kept, r.settled_kept) == (1, 1, D(40))
-    after = b.replace(headers=res.tables["bill_headers"], lines=res.tables["bill_lines"])
+    after = b.replace(headers=res.after("bill_headers", b.headers), lines=res.after("bill_lines", b.lines))
     cash = one(periods.cash_flow(after.ledger, period_bounds("2024-01-31", "month")))
     assert cash.cash_in == D(40)
     frames = reports.BookFrames(after)
@@ -268,7 +268,7 @@ def test_edit_keeps_payments_and_can_overpay(spark):
     assert (r.total, r.paid, r.outstanding) == (D(50), D(90), D(0))
     assert r.doc_number.startswith("INV-") and len(r.doc_number) == 12
     assert one(res.rejects).reject_reason == "unknown_document"
-    new_lines = res.tables["bill_lines"].collect()
+    new_lines = res.after("bill_lines", b.lines).collect()
     assert [(x.item_name, x.id) for x in new_lines] == [("New", 2)]
 
 

@@ -152,10 +152,21 @@ def test_expense_changes_reach_their_postings(spark, root):
     result = changes.post_expense_changes(b.expenses, batch, b.methods, b.ledger, "TRY")
     got = {r.id: (r.amount, r.postings, r.posted) for r in result.summary.collect()}
     assert got == {1: (D("7.5"), 2, D(15)), 3: (D(30), 1, D(5)), 4: (D(9), 1, D(9))}
-    ledger = {r.id: (r.reference_id, r.amount, r.currency_code, r.method_id) for r in result.tables["cash_ledger"].collect()}
+    ledger = {r.id: (r.reference_id, r.amount, r.currency_code, r.method_id) for r in result.after("cash_ledger", b.ledger).collect()}
     assert ledger == {1: (1, D("7.5"), "USD", 2), 2: (1, D("7.5"), "USD", 2), 4: (3, D(5), "USD", 1), 5: (4, D(9), "TRY", 1)}
 
 
+def test_a_new_expense_has_one_posting_though_an_update_names_its_id(spark):
+    b = book(spark, expenses=[{"id": 1, "expense_number": "EXP-00000001", "expense_date": "2024-01-02", "title": "Rent", "method_id": 1, "amount": D(10), "created_at": CREATED}])
+    form = {"expense_date": "2024-02-01", "title": "Fuel", "method_id": "1", "amount": "7", "changed_at": CREATED}
+    batch = frame(spark, "expense_changes", [
+        {"seq": 1, "op": "update", "id": 2} | form, {"seq": 2, "op": "update", "id": 2} | form, {"seq": 3, "op": "insert"} | form, {"seq": 4, "op": "update", "id": 2} | form,
+    ])
+    result = changes.post_expense_changes(b.expenses, batch, b.methods, b.ledger, "TRY")
+    assert {r.id: (r.postings, r.posted) for r in result.summary.collect()} == {1: (0, D(0)), 2: (1, D(7))}
+    assert [(r.reference_id, r.amount) for r in result.after("cash_ledger", b.ledger).collect()] == [(2, D(7))]
+
+
 def test_manual_entries_are_checked_and_numbered(spark):
     b = book(spark, ledger=[receipt(7, 1, 5)])
     columns = "seq bigint, transaction_date string, transaction_type string, reference_type string, reference_id string, amount string, currency_code string, method_id string, notes string, created_at timestamp_ntz"
