@@ -9,6 +9,7 @@ totals only.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -257,8 +258,11 @@ def kpi_trends(current_previous: DataFrame) -> DataFrame:
     """
     cur, prev = F.col("current_value"), F.col("previous_value")
     diff = (cur - prev).cast("decimal(38,8)")
-    raw_pct = F.try_divide(diff * F.lit(100), prev.cast("decimal(38,8)"))
-    pct = F.round(raw_pct, 1)
+    # Tenths of a per cent in whole numbers, so that the quotient is rounded once; floor(x + 1/2) as (2a + b) div 2b.
+    twice = (F.abs(diff) * F.lit(2000)).cast("decimal(38,8)") + F.abs(prev)
+    tenths = F.call_function("div", twice.cast("decimal(38,8)"), F.nullif((F.abs(prev) * F.lit(2)).cast("decimal(38,8)"), F.lit(0)))
+    rising = (diff > 0) == (prev > 0)
+    pct = F.when(rising, tenths).otherwise(-tenths) * F.lit(Decimal("0.1"))
     up_good = F.col("measure").isin([m for m, g in TREND_UP_IS_GOOD.items() if g])
     abs_text = F.round(F.abs(diff), 2).cast("decimal(38,2)").cast("string")
     label = (
@@ -269,7 +273,7 @@ def kpi_trends(current_previous: DataFrame) -> DataFrame:
         )
         .otherwise(
             F.concat(
-                F.when(raw_pct > 0, F.lit("+")).otherwise(F.lit("")),
+                F.when(rising, F.lit("+")).otherwise(F.lit("")),
                 pct.cast("decimal(38,1)").cast("string"),
                 F.lit("% vs prev"),
             )
