@@ -27,6 +27,7 @@ from billframe.operators.clean import (
     explode_lines,
     first_reason,
 )
+from billframe.operators.groups import connected_groups
 from billframe.operators.keys import (
     assign_ids,
     assign_numbers,
@@ -475,8 +476,9 @@ def apply_method_changes(methods: DataFrame, changes: DataFrame) -> ChangeResult
 def _rejected_for_code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk claims on currency codes in order and give the ``seq`` of those refused.
 
-    Only the codes held at the moment stay in memory.  ``None`` stands for a
-    currency inserted by the batch, which later changes cannot move.
+    Claims of one group come one after another; what another group holds doesn't
+    matter to them.  ``None`` stands for a currency inserted by the batch, which
+    later changes cannot move.
     """
     holders: dict[str, set[int | None]] = {}
     code_of: dict[int, str] = {}
@@ -527,7 +529,18 @@ def _taken_codes(currencies: DataFrame, changes: DataFrame, valid: DataFrame) ->
         .unionByName(deleted.select(F.col("_end").alias("seq"), F.lit("delete").alias("op"), "id", F.lit("").alias("code")))
         .unionByName(inserts.join(contested, "code", "left_semi").select("seq", "op", F.lit(0).cast("bigint").alias("id"), "code"))
     )
-    walk = walk.repartition(1).sortWithinPartitions(F.col("op") != "stored", "seq")
+    # A currency connects the code it has with those that its updates ask for.
+    asked = updates.select("id", F.col("code").alias("a")).join(stored.select("id", F.col("code").alias("b")), "id").select("a", "b")
+    groups = connected_groups(asked.filter("a IS NOT NULL AND b IS NOT NULL")).withColumnRenamed("node", "code")
+    ends = deleted.join(stored, "id").select(F.col("id").alias("_gone"), F.col("code").alias("_of"))
+    walk = (
+        walk.join(ends, (F.col("op") == "delete") & (F.col("id") == F.col("_gone")), "left")
+        .withColumn("_key", F.coalesce("_of", "code"))
+        .join(groups.withColumnRenamed("code", "_key"), "_key", "left")
+        .select(F.coalesce("first", "_key").alias("group"), "seq", "op", "id", "code")
+        .repartition("group")
+        .sortWithinPartitions("group", F.col("op") != "stored", "seq")
+    )
     return late.unionByName(walk.mapInPandas(_rejected_for_code, "seq bigint"))
 
 

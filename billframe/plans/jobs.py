@@ -7,13 +7,17 @@ have defaults and can be passed by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billframe.functions.dates import iso_date, text_window
-from billframe.operators import accounts, changes, clean, inventory, keys, periods, posting, pricing, search, settlement, upkeep, vat
+from billframe.operators import (
+    accounts, changes, clean, duplicates, forecast, inventory, keys, periods, posting, pricing, restated, search, settlement, statement,
+    upkeep, vat,
+)
 from billframe.functions.text import is_blank
 from billframe.operators.ordering import dedupe_by, top_k
 from billframe.operators import audit
@@ -388,6 +392,36 @@ def party_statements_job(spark: SparkSession, path: str) -> DataFrame:
     return accounts.party_statements(book.headers, book.lines, book.ledger)
 
 
+def restated_vat_job(spark: SparkSession, path: str, reported_at: str = f"{AS_OF} 00:00:00", out: str | None = None) -> DataFrame:
+    """VAT that has changed since it was reported; the quarters before and after are written to ``out`` as well."""
+    book = book_of(spark, path)
+    folder = out or new_work_dir(spark, "restated-vat")
+    restated.restated_entries(book.headers, book.lines, book.ledger, dt.datetime.fromisoformat(reported_at)).write.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries")
+    restated.restated_quarters(entries).write.parquet(f"{folder}/quarters")
+    return restated.restated_vat(entries)
+
+
+def cash_forecast_job(spark: SparkSession, path: str, as_of: str = AS_OF, out: str | None = None) -> DataFrame:
+    """When open documents will probably be paid; expected cash per month is written to ``out`` as well."""
+    book = book_of(spark, path)
+    folder = out or new_work_dir(spark, "cash-forecast")
+    forecast.cash_forecast(book.headers, book.lines, book.ledger, as_of).write.parquet(f"{folder}/documents")
+    documents = spark.read.parquet(f"{folder}/documents")
+    forecast.expected_cash(documents).write.parquet(f"{folder}/months")
+    return documents
+
+
+def match_bank_statement(spark: SparkSession, path: str, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Statement lines with the document each mentions; those with none or several are set aside in ``out``."""
+    book = book_of(spark, path)
+    folder = out or new_work_dir(spark, "bank-statement")
+    statement.match_statement(lines, book.headers, book.lines, book.ledger).write.parquet(f"{folder}/lines")
+    matched = spark.read.parquet(f"{folder}/lines")
+    matched.filter("matches != 1").write.parquet(f"{folder}/review")
+    return matched
+
+
 # Changes and postings ---------------------------------------------------------------
 
 
@@ -440,6 +474,13 @@ def maintain_balances(
     return upkeep.changed_balances(store.result("doc_sums"))
 
 
+def merge_duplicate_parties_job(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Merge customers and suppliers entered more than once and point their documents at the one that stays."""
+    return publish_changes(
+        spark, path, store_root, "merge_duplicate_parties", lambda book: duplicates.merge_duplicate_parties(book.parties, book.headers)
+    )
+
+
 def _ingest(book: Book, forms: DataFrame) -> changes.ChangeResult:
     code = default_currency_code(book)
     return changes.ingest_documents(forms, book.headers, book.lines, book.parties, book.items, code)

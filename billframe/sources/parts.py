@@ -74,6 +74,20 @@ def coarser(gaps: tuple[Gap, ...], most: int) -> tuple[Gap, ...]:
     return tuple((gaps[a][0], gaps[b - 1][1]) for a, b in zip([0, *cuts], [*cuts, len(gaps)]))
 
 
+def lacking(gaps: tuple[Gap, ...], others: tuple[Gap, ...]) -> tuple[Gap, ...]:
+    """What of ``gaps`` lies in none of ``others``."""
+    out = []
+    for low, high in gaps:
+        for a, b in others:
+            if low < a < high:
+                out.append((low, a))
+            if a < high and b > low:
+                low = max(low, b)
+        if low < high:
+            out.append((low, high))
+    return tuple(out)
+
+
 def ranges_to_rewrite(parts: list[Part], numbers: list[int], width: int) -> tuple[Gap, ...]:
     """The id ranges to rewrite when rows in the ranges with these ``numbers`` change."""
     touched = merged((n * width, (n + 1) * width) for n in numbers)

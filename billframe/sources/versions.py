@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -29,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billframe.operators import upkeep
+from billframe.operators.differences import record_differences
 from billframe.schemas import VERSION_SCHEMAS
 from billframe.sources.book import Book, scan_schema, table_path
-from billframe.sources.parts import IDS_PER_RANGE, PART_SCHEMA, RANGE_IDS, Gap, Part, outside, ranges_to_rewrite, within
+from billframe.sources.parts import IDS_PER_RANGE, PART_SCHEMA, RANGE_IDS, Gap, Part, lacking, outside, ranges_to_rewrite, within
 
 LOG_SCHEMA = "seq bigint, version string, folder string, restored_from string, created_at timestamp_ntz"
 MANIFEST_SCHEMA = f"table string, row_count bigint, version string, parts array<{PART_SCHEMA}>"
@@ -254,6 +256,25 @@ class BookStore:
         """The result of a batch applied in ``version`` (default: the newest)."""
         return self.spark.read.parquet(f"{self.folder_of(version or self.newest())}/_results/{batch}")
 
+    def differences(self, older: str, newer: str) -> DataFrame:
+        """What differs between two versions, record by record.
+
+        Rows in parts that both versions read are equal, so only what one of them
+        has replaced or added is read.
+        """
+        old, new = self._parts(older), self._parts(newer)
+        found = [record_differences(name, self._apart(name, old[name], new[name]), self._apart(name, new[name], old[name])) for name in Book.TABLES]
+        return reduce(DataFrame.unionByName, found)
+
+    def _apart(self, name: str, parts: list[Part], others: list[Part]) -> DataFrame:
+        """The rows of ``parts`` that ``others`` doesn't hold in the same place."""
+        gaps = {part.path: part.gaps for part in others}
+        rows = self._frame(name, [part for part in parts if part.path not in gaps])
+        for part in parts:
+            if part.path in gaps and (left := lacking(gaps[part.path], part.gaps)):
+                rows = rows.unionByName(self._frame(name, [Part(part.path)]).filter(within(RANGE_IDS[name], left)))
+        return rows
+
     def rejects(self, batch: str, version: str | None = None) -> DataFrame:
         """What a batch applied in ``version`` (default: the newest) rejected, with the reasons."""
         return self.spark.read.parquet(f"{self.folder_of(version or self.newest())}/_rejects/{batch}")
