@@ -252,7 +252,7 @@ def test_pieces_are_the_best_paths_and_decode_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_vocabulary(path)
     short = ["the  internation", "über\n\nz 中🙂", "a" * 80 + " b", " x ", "one", "  ", "<s>"]
-    ids, scores, others = (c.to_pylist() for c in next(pieces._encode(vocabulary, pa.array(short), 3)))
+    ids, scores, others, _ = (c.to_pylist() for c in next(pieces._encode(vocabulary, pa.array(short), 3)))
     for text, own, score, further in zip(short, ids, scores, others):
         assert own == vocabulary.model.encode(text) and pieces.decode_ids(vocabulary, own) == text
         paths = []
