@@ -111,6 +111,8 @@ NUMBER_PREFIX = {
 }
 MAX_ATTEMPTS = 10
 HEX_DIGITS = 8
+#: So many values of ``seq`` have room for 16 attempts each among numbers of 8 digits.
+SEQ_SPAN = 1 << 28
 
 
 def prefix_col(kind: str, side: Column) -> Column:
@@ -119,13 +121,22 @@ def prefix_col(kind: str, side: Column) -> Column:
     return F.when(side == "sale", F.lit(NUMBER_PREFIX[(kind, "sale")])).otherwise(F.lit(NUMBER_PREFIX[(kind, "purchase")]))
 
 
-def candidate_number(attempt: int, salt: str = "") -> Column:
-    """A prefixed 8-hex-digit number derived from the row key and the attempt."""
-    key = F.concat_ws(
-        "|", F.col("kind"), F.coalesce(F.col("side"), F.lit("")), F.col("seq").cast("string"), F.lit(str(attempt)), F.lit(salt)
-    )
-    digits = F.upper(F.substring(F.sha2(key, 256), 1, HEX_DIGITS))
-    return F.concat(F.col("prefix"), F.lit("-"), digits)
+def scrambled(value: Column, key: str) -> Column:
+    """A 32-bit number that ``key`` alone gives for each 32-bit ``value``; different values never give the same.
+
+    A Feistel network: each round mixes one half into the other, which can be
+    undone whatever the mixing function is.
+    """
+    left, right = F.shiftright(value, 16).bitwiseAND(0xFFFF), value.bitwiseAND(0xFFFF)
+    for step in range(4):
+        left, right = right, left.bitwiseXOR(F.xxhash64(F.lit(f"{key}|{step}"), right).bitwiseAND(0xFFFF))
+    return F.shiftleft(left, 16).bitwiseOR(right)
+
+
+def candidate_number(attempt: int, key: str = "", place: str = "seq", lowest: int = 0) -> Column:
+    """A prefixed 8-hex-digit number; rows of a prefix never share one, whatever their places and attempts."""
+    value = F.col(place) - F.lit(lowest) + F.lit(attempt * SEQ_SPAN)
+    return F.concat(F.col("prefix"), F.lit("-"), F.lpad(F.hex(scrambled(value.cast("bigint"), key)), HEX_DIGITS, "0"))
 
 
 class NumberCollisionError(RuntimeError):
@@ -137,30 +148,37 @@ def assign_numbers(
 ) -> DataFrame:
     """Fresh numbers for ``requests`` (``kind, seq, side, prefix``), unique against ``taken``.
 
-    ``taken`` holds every number already in use (column ``number``).  Each
-    round derives one candidate per pending row; a candidate is lost when it
-    is taken or when a row with a smaller ``(kind, seq)`` drew the same one.
-    Only the losers retry, with the next attempt.  A row still pending after
-    ``max_attempts`` rounds fails the job.  Each round's results are
-    checkpointed so the plan stays short.
+    ``taken`` holds every number already in use (column ``number``).  A keyed
+    permutation of ``seq`` gives the digits, so new numbers can't collide with
+    each other, and only those that are taken need another attempt.  The key
+    follows the count of taken numbers, so a later batch with the same ``seq``
+    draws others.  A row still without a number after ``max_attempts`` fails the job.
     """
     from billframe.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(requests.sparkSession)
     pending = requests.select("kind", "seq", "side", "prefix")
+    low, high = pending.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return pending.withColumn("number", F.lit("")).select("kind", "seq", "side", "number")
+    if high - low >= SEQ_SPAN:
+        # Far apart: places take the part of seq.
+        pending = positions(pending, ["prefix"], "seq", name="_place").checkpoint()
+        if not pending.filter(F.col("_place") >= SEQ_SPAN).isEmpty():
+            raise NumberCollisionError(f"more than {SEQ_SPAN} new numbers of a kind at once")
+        low, place = 0, "_place"
+    else:
+        place = "seq"
     used = taken.select("number").filter(F.col("number").isNotNull()).distinct().withColumn("_taken", F.lit(True))
+    key = f"{salt}|{used.count()}"
     won_all = None
-    for attempt in range(1, max_attempts + 1):
-        cand = pending.withColumn("number", candidate_number(attempt, salt)).join(used, "number", "left")
-        free = F.col("_taken").isNull()
-        first = Window.partitionBy("number", free).orderBy("kind", "seq")
-        flagged = cand.withColumn("_won", free & (F.row_number().over(first) == 1)).drop("_taken").checkpoint()
-        won = flagged.filter("_won").select("kind", "seq", "side", "number")
+    for attempt in range(max_attempts):
+        drawn = pending.withColumn("number", candidate_number(attempt, key, place, low)).join(used, "number", "left").checkpoint()
+        won = drawn.filter(F.col("_taken").isNull()).select("kind", "seq", "side", "number")
         won_all = won if won_all is None else won_all.unionByName(won)
-        pending = flagged.filter(~F.col("_won")).select("kind", "seq", "side", "prefix")
+        pending = drawn.filter("_taken").drop("number", "_taken")
         if pending.isEmpty():
             return won_all
-        used = used.unionByName(won.select("number", F.lit(True).alias("_taken")))
     raise NumberCollisionError(f"{pending.count()} rows still collide after {max_attempts} attempts")
 
 

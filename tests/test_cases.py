@@ -296,15 +296,28 @@ def test_catalogue_batch_semantics(spark):
     assert sorted(r.reject_reason for r in res.rejects.collect()) == ["bad_price", "blank_name"]
 
 
+def test_ten_million_numbers_differ(spark):
+    rows = spark.range(2_500_000).select(F.lit("INV").alias("prefix"), F.col("id").alias("seq"))
+    numbers = rows.select(F.explode(F.array(*[keys.candidate_number(attempt, "key") for attempt in range(4)])).alias("number"))
+    assert numbers.distinct().count() == 10_000_000
+
+
+def test_numbers_of_far_apart_rows_differ(spark):
+    reqs = spark.createDataFrame([("doc", s, "sale", "INV") for s in (-5, 0, 1 << 28, 1 << 40)], "kind string, seq bigint, side string, prefix string")
+    got = keys.assign_numbers(reqs, spark.createDataFrame([], "number string")).collect()
+    assert {r.seq for r in got} == {-5, 0, 1 << 28, 1 << 40} and len({r.number for r in got}) == 4
+
+
 def test_numbers_retry_collisions_and_fail_after_ten(spark):
     reqs = spark.createDataFrame([("doc", 1, "sale", "INV"), ("doc", 2, "sale", "INV")], "kind string, seq bigint, side string, prefix string")
     base = reqs.select("kind", "seq", "side", "prefix")
-    first = [r.number for r in base.withColumn("number", keys.candidate_number(1)).collect()]
+    # The key of the draw follows the count of taken numbers: one here, ten below.
+    first = [r.number for r in base.withColumn("number", keys.candidate_number(0, "|1", lowest=1)).collect()]
     got = keys.assign_numbers(reqs, spark.createDataFrame([(first[0],)], "number string"))
     numbers = {r.seq: r.number for r in got.collect()}
     assert numbers[1] != first[0] and numbers[2] == first[1]
     assert all(n.startswith("INV-") and len(n) == 12 and n[4:] == n[4:].upper() for n in numbers.values())
-    every = [base.withColumn("number", keys.candidate_number(a)).filter(F.col("seq") == 1) for a in range(1, 11)]
+    every = [base.withColumn("number", keys.candidate_number(a, "|10", lowest=1)).filter(F.col("seq") == 1) for a in range(10)]
     taken = every[0]
     for e in every[1:]:
         taken = taken.unionByName(e)
