@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,7 +68,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+#: Folders given out inside of ``temporary_work_dirs``, for each block that is open.
+_given: list[list[str]] = []
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder below the shared folder, unique to this run; Spark creates it on writing."""
-    root = shared_dir(spark)
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if _given:
+        _given[-1].append(folder)
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, on whatever file system it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_work_dirs(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``new_work_dir`` gives out within the block, once it has ended well.
+
+    For blocks that write their result elsewhere: nothing read lazily from those
+    folders may be used afterwards.  After an error they stay.
+    """
+    _given.append([])
+    try:
+        yield
+    except BaseException:
+        _given.pop()
+        raise
+    for folder in _given.pop():
+        remove_folder(spark, folder)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from billframe.llm import jaccard, mixing, pieces, quality_classifier, quality_rules
-from billframe.session import new_work_dir
+from billframe.session import new_work_dir, remove_folder, temporary_work_dirs
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written to the shared folder before the next stage."""
+    """Apply all stages to the documents; each result is written to the shared folder before the next stage.
+
+    What a stage needed on the way, and the result of the stage before it, are removed then.
+    """
     folder = new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        with temporary_work_dirs(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/stage-{number}")
+        docs = spark.read.parquet(f"{folder}/stage-{number}")
+        if number:
+            remove_folder(spark, f"{folder}/stage-{number - 1}")
     return docs
