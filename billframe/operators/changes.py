@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billframe.functions.dates import iso_date
@@ -37,8 +37,8 @@ from billframe.operators.keys import (
 )
 from billframe.operators.ordering import dedupe_by, running_sum
 from billframe.operators.posting import expense_postings, post_expenses, posting_changes
-from billframe.operators.pricing import line_sums, price_lines
-from billframe.operators.settlement import SETTLING_TAGS, restrict_to_docs, settled_amounts, settlements
+from billframe.operators.pricing import line_sums
+from billframe.operators.settlement import restrict_to_docs, settled_amounts, settlements
 from billframe.functions import sqltext as q
 from billframe.operators.clean import CLEAN_ITEMS_SQL, CLEAN_PARTIES_SQL, EXPLODED_CTE
 from billframe.schemas import (
