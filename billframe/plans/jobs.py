@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billframe.functions.dates import iso_date, text_window
 from billframe.operators import (
-    accounts, changes, clean, duplicates, forecast, inventory, keys, periods, posting, pricing, restated, search, settlement, statement,
+    accounts, changes, clean, duplicates, forecast, inventory, keys, merging, periods, posting, pricing, restated, search, settlement, statement,
     upkeep, vat,
 )
 from billframe.functions.text import is_blank
@@ -481,6 +481,16 @@ def merge_duplicate_parties_job(spark: SparkSession, path: str, store_root: str
     )
 
 
+def merge_books(spark: SparkSession, path: str, incoming: Book, store_root: str | None = None) -> DataFrame:
+    """Take all records of another book into this one and list the balances of its documents as they are now.
+
+    ``BookStore.result("merge_books")`` tells which old id became which new one.
+    """
+    store = BookStore(spark, store_root or new_work_dir(spark, "book-store"))
+    became = publish_changes(spark, path, store.root, "merge_books", lambda book: merging.merge_books(book, incoming))
+    return merging.merged_documents(became, Book.from_tables(store.read()))
+
+
 def _ingest(book: Book, forms: DataFrame) -> changes.ChangeResult:
     code = default_currency_code(book)
     return changes.ingest_documents(forms, book.headers, book.lines, book.parties, book.items, code)
