@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from billframe.plans import jobs
+from billframe.schemas import VERSION_SCHEMAS
 from billframe.sources.book import table_path
+from billframe.streaming import jobs as streams
 
 
 def split_table(src_root: str, name: str, order_col: str, parts: int, dest: str, repeat: bool = True) -> list[str]:
@@ -69,6 +71,24 @@ def test_payment_stream_equals_batch(spark, sf_small):
     same(got, jobs.post_payment_requests_job(spark, sf_small), got.columns)
 
 
+def test_payment_stream_goes_on_from_totals(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(streams, "EPOCHS_PER_TOTAL", 2)
+    used = []
+
+    def noted(sink, epoch, commits, read=streams.applied_before):
+        rows = read(sink, epoch, commits)
+        used.append((sink, len({f.split("/epoch=")[1].split("/")[0] for f in rows.inputFiles()})))
+        return rows
+
+    monkeypatch.setattr(streams, "applied_before", noted)
+    got = run_in_two_phases(spark, sf_small, "payment_requests", "seq", jobs.stream_payment_requests_job)
+    same(got, jobs.post_payment_requests_job(spark, sf_small), got.columns)
+    # However many micro-batches there were, each reads the last totals and at most one later table.
+    assert len(used) == 5 and max(n for _, n in used) <= 2
+    ids = used[-1][0].read("ledger_rows", VERSION_SCHEMAS["cash_ledger"]).select("id")
+    assert ids.count() == ids.distinct().count() == got.filter("status = 'posted'").count()
+
+
 def test_document_stream_equals_batch(spark, sf_small):
     got = run_in_two_phases(spark, sf_small, "doc_submissions", "seq", jobs.stream_document_ingest_job)
     want = jobs.ingest_documents_job(spark, sf_small)
