@@ -19,19 +19,22 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from billframe.llm.words import span_hashes, text_chunks
+from billframe.llm.words import CHUNK_BYTES, span_hashes, text_chunks
 
 #: Words of more bytes than this are searched one by one.
 _LONG = 64
 _SLOT_BITS = 19
+#: Segmentations of each text unless asked otherwise, as many as the sentencepiece command line gives.
+N_BEST = 10
 _SPACE = "▁"
 
 
@@ -199,9 +202,11 @@ class Vocabulary:
             ids, score = np.concatenate([ids, table[data[spelled]]]), np.concatenate([score, np.full(len(spelled), self.byte_score)])
         # Edges by the place in the word where they end, then by length, so that each step has one edge for a node.
         ends = begin + width - np.repeat(borders[:-1], sizes)[begin]
-        order = np.lexsort((width, ends))
-        begin, width, ids, score, ends = begin[order], width[order].astype(np.int64), ids[order], score[order], ends[order]
-        steps = np.flatnonzero(np.diff(ends * (self.longest + 1) + width, prepend=-1))
+        step = ends * (self.longest + 1) + width
+        # Numbers of 16 bits are sorted without comparing them.
+        order = np.argsort(step.astype(np.uint16) if (_LONG + 1) * (self.longest + 1) < 1 << 16 else step, kind="stable")
+        begin, width, ids, score = begin[order], width[order].astype(np.int64), ids[order], score[order]
+        steps = np.flatnonzero(np.diff(step[order], prepend=-1))
         for lo, hi in zip(steps, np.append(steps[1:], len(begin))):
             source = node[begin[lo:hi]]
             target = source + width[lo]
@@ -239,6 +244,45 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def _cheapest(words: list[int], gaps: list[float], paths_of: Callable[[int], list], n: int) -> list[tuple[float, dict[int, tuple[int, ...]]]]:
+    """The ``n`` best choices of paths for words, best first: what each loses against the best one, and the words it changes.
+
+    ``words`` come in the order of their ``gaps``, the loss of their second best path.
+    """
+    ranked: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
+    for at, gap in zip(words, gaps):
+        least = ranked[-1][0] if len(ranked) == n else -np.inf
+        if -gap <= least:
+            break
+        (top, _), *others = paths_of(at)
+        found = [(cost, edits, None) for cost, edits in ranked]
+        for cost, edits in ranked:
+            for score, path in others:
+                if cost + score - top <= least:
+                    break
+                found.append((cost + score - top, edits, path))
+        found.sort(key=itemgetter(0), reverse=True)
+        ranked = [(cost, edits if path is None else edits | {at: path}) for cost, edits, path in found[:n]]
+    return ranked
+
+
+def _differing(a: np.ndarray, a_edges: np.ndarray, b: np.ndarray, b_edges: np.ndarray) -> np.ndarray:
+    """The numbers of those lists that are not equal in ``a`` and ``b``."""
+    sizes = np.diff(a_edges)
+    equal = sizes == np.diff(b_edges)
+    kept = np.repeat(equal, sizes)
+    shift = np.repeat((b_edges - a_edges)[:-1], sizes)
+    at = np.flatnonzero(kept)
+    wrong = np.zeros(len(a), bool)
+    wrong[at] = a[at] != b[at + shift[at]]
+    total = np.concatenate([[0], np.cumsum(wrong)])
+    return np.flatnonzero(~equal | (total[a_edges[1:]] > total[a_edges[:-1]]))
+
+
+def _lists(sizes: list[int], values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), values)
+
+
 def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]:
     """Per chunk of texts: ids, their score, the further segmentations, and whether decoding the ids gives the text."""
     given = [t or "" for t in column.to_pylist()]
@@ -246,7 +290,7 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
     kept = np.array([a.removeprefix(" ") == b for a, b in zip(normal, given)], bool)
     normalised = pa.array(normal, pa.string())
     searched: dict[bytes, list] = {}
-    for lo, hi, texts in text_chunks(normalised):
+    for lo, hi, texts in text_chunks(normalised, limit=2 * CHUNK_BYTES):
         data = texts.data
         space = data == 0x20
         begins = np.zeros(len(data), bool)
@@ -263,12 +307,11 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
         moved: dict[int, list[int]] = {}
         if vocabulary.merges:
             found = vocabulary.merged([words[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])])
+            merged = np.fromiter(chain.from_iterable(found), np.int32)
+            merged_edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
             if n > 1:
-                every, bounds = ids.tolist(), edges.tolist()
-                paths = map(every.__getitem__, map(slice, bounds[:-1], bounds[1:]))
-                moved = {i: path for i, (own, path) in enumerate(zip(found, paths)) if own != path}
-            ids = np.fromiter(chain.from_iterable(found), np.int32)
-            edges = np.concatenate([[0], np.cumsum([len(own) for own in found], dtype=np.int64)])
+                moved = {i: ids[edges[i] : edges[i + 1]].tolist() for i in _differing(ids, edges, merged, merged_edges).tolist()}
+            ids, edges = merged, merged_edges
         counts = np.diff(edges)[which]
         places = np.concatenate([[0], np.cumsum(counts)])
         flat = ids[np.repeat(edges[:-1][which] - places[:-1], counts) + np.arange(places[-1])]
@@ -288,7 +331,7 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
             yield encoded, pa.array(total), pa.array([[]] * (hi - lo), _OTHERS), pa.array(restored)
             continue
         sums = np.concatenate([[0], np.cumsum(scores[which])])
-        best = sums[bounds[1:]] - sums[bounds[:-1]]
+        best = (sums[bounds[1:]] - sums[bounds[:-1]]).tolist()
 
         def paths_of(at: int) -> list[tuple[float, tuple[int, ...]]]:
             word = data[starts[at] : ends[at]].tobytes()
@@ -296,35 +339,42 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
                 searched[word] = vocabulary.best_paths(word, n)
             return searched[word]
 
-        others = []
-        edges_at, words_at = places.tolist(), which.tolist()
         owner = np.repeat(np.arange(hi - lo), np.diff(bounds))
-        order = np.lexsort((gaps[which], owner))
-        elsewhere = np.flatnonzero(np.isin(which, np.fromiter(moved, np.int64, len(moved))))
+        ranks = np.unique(gaps, return_inverse=True)[1]
+        order = np.argsort(owner * len(gaps) + ranks[which], kind="stable")
+        differs = np.zeros(len(sizes), bool)
+        differs[list(moved)] = True
+        elsewhere = np.flatnonzero(differs[which])
+        borders_elsewhere = np.searchsorted(elsewhere, bounds).tolist()
+        of_text, costs, n_edits, edited, new_ids = [], [], [], [], []
         for i in range(hi - lo):
-            # Edits by the word that they change; the best path differs from the encoding in the words that merges split otherwise.
-            differing = elsewhere[slice(*np.searchsorted(elsewhere, bounds[i : i + 2]))].tolist()
-            ranked = [(0.0, {at: moved[words_at[at]] for at in differing})]
-            for at in order[bounds[i] : bounds[i + 1]][: n - 1].tolist():
-                if gaps[which[at]] == np.inf:
-                    break
-                paths = paths_of(at)
-                ranked += [(cost + s - paths[0][0], edits | {at: p}) for cost, edits in ranked for s, p in paths[1:]]
-                ranked = sorted(ranked, key=lambda r: -r[0])[:n]
-            further = []
-            for cost, edits in ranked:
-                if len(further) == n - 1:
+            # The best path differs from the encoding in the words that merges split otherwise; the next ones in some more.
+            own = elsewhere[borders_elsewhere[i] : borders_elsewhere[i + 1]].tolist()
+            differing = dict(zip(own, map(moved.__getitem__, which[own].tolist()))) if own else {}
+            nearest = order[bounds[i] : bounds[i + 1]][: n - 1]
+            further = 0
+            for cost, edits in _cheapest(nearest.tolist(), gaps[which[nearest]].tolist(), paths_of, n):
+                if further == n - 1:
                     break
-                changed = []
-                for at, path in sorted(edits.items()):
-                    place, end = edges_at[at], edges_at[at + 1]
-                    # Words of the best path differ anyway; those searched for others can lead back to the encoding.
-                    if path is moved.get(words_at[at]) or flat[place:end].tolist() != list(path):
-                        changed.append({"place": place - edges_at[bounds[i]], "count": end - place, "ids": path})
+                changed = differing | edits
+                for at, path in edits.items():
+                    # A path of a word can lead back to its encoding.
+                    if flat[places[at] : places[at + 1]].tolist() == list(path):
+                        del changed[at]
                 if changed:
-                    further.append({"score": float(best[i] + cost), "edits": changed})
-            others.append(further)
-        yield encoded, pa.array(total), pa.array(others, _OTHERS), pa.array(restored)
+                    words_changed = sorted(changed)
+                    edited += words_changed
+                    new_ids += map(changed.__getitem__, words_changed)
+                    n_edits.append(len(words_changed))
+                    costs.append(best[i] + cost)
+                    further += 1
+            of_text.append(further)
+        at = np.array(edited, np.int64)
+        place = places[at] - places[bounds[owner[at]]]
+        ids_of_edits = _lists(list(map(len, new_ids)), pa.array(np.fromiter(chain.from_iterable(new_ids), np.int32)))
+        edits = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(counts[at].astype(np.int32)), ids_of_edits], ["place", "count", "ids"])
+        others = _lists(of_text, pa.StructArray.from_arrays([pa.array(costs, pa.float64()), _lists(n_edits, edits)], ["score", "edits"]))
+        yield encoded, pa.array(total), others, pa.array(restored)
         if len(searched) > 200_000:
             searched.clear()
 
@@ -333,7 +383,7 @@ _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.str
 _OTHERS_SQL = "array<struct<score:double,edits:array<struct<place:int,count:int,ids:array<int>>>>>"
 
 
-def encode_documents(docs: DataFrame, model_path: str, n: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, n: int = N_BEST) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``ids``, ``score``, ``others`` and ``restored`` of every row.
 
     ``ids`` is the segmentation that the model defines: of a unigram model the
@@ -348,7 +398,7 @@ def encode_documents(docs: DataFrame, model_path: str, n: int = 2) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model_path)
-        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
             at = 0
             for ids, score, others, restored in _encode(vocabulary, batch.column(1), n):
                 columns = [batch.column(0)[at : at + len(ids)], ids.value_lengths().cast(pa.int64()), ids, score, others, restored]
@@ -377,6 +427,6 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def segment_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as piece ids, each with the best alternative, decoded again to see that nothing was lost."""
+    """All documents as piece ids, each with its next best segmentations, decoded again to see that nothing was lost."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)

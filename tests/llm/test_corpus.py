@@ -271,6 +271,15 @@ def test_pieces_are_the_best_paths_and_decode_to_the_text(docs, texts):
     assert pieces.encode_documents(docs.limit(0), path).count() == 0
 
 
+def test_each_text_comes_with_its_next_best_segmentations(spark, sf_small):
+    rows = pieces.segment_documents(spark, sf_small).where("n_pieces > 20").limit(50).collect()
+    assert rows and all(len(r.others) == pieces.N_BEST - 1 >= 9 for r in rows)
+    for r in rows:
+        scores = [o.score for o in r.others]
+        assert scores == sorted(scores, reverse=True)
+        assert len({str(o.edits) for o in r.others}) == len(scores)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, sf_mid):
     return spark.read.parquet(f"{sf_mid}/documents.parquet"), spark.read.parquet(f"{sf_mid}/labels.parquet")
