@@ -26,5 +26,6 @@ def test_pipeline_drops_repeats_and_junk_and_leaves_one_table(spark, tmp_path):
     got = result.collect()
     assert {x.doc_id for x in got} <= set(range(30)) and len({x.doc_id for x in got}) >= 20
     assert all(x.restored and x.n_pieces == len(x.ids) > 0 for x in got)
+    assert all(len(x.others) == 9 for x in got)
     made = [f for f in set(os.listdir(shared_dir(spark))) - before if f.startswith(("corpus-", "rows-"))]
     assert len(made) == 1 and os.listdir(os.path.join(shared_dir(spark), made[0])) == ["stage-4"]
