@@ -62,3 +62,13 @@ def test_running_sum_windows_are_chunked(spark):
     windows = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[[^\n]*\]\nArguments: ([^\n]*)", text)
     inner = [w for w in windows if "currentrow" in w]
     assert inner and all("_chunk" in w for w in inner)
+
+
+def test_statement_lines_are_searched_once(spark, sf_small):
+    from billframe.operators.statement import match_statement
+
+    book = jobs.book_of(spark, sf_small)
+    # A made-up line of a bank statement.
+    lines = spark.createDataFrame([(1, "paid inv 1, thank you", None)], "seq bigint, text string, amount decimal(18,2)")
+    text = plan(match_statement(lines, book.headers, book.lines, book.ledger))
+    assert "Exchange" in text and "Generate" not in text
