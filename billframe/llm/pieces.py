@@ -33,6 +33,12 @@ from billframe.llm.words import CHUNK_BYTES, span_hashes, text_chunks
 #: Words of more bytes than this are searched one by one.
 _LONG = 64
 _SLOT_BITS = 19
+#: Bytes of distinct words that are searched at once; each takes some 150 bytes of tables.
+_BLOCK_BYTES = 256 << 10
+#: Words whose further paths are remembered, some 2 KB each.
+_SEARCHED = 20_000
+#: Changed words after which the alternatives found so far are handed on.
+_BLOCK_EDITS = 1 << 17
 #: Segmentations of each text unless asked otherwise, as many as the sentencepiece command line gives.
 N_BEST = 10
 _SPACE = "▁"
@@ -119,10 +125,13 @@ class Vocabulary:
         ends = np.cumsum(sizes)
         return self._bytes[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._begins[ids] - ends + sizes, sizes)], ends
 
-    def merged(self, words: list[bytes]) -> list[list[int]]:
-        """The library's ids of single words, each with the space before it, which the library adds by itself."""
+    def merged(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of many words, and their borders.  Each has the space before it, which the library adds by itself."""
+        words = [data[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])]
         found = self.model.encode([w.decode().removeprefix(" ") for w in words], num_threads=1)
-        return [ids or [self.pieces[w][0]] for ids, w in zip(found, words)]
+        found = [ids or [self.pieces[w][0]] for ids, w in zip(found, words)]
+        edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        return np.fromiter(chain.from_iterable(found), np.int32, edges[-1]), edges
 
     def edges(self, word: bytes) -> list[list[tuple[int, int, float]]]:
         """For each place in a word, the pieces that end there: (begin, id, score)."""
@@ -266,6 +275,19 @@ def _cheapest(words: list[int], gaps: list[float], paths_of: Callable[[int], lis
     return ranked
 
 
+def _in_blocks(work: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]], data: np.ndarray, borders: np.ndarray) -> list[np.ndarray]:
+    """What ``work`` (ids of all words, their borders, and values per word) gives for many words, done for a block of them at a time."""
+    parts, at = [], 0
+    while at < len(borders) - 1 or not parts:
+        to = max(min(at + 1, len(borders) - 1), int(np.searchsorted(borders, borders[at] + _BLOCK_BYTES, "right")) - 1)
+        parts.append(work(data[borders[at] : borders[to]], borders[at : to + 1] - borders[at]))
+        at = to
+    ids, edges, *values = zip(*parts)
+    begins = np.cumsum([0, *map(len, ids)])
+    edges = np.concatenate([[0], *(e[1:] + begin for e, begin in zip(edges, begins))])
+    return [np.concatenate(ids), edges, *map(np.concatenate, values)]
+
+
 def _differing(a: np.ndarray, a_edges: np.ndarray, b: np.ndarray, b_edges: np.ndarray) -> np.ndarray:
     """The numbers of those lists that are not equal in ``a`` and ``b``."""
     sizes = np.diff(a_edges)
@@ -303,12 +325,10 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
         borders = np.concatenate([[0], np.cumsum(sizes)])
         words = data[np.repeat(starts[first] - borders[:-1], sizes) + np.arange(borders[-1])]
         if n > 1 or not vocabulary.merges:
-            ids, edges, scores, gaps = vocabulary.segment(words, borders)
+            ids, edges, scores, gaps = _in_blocks(vocabulary.segment, words, borders)
         moved: dict[int, list[int]] = {}
         if vocabulary.merges:
-            found = vocabulary.merged([words[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])])
-            merged = np.fromiter(chain.from_iterable(found), np.int32)
-            merged_edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+            merged, merged_edges = _in_blocks(vocabulary.merged, words, borders)
             if n > 1:
                 moved = {i: ids[edges[i] : edges[i + 1]].tolist() for i in _differing(ids, edges, merged, merged_edges).tolist()}
             ids, edges = merged, merged_edges
@@ -319,14 +339,12 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
         encoded = pa.ListArray.from_arrays(pa.array(places[bounds].astype(np.int32)), pa.array(flat))
         sums = np.concatenate([[0], np.cumsum(vocabulary.score_of[flat])])
         total = sums[places[bounds[1:]]] - sums[places[bounds[:-1]]]
-        decoded, stops = vocabulary.spelled(flat)
-        stops = np.concatenate([[0], stops])[places[bounds]]
-        restored = kept[lo:hi] & (np.diff(stops) == np.diff(texts.offsets))
-        if len(decoded) == len(data):
-            wrong = np.concatenate([[0], np.cumsum(decoded != data)])
-            restored &= wrong[texts.offsets[1:]] == wrong[texts.offsets[:-1]]
-        else:
-            restored &= [np.array_equal(decoded[a:b], data[c:d]) for a, b, c, d in zip(stops[:-1], stops[1:], texts.offsets[:-1], texts.offsets[1:])]
+        # A text comes back if all its words do.
+        decoded, stops = vocabulary.spelled(ids)
+        lost = np.zeros(len(sizes), bool)
+        lost[_differing(decoded, np.concatenate([[0], stops])[edges], words, borders)] = True
+        n_lost = np.concatenate([[0], np.cumsum(lost[which])])[bounds]
+        restored = kept[lo:hi] & (n_lost[1:] == n_lost[:-1])
         if n == 1:
             yield encoded, pa.array(total), pa.array([[]] * (hi - lo), _OTHERS), pa.array(restored)
             continue
@@ -346,6 +364,7 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
         differs[list(moved)] = True
         elsewhere = np.flatnonzero(differs[which])
         borders_elsewhere = np.searchsorted(elsewhere, bounds).tolist()
+        done = 0
         of_text, costs, n_edits, edited, new_ids = [], [], [], [], []
         for i in range(hi - lo):
             # The best path differs from the encoding in the words that merges split otherwise; the next ones in some more.
@@ -369,14 +388,18 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
                     costs.append(best[i] + cost)
                     further += 1
             of_text.append(further)
-        at = np.array(edited, np.int64)
-        place = places[at] - places[bounds[owner[at]]]
-        ids_of_edits = _lists(list(map(len, new_ids)), pa.array(np.fromiter(chain.from_iterable(new_ids), np.int32)))
-        edits = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(counts[at].astype(np.int32)), ids_of_edits], ["place", "count", "ids"])
-        others = _lists(of_text, pa.StructArray.from_arrays([pa.array(costs, pa.float64()), _lists(n_edits, edits)], ["score", "edits"]))
-        yield encoded, pa.array(total), others, pa.array(restored)
-        if len(searched) > 200_000:
-            searched.clear()
+            if len(edited) < _BLOCK_EDITS and i + 1 < hi - lo:
+                continue
+            at = np.array(edited, np.int64)
+            place = places[at] - places[bounds[owner[at]]]
+            ids_of_edits = _lists(list(map(len, new_ids)), pa.array(np.fromiter(chain.from_iterable(new_ids), np.int32)))
+            edits = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(counts[at].astype(np.int32)), ids_of_edits], ["place", "count", "ids"])
+            others = _lists(of_text, pa.StructArray.from_arrays([pa.array(costs, pa.float64()), _lists(n_edits, edits)], ["score", "edits"]))
+            yield encoded[done : i + 1], pa.array(total[done : i + 1]), others, pa.array(restored[done : i + 1])
+            done = i + 1
+            of_text, costs, n_edits, edited, new_ids = [], [], [], [], []
+            if len(searched) > _SEARCHED:
+                searched.clear()
 
 
 _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("place", pa.int32()), ("count", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -248,6 +249,19 @@ def test_neighbours_are_found_among_uneven_vectors(spark, kind):
     assert hits >= 0.9 * 20 * 200
 
 
+def test_piece_encoding_needs_little_memory_and_hands_results_on_in_small_parts():
+    vocabulary = pieces.load_vocabulary(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    texts = pa.array([prose(i, 300) for i in range(1000)])
+    tracemalloc.start()
+    try:
+        parts = [(len(ids), others.nbytes) for ids, _, others, _ in pieces._encode(vocabulary, texts, pieces.N_BEST)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(n for n, _ in parts) == len(texts)
+    assert max(size for _, size in parts) < 8e6 and peak < 150e6
+
+
 def test_pieces_are_the_best_paths_and_decode_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_vocabulary(path)
