@@ -8,12 +8,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from billframe.operators import changes, duplicates, restated, settlement, statement, vat
-from billframe.operators.differences import record_differences
+from billframe.operators.differences import differing_records, record_differences
 from billframe.operators.groups import connected_groups
 from billframe.plans import jobs
 from billframe.sources.book import Book, load_book, read_input
 from billframe.sources.parts import lacking
-from billframe.sources.versions import BookStore
+from billframe.sources.versions import BookStore, _without
 from tests.books import CREATED, D, book, frame, header, line, receipt
 
 SWAPPED = {"added": "removed", "removed": "added", "changed": "changed"}
@@ -115,3 +115,24 @@ def test_a_line_takes_the_trimmed_catalogue_value(spark):
     form = {"seq": 1, "action": "create", "side": "sale", "item_id": ["1"], "item_name": [" "], "quantity": [""], "unit": [""], "price": [""], "vat_pct": [""], "submitted_at": CREATED}
     got = explode_lines(doc_forms(frame(spark, "doc_submissions", [form])), items).first()
     assert (got.item_name, got.unit, got.price) == ("Bolt", "box", D(2))
+
+
+def test_removing_rows_shuffles_them_once_and_keeps_those_without_a_key(spark):
+    rows = spark.createDataFrame([("sale", 1, "a"), ("sale", 1, "b"), ("purchase", 1, "c"), (None, 1, "d"), ("sale", None, "e"), ("sale", 2, None)], "side string, doc_id long, text string")
+    keys = spark.createDataFrame([("sale", 1), ("sale", 1), (None, 1), ("sale", None), ("sale", 7)], "side string, doc_id long")
+    kept = _without(rows, keys, "doc_id")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert kept.schema.names == rows.schema.names
+    assert {r.text for r in kept.collect()} == {"c", "d", "e", None} and kept.count() == 4
+
+
+def test_records_that_differ_are_found_without_shuffling_their_values(spark):
+    schema = "side string, id long, name string, note string, amount decimal(18,2)"
+    old = spark.createDataFrame([("sale", 1, "a", None, D("1")), ("sale", 2, None, "b", D("2")), ("sale", 3, "c", "c", None), ("sale", None, "x", "x", None)], schema)
+    new = spark.createDataFrame([("sale", 1, "a", None, D("1.00")), ("sale", 2, "b", None, D("2")), ("purchase", 3, "c", "c", None), ("sale", None, "x", "x", None)], schema)
+    found = differing_records("t", old, new)
+    want = record_differences("t", old, new).drop("changed_columns")
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect())) and found.count() == 5
+    shuffled = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert shuffled and not any("name#" in line or "note#" in line for line in shuffled)
