@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from billframe.operators import changes, duplicates, restated, settlement, statement, vat
+from billframe.operators import changes, chosen, duplicates, posting, restated, settlement, statement, vat
 from billframe.operators.differences import differing_records, record_differences
 from billframe.operators.groups import connected_groups
 from billframe.plans import jobs
@@ -127,6 +127,45 @@ def test_removing_rows_shuffles_them_once_and_keeps_those_without_a_key(spark):
     assert {r.text for r in kept.collect()} == {"c", "d", "e", None} and kept.count() == 4
 
 
+def test_removing_few_rows_shuffles_none(spark):
+    rows = spark.createDataFrame([("sale", 1, "a"), ("sale", 1, "b"), ("purchase", 1, "c"), (None, 1, "d"), ("sale", None, "e"), ("sale", 2, None)], "side string, doc_id long, text string")
+    keys = spark.createDataFrame([("sale", 1), ("sale", 1), (None, 1), ("sale", None), ("sale", 7)], "side string, doc_id long")
+    kept = _without(rows, keys, "doc_id", few=True)
+    assert "partitioning(" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [r.text for r in kept.collect()] == ["c", "d", "e", None]
+
+
+def test_changes_of_few_documents_do_not_shuffle_the_book(spark, monkeypatch):
+    headers = [header("sale", i) for i in range(1, 6)] + [header("purchase", 1)]
+    b = book(
+        spark, headers, [line("sale", i, i, 2, 10, 20) for i in range(1, 6)] + [line("purchase", 1, 1, 1, 5, 0)],
+        [receipt(1, 1, 4), receipt(2, 1, 5), receipt(3, 2, 6), receipt(4, 9, 1)],
+    )
+    forms = frame(spark, "doc_submissions", [
+        {"seq": seq, "action": action, "side": side, "doc_id": doc_id, "doc_number": "SAL-00000002", "doc_date": "2024-02-01", "submitted_at": CREATED}
+        for seq, action, side, doc_id in ((1, "delete", "sale", 1), (2, "delete", "sale", 1), (3, "delete", "purchase", 7), (4, "edit", "sale", 2), (5, "edit", "sale", 3), (6, "edit", "sale", 8))
+    ])
+    requests = frame(spark, "payment_requests", [{"seq": 1, "side": "sale", "doc_id": "1", "method_id": "1", "amount": "100", "submitted_at": CREATED}])
+    ids = spark.createDataFrame([(1,), (3,), (77,)], "id long")
+
+    def outcome():
+        results = [
+            changes.delete_documents(forms, b.headers, b.lines, b.ledger),
+            changes.edit_documents(forms, b.headers, b.lines, b.ledger, b.parties, b.items, "TRY"),
+            changes.delete_transactions(b.ledger, b.headers, b.lines, ids),
+        ]
+        posted = posting.post_payment_requests(requests, b.headers, b.lines, b.ledger, b.methods, "TRY", "2024-03-01")
+        frames = [df for r in results for df in (r.summary, r.rejects, *r.added.values(), *r.removed.values())] + [posted.results, posted.ledger_rows]
+        return [sorted(map(str, df.collect())) for df in frames], results[0].summary._jdf.queryExecution().optimizedPlan().toString()
+
+    few, plan = outcome()
+    monkeypatch.setattr(chosen, "MOST_KEYS", 0)
+    many, other_plan = outcome()
+    assert few == many
+    assert "strategy=broadcast" in plan and "strategy=broadcast" not in other_plan
+    assert "lines_removed=1, ledger_rows_kept=2" in few[0][0] and len(few[0]) == 1
+
+
 def test_records_that_differ_are_found_without_shuffling_their_values(spark):
     schema = "side string, id long, name string, note string, amount decimal(18,2)"
     old = spark.createDataFrame([("sale", 1, "a", None, D("1")), ("sale", 2, None, "b", D("2")), ("sale", 3, "c", "c", None), ("sale", None, "x", "x", None)], schema)
