@@ -6,9 +6,10 @@ to every place.  These scores are exact heuristics for an A-star search from the
 end back to the begin, which therefore finds paths in the order of their score.
 
 No piece goes on after a word has ended, so the lattice of a text falls apart into
-those of its words.  The forward pass runs for all distinct words of many texts at
-once.  The search is needed only for the words of a text in which another path
-costs least, since the next best paths of the text differ from the best one there.
+those of its words.  The forward pass runs for many distinct words at once, and
+words met before are remembered.  The search is needed only for the words of a text
+in which another path costs least, since the next best paths of the text differ from
+the best one there.
 
 A BPE model defines one segmentation by its merges.  That one, as the
 sentencepiece library gives it, is the text's encoding then, and the lattice gives
@@ -21,7 +22,7 @@ import heapq
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, count, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -35,8 +36,12 @@ _LONG = 64
 _SLOT_BITS = 19
 #: Bytes of distinct words that are searched at once; each takes some 150 bytes of tables.
 _BLOCK_BYTES = 256 << 10
-#: Words whose further paths are remembered, some 2 KB each.
-_SEARCHED = 20_000
+#: Words that the sentencepiece library gets at once.
+_LINE_WORDS = 64
+#: Pieces of distinct words whose encodings are remembered, some 25 bytes each.
+_KNOWN = 1 << 21
+#: Pieces in the further paths that are remembered, some 40 bytes each.
+_SEARCHED = 1 << 19
 #: Changed words after which the alternatives found so far are handed on.
 _BLOCK_EDITS = 1 << 17
 #: Segmentations of each text unless asked otherwise, as many as the sentencepiece command line gives.
@@ -84,6 +89,11 @@ class Vocabulary:
         self._bytes = np.frombuffer(b"".join(self.bytes_of), np.uint8)
         self._sizes = np.array([len(b) for b in self.bytes_of])
         self._begins = np.cumsum(self._sizes) - self._sizes
+        self._words: dict[int, _Words] = {}
+
+    def words(self, n: int) -> _Words:
+        """The words that have been met when ``n`` segmentations were asked for."""
+        return self._words.setdefault(n, _Words(self, n))
 
     def _build_table(self, texts: list[bytes], ids: list[int], scores: np.ndarray) -> None:
         """Two tables of hash slots; a piece whose slot is taken in the first one lies in the second."""
@@ -127,11 +137,21 @@ class Vocabulary:
 
     def merged(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The library's ids of many words, and their borders.  Each has the space before it, which the library adds by itself."""
-        words = [data[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])]
-        found = self.model.encode([w.decode().removeprefix(" ") for w in words], num_threads=1)
-        found = [ids or [self.pieces[w][0]] for ids, w in zip(found, words)]
-        edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
-        return np.fromiter(chain.from_iterable(found), np.int32, edges[-1]), edges
+        n = len(borders) - 1
+        # No piece crosses a border, so words are encoded in lines; spaces alone would run into the next word.
+        blank = np.flatnonzero(data[borders[1:] - 1] == 0x20)
+        for cuts in (np.unique(np.concatenate([np.arange(0, n, _LINE_WORDS), blank, blank + 1, [n]])), np.arange(n + 1)):
+            lines = [data[a:b].tobytes() for a, b in pairwise(borders[cuts].tolist())]
+            found = self.model.encode([line.decode().removeprefix(" ") for line in lines], num_threads=1)
+            found = [ids or [self.pieces[line][0]] for ids, line in zip(found, lines)]
+            edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+            ids = np.fromiter(chain.from_iterable(found), np.int32, edges[-1])
+            ends = np.concatenate([[0], np.cumsum(self._sizes[ids])])
+            inner = np.searchsorted(ends, borders)
+            if ends[-1] == borders[-1] and (ends[inner] == borders).all():
+                return ids, inner
+        # Pieces that don't spell their words tell no borders.
+        return ids, edges
 
     def edges(self, word: bytes) -> list[list[tuple[int, int, float]]]:
         """For each place in a word, the pieces that end there: (begin, id, score)."""
@@ -149,14 +169,14 @@ class Vocabulary:
             at += size
         return out
 
-    def best_paths(self, word: bytes, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a word, best first: (score, piece ids)."""
+    def best_paths(self, word: bytes, n: int, loss: float = np.inf) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``n`` best segmentations of a word, best first: (score, piece ids).  Those that lose more than ``loss`` against the best are left out."""
         edges = self.edges(word)
         forward = [0.0] + [-np.inf] * len(word)
         for end in range(1, len(word) + 1):
             forward[end] = max((forward[a] + s for a, _, s in edges[end]), default=-np.inf)
         # Of paths with equal costs, the search goes on with the longest.
-        turn = count()
+        turn, least = count(), forward[-1] - loss
         heap = [(-forward[-1], 0.0, next(turn), len(word), None)]
         out: list[tuple[float, tuple[int, ...]]] = []
         while heap and len(out) < n:
@@ -169,8 +189,9 @@ class Vocabulary:
                 out.append((done, tuple(ids)))
                 continue
             for a, piece, score in edges[at]:
-                if forward[a] > -np.inf:
-                    heapq.heappush(heap, (-(done + score + forward[a]), done + score, next(turn), a, (piece, path)))
+                whole = done + score + forward[a]
+                if whole >= least and whole > -np.inf:
+                    heapq.heappush(heap, (-whole, done + score, next(turn), a, (piece, path)))
         return out
 
     def segment(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -253,17 +274,28 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _cheapest(words: list[int], gaps: list[float], paths_of: Callable[[int], list], n: int) -> list[tuple[float, dict[int, tuple[int, ...]]]]:
+def _greatest_loss(gaps: list[float], n: int) -> float:
+    """What the ``n`` best choices of paths lose at most, as the second best paths of the words already tell."""
+    sums = [0.0]
+    for gap in gaps:
+        if len(sums) == n and gap >= sums[-1]:
+            break
+        sums = sorted(sums + [s + gap for s in sums])[:n]
+    return sums[-1] if len(sums) == n else np.inf
+
+
+def _cheapest(words: list[int], gaps: list[float], paths_of: Callable[[int, float], list], n: int) -> list[tuple[float, dict[int, tuple[int, ...]]]]:
     """The ``n`` best choices of paths for words, best first: what each loses against the best one, and the words it changes.
 
     ``words`` come in the order of their ``gaps``, the loss of their second best path.
     """
+    loss = _greatest_loss(gaps, n)
     ranked: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
     for at, gap in zip(words, gaps):
         least = ranked[-1][0] if len(ranked) == n else -np.inf
         if -gap <= least:
             break
-        (top, _), *others = paths_of(at)
+        (top, _), *others = paths_of(at, loss)
         found = [(cost, edits, None) for cost, edits in ranked]
         for cost, edits in ranked:
             for score, path in others:
@@ -275,19 +307,24 @@ def _cheapest(words: list[int], gaps: list[float], paths_of: Callable[[int], lis
     return ranked
 
 
-def _in_blocks(work: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]], data: np.ndarray, borders: np.ndarray) -> list[np.ndarray]:
-    """What ``work`` (ids of all words, their borders, and values per word) gives for many words, done for a block of them at a time."""
-    parts, at = [], 0
-    while at < len(borders) - 1 or not parts:
-        to = max(min(at + 1, len(borders) - 1), int(np.searchsorted(borders, borders[at] + _BLOCK_BYTES, "right")) - 1)
-        parts.append(work(data[borders[at] : borders[to]], borders[at : to + 1] - borders[at]))
-        at = to
+def _joined(parts: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """Parts of a table (ids of all words, their borders, and values per word), one after another."""
     ids, edges, *values = zip(*parts)
     begins = np.cumsum([0, *map(len, ids)])
     edges = np.concatenate([[0], *(e[1:] + begin for e, begin in zip(edges, begins))])
     return [np.concatenate(ids), edges, *map(np.concatenate, values)]
 
 
+def _in_blocks(work: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]], data: np.ndarray, borders: np.ndarray) -> list[np.ndarray]:
+    """The table that ``work`` gives for many words, done for a block of them at a time."""
+    parts, at = [], 0
+    while at < len(borders) - 1:
+        to = max(at + 1, int(np.searchsorted(borders, borders[at] + _BLOCK_BYTES, "right")) - 1)
+        parts.append(work(data[borders[at] : borders[to]], borders[at : to + 1] - borders[at]))
+        at = to
+    return _joined(parts)
+
+
 def _differing(a: np.ndarray, a_edges: np.ndarray, b: np.ndarray, b_edges: np.ndarray) -> np.ndarray:
     """The numbers of those lists that are not equal in ``a`` and ``b``."""
     sizes = np.diff(a_edges)
@@ -301,8 +338,89 @@ def _differing(a: np.ndarray, a_edges: np.ndarray, b: np.ndarray, b_edges: np.nd
     return np.flatnonzero(~equal | (total[a_edges[1:]] > total[a_edges[:-1]]))
 
 
-def _lists(sizes: list[int], values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), values)
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
+
+
+def _gathered(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of ``values``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)]
+
+
+class _Words:
+    """The encodings of words met so far.  Most words of a text have been met before, and each is worked out once.
+
+    ``encoded`` holds the ids of all words, their borders, and whether decoding
+    loses something.  ``best`` holds the ids of their best paths, the borders,
+    scores, what the second best path loses, and whether the encoding is another one.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, n: int):
+        self.vocabulary, self.n = vocabulary, n
+        self._searched: dict[bytes, tuple[float, list]] = {}
+        self._n_searched = 0
+        none = [np.zeros(0, np.int32), np.zeros(1, np.int64)]
+        self.encoded = [*none, np.zeros(0, bool)]
+        self.best = [*none, np.zeros(0), np.zeros(0), np.zeros(0, bool)]
+        self._hashes, self._numbers, self._again = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each word in the tables."""
+        if len(self.encoded[0]) > _KNOWN:
+            self._forget()
+        hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        spot = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, np.uint64(0))[spot] != hashes
+        new[spot == len(self._hashes)] = True
+        numbers = np.empty(len(hashes), np.int64)
+        numbers[~new] = self._numbers[spot[~new]]
+        self._again[numbers[~new]] = True
+        if new.any():
+            numbers[new] = len(self._numbers) + np.arange(new.sum())
+            begins, sizes = starts[first[new]], (ends - starts)[first[new]]
+            self._add(_gathered(data, begins, sizes), np.concatenate([[0], np.cumsum(sizes)]))
+            self._hashes, self._numbers = np.insert(self._hashes, spot[new], hashes[new]), np.insert(self._numbers, spot[new], numbers[new])
+            self._again = np.append(self._again, np.zeros(len(sizes), bool))
+        return numbers[which]
+
+    def _add(self, data: np.ndarray, borders: np.ndarray) -> None:
+        vocabulary = self.vocabulary
+        if self.n > 1 or not vocabulary.merges:
+            ids, edges, scores, gaps = _in_blocks(vocabulary.segment, data, borders)
+            best = ids, edges, scores, gaps, np.zeros(len(scores), bool)
+        if vocabulary.merges:
+            ids, edges = _in_blocks(vocabulary.merged, data, borders)
+        if self.n > 1:
+            best[-1][_differing(*best[:2], ids, edges)] = True
+            self.best = _joined([self.best, best])
+        decoded, stops = vocabulary.spelled(ids)
+        lost = np.zeros(len(borders) - 1, bool)
+        lost[_differing(decoded, np.concatenate([[0], stops])[edges], data, borders)] = True
+        self.encoded = _joined([self.encoded, (ids, edges, lost)])
+
+    def _forget(self) -> None:
+        """Keep only the words that were met again since the last time."""
+        kept = np.flatnonzero(self._again)
+        for table in [self.encoded, self.best] if self.n > 1 else [self.encoded]:
+            ids, edges, *values = table
+            sizes = np.diff(edges)[kept]
+            table[:] = [_gathered(ids, edges[kept], sizes), np.concatenate([[0], np.cumsum(sizes)]), *(v[kept] for v in values)]
+        left = self._again[self._numbers]
+        self._hashes, self._numbers = self._hashes[left], (np.cumsum(self._again) - 1)[self._numbers[left]]
+        self._again = np.zeros(len(kept), bool)
+
+    def paths(self, word: bytes, loss: float) -> list[tuple[float, tuple[int, ...]]]:
+        """The best paths of a word, at least those that lose no more than ``loss``."""
+        known, paths = self._searched.get(word, (-1.0, []))
+        if known < loss:
+            if self._n_searched > _SEARCHED:
+                self._searched.clear()
+                self._n_searched = 0
+            paths = self.vocabulary.best_paths(word, self.n, loss)
+            self._searched[word] = loss, paths
+            self._n_searched += sum(len(ids) for _, ids in paths)
+        return paths
 
 
 def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]:
@@ -311,7 +429,7 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
     normal = [vocabulary.model.normalize(t).replace(_SPACE, " ") if t else "" for t in given]
     kept = np.array([a.removeprefix(" ") == b for a, b in zip(normal, given)], bool)
     normalised = pa.array(normal, pa.string())
-    searched: dict[bytes, list] = {}
+    words = vocabulary.words(n)
     for lo, hi, texts in text_chunks(normalised, limit=2 * CHUNK_BYTES):
         data = texts.data
         space = data == 0x20
@@ -320,18 +438,8 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
         begins[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        sizes = ends[first] - starts[first]
-        borders = np.concatenate([[0], np.cumsum(sizes)])
-        words = data[np.repeat(starts[first] - borders[:-1], sizes) + np.arange(borders[-1])]
-        if n > 1 or not vocabulary.merges:
-            ids, edges, scores, gaps = _in_blocks(vocabulary.segment, words, borders)
-        moved: dict[int, list[int]] = {}
-        if vocabulary.merges:
-            merged, merged_edges = _in_blocks(vocabulary.merged, words, borders)
-            if n > 1:
-                moved = {i: ids[edges[i] : edges[i + 1]].tolist() for i in _differing(ids, edges, merged, merged_edges).tolist()}
-            ids, edges = merged, merged_edges
+        which = words.find(data, starts, ends)
+        ids, edges, lost = words.encoded
         counts = np.diff(edges)[which]
         places = np.concatenate([[0], np.cumsum(counts)])
         flat = ids[np.repeat(edges[:-1][which] - places[:-1], counts) + np.arange(places[-1])]
@@ -340,66 +448,77 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n: int) -> Iterator[tuple[
         sums = np.concatenate([[0], np.cumsum(vocabulary.score_of[flat])])
         total = sums[places[bounds[1:]]] - sums[places[bounds[:-1]]]
         # A text comes back if all its words do.
-        decoded, stops = vocabulary.spelled(ids)
-        lost = np.zeros(len(sizes), bool)
-        lost[_differing(decoded, np.concatenate([[0], stops])[edges], words, borders)] = True
         n_lost = np.concatenate([[0], np.cumsum(lost[which])])[bounds]
         restored = kept[lo:hi] & (n_lost[1:] == n_lost[:-1])
         if n == 1:
             yield encoded, pa.array(total), pa.array([[]] * (hi - lo), _OTHERS), pa.array(restored)
             continue
+        best_ids, best_edges, scores, gaps, differs = words.best
         sums = np.concatenate([[0], np.cumsum(scores[which])])
         best = (sums[bounds[1:]] - sums[bounds[:-1]]).tolist()
 
-        def paths_of(at: int) -> list[tuple[float, tuple[int, ...]]]:
-            word = data[starts[at] : ends[at]].tobytes()
-            if word not in searched:
-                searched[word] = vocabulary.best_paths(word, n)
-            return searched[word]
+        def paths_of(at: int, loss: float) -> list[tuple[float, tuple[int, ...]]]:
+            return words.paths(data[starts[at] : ends[at]].tobytes(), loss)
 
         owner = np.repeat(np.arange(hi - lo), np.diff(bounds))
-        ranks = np.unique(gaps, return_inverse=True)[1]
-        order = np.argsort(owner * len(gaps) + ranks[which], kind="stable")
-        differs = np.zeros(len(sizes), bool)
-        differs[list(moved)] = True
-        elsewhere = np.flatnonzero(differs[which])
-        borders_elsewhere = np.searchsorted(elsewhere, bounds).tolist()
-        done = 0
-        of_text, costs, n_edits, edited, new_ids = [], [], [], [], []
+        gaps = gaps[which]
+        # The best path differs from the encoding in the words that merges split otherwise; the next ones in some more.
+        split = differs[which]
+        elsewhere = np.flatnonzero(split)
+        own = np.searchsorted(elsewhere, bounds)
+        sizes_own = np.diff(own).tolist()
+
+        def as_edits(at: np.ndarray, begins: np.ndarray, n_ids: np.ndarray) -> np.ndarray:
+            """Place, count, and where the new ids lie, of changes to words."""
+            return np.stack([places[at] - places[bounds[owner[at]]], counts[at], begins, n_ids])
+
+        begins, n_ids = best_edges[which[elsewhere]], np.diff(best_edges)[which[elsewhere]]
+        usual, usual_ids = as_edits(elsewhere, np.cumsum(n_ids) - n_ids, n_ids), _gathered(best_ids, begins, n_ids)
+        done, n_edits = 0, 0
+        of_text, text_of, costs, changed, paths = [], [], [], [], []
         for i in range(hi - lo):
-            # The best path differs from the encoding in the words that merges split otherwise; the next ones in some more.
-            own = elsewhere[borders_elsewhere[i] : borders_elsewhere[i + 1]].tolist()
-            differing = dict(zip(own, map(moved.__getitem__, which[own].tolist()))) if own else {}
-            nearest = order[bounds[i] : bounds[i + 1]][: n - 1]
+            nearest = bounds[i] + np.argsort(gaps[bounds[i] : bounds[i + 1]], kind="stable")[: n - 1]
             further = 0
-            for cost, edits in _cheapest(nearest.tolist(), gaps[which[nearest]].tolist(), paths_of, n):
+            for cost, edits in _cheapest(nearest.tolist(), gaps[nearest].tolist(), paths_of, n):
                 if further == n - 1:
                     break
-                changed = differing | edits
-                for at, path in edits.items():
+                size, new = sizes_own[i], []
+                for at, path in sorted(edits.items()):
                     # A path of a word can lead back to its encoding.
-                    if flat[places[at] : places[at + 1]].tolist() == list(path):
-                        del changed[at]
-                if changed:
-                    words_changed = sorted(changed)
-                    edited += words_changed
-                    new_ids += map(changed.__getitem__, words_changed)
-                    n_edits.append(len(words_changed))
+                    back = split[at] and flat[places[at] : places[at + 1]].tolist() == list(path)
+                    size += (not back) - int(split[at])
+                    new.append((len(costs), at, back))
+                if size:
+                    changed += new
+                    paths += [edits[at] for _, at, _ in new]
+                    text_of.append(i)
                     costs.append(best[i] + cost)
+                    n_edits += size
                     further += 1
             of_text.append(further)
-            if len(edited) < _BLOCK_EDITS and i + 1 < hi - lo:
+            if n_edits < _BLOCK_EDITS and i + 1 < hi - lo:
                 continue
-            at = np.array(edited, np.int64)
-            place = places[at] - places[bounds[owner[at]]]
-            ids_of_edits = _lists(list(map(len, new_ids)), pa.array(np.fromiter(chain.from_iterable(new_ids), np.int32)))
-            edits = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(counts[at].astype(np.int32)), ids_of_edits], ["place", "count", "ids"])
-            others = _lists(of_text, pa.StructArray.from_arrays([pa.array(costs, pa.float64()), _lists(n_edits, edits)], ["score", "edits"]))
+            # Each alternative has the changes that lead to the text's best path, and its own ones in their places or between them.
+            texts_of = np.array(text_of, np.int64)
+            begins, n_own = own[texts_of], np.diff(own)[texts_of]
+            total_own = np.concatenate([[0], np.cumsum(n_own)])
+            row, at, back = np.array(changed, np.int64).reshape(-1, 3).T
+            n_ids = np.fromiter(map(len, paths), np.int64, len(paths))
+            pool = np.concatenate([usual_ids, np.fromiter(chain.from_iterable(paths), np.int32, n_ids.sum())])
+            spot = total_own[row] + np.searchsorted(elsewhere, at) - begins[row]
+            kept_own = np.ones(total_own[-1], bool)
+            kept_own[spot[split[at]]] = False
+            new = back == 0
+            spot = np.concatenate([[0], np.cumsum(kept_own)])[spot[new]]
+            edits = _gathered(usual.T, begins, n_own)[kept_own].T
+            edits = np.insert(edits, spot, as_edits(at, len(usual_ids) + np.cumsum(n_ids) - n_ids, n_ids)[:, new], axis=1)
+            per_row = n_own - np.bincount(row[split[at]], minlength=len(costs)) + np.bincount(row[new], minlength=len(costs))
+            ids_of_edits = _lists(edits[3], pa.array(_gathered(pool, edits[2], edits[3])))
+            edits = pa.StructArray.from_arrays([pa.array(edits[0].astype(np.int32)), pa.array(edits[1].astype(np.int32)), ids_of_edits], ["place", "count", "ids"])
+            others = _lists(of_text, pa.StructArray.from_arrays([pa.array(costs, pa.float64()), _lists(per_row, edits)], ["score", "edits"]))
             yield encoded[done : i + 1], pa.array(total[done : i + 1]), others, pa.array(restored[done : i + 1])
-            done = i + 1
-            of_text, costs, n_edits, edited, new_ids = [], [], [], [], []
-            if len(searched) > _SEARCHED:
-                searched.clear()
+            done, n_edits = i + 1, 0
+            of_text, text_of, costs, changed, paths = [], [], [], [], []
 
 
 _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("place", pa.int32()), ("count", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))

@@ -262,6 +262,37 @@ def test_piece_encoding_needs_little_memory_and_hands_results_on_in_small_parts(
     assert max(size for _, size in parts) < 8e6 and peak < 150e6
 
 
+def test_piece_encoding_works_out_each_word_once(monkeypatch):
+    vocabulary = pieces.Vocabulary(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    segment, met = vocabulary.segment, []
+
+    def counted(data, borders):
+        met.extend(data[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:]))
+        return segment(data, borders)
+
+    monkeypatch.setattr(vocabulary, "segment", counted)
+    texts = [prose(i % 7, 60) for i in range(20)]
+    for text in texts:
+        list(pieces._encode(vocabulary, pa.array([text]), 10))
+    assert len(met) == len(set(met)) == len({word for text in texts for word in text.split(" ")})
+
+
+def test_forgotten_words_are_encoded_as_before(monkeypatch):
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    texts = [prose(i % 5, 20 + i) + " banana  internationally" * (i % 3) for i in range(40)] + ["", "  ", "über 中🙂 ", "a" * 80]
+
+    def encoded(vocabulary, n):
+        return [[column.to_pylist() for column in part] for text in texts for part in pieces._encode(vocabulary, pa.array([text]), n)]
+
+    want = {n: encoded(pieces.Vocabulary(path), n) for n in (1, 10)}
+    monkeypatch.setattr(pieces, "_KNOWN", 100)
+    monkeypatch.setattr(pieces, "_SEARCHED", 50)
+    vocabulary = pieces.Vocabulary(path)
+    for n in (1, 10):
+        assert encoded(vocabulary, n) == want[n]
+        assert len(vocabulary.words(n).encoded[-1]) < 300
+
+
 def test_pieces_are_the_best_paths_and_decode_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_vocabulary(path)
